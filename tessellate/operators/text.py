@@ -228,11 +228,12 @@ def split_sentences(essays: DataFrame) -> DataFrame:
         .select("doc_id", (F.col("_i") + 1).cast("int").alias("pos"), "sentence")
 
 
-def sentence_words(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Per sentence: L (tokens with repeats) and its lemmatised word set with synsets.
+def sentence_words(sentences: DataFrame, lexicon: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Per sentence, L (tokens with repeats) and its lemmatised word set; and the synsets of those words.
 
-    ``words`` is an array of (word, synsets) sorted by word; synsets come from the
-    lexicon entry whose form equals the (lemmatised) word, empty when absent.
+    Returns ``(words, synsets)``: ``words`` has one row per sentence with ``words``
+    sorted by code point; ``synsets`` one row per (sentence, word, synset id) for
+    words whose lexicon entry (form equal to the lemmatised word) has synsets.
     """
     toks = sentences.select("doc_id", "pos", token_array("sentence").alias("_t"))
     counts = toks.select("doc_id", "pos", F.size("_t").alias("n_tokens"))
@@ -240,14 +241,12 @@ def sentence_words(sentences: DataFrame, lexicon: DataFrame) -> DataFrame:
     lex = _lemma_table(lexicon)
     lem = exploded.join(lex, exploded["_tok"] == lex["_form"], "left") \
         .select("doc_id", "pos", F.coalesce("_lemma", "_tok").alias("word")).distinct()
-    syn = lexicon.select(F.col("form").alias("_f"), F.col("synsets").alias("_syn"))
-    with_syn = lem.join(syn, lem["word"] == syn["_f"], "left").select(
-        "doc_id", "pos", F.struct("word", F.coalesce("_syn", F.array().cast("array<string>"))
-                                  .alias("synsets")).alias("_w"))
-    sets = with_syn.groupBy("doc_id", "pos").agg(F.sort_array(F.collect_list("_w")).alias("words"))
-    return counts.join(sets, ["doc_id", "pos"], "left").select(
-        "doc_id", "pos", "n_tokens",
-        F.coalesce("words", F.array().cast("array<struct<word:string,synsets:array<string>>>")).alias("words"))
+    sets = lem.groupBy("doc_id", "pos").agg(F.array_sort(F.collect_list("word")).alias("words"))
+    words = counts.join(sets, ["doc_id", "pos"], "left").select(
+        "doc_id", "pos", "n_tokens", F.coalesce("words", F.array().cast("array<string>")).alias("words"))
+    syn = lexicon.select(F.col("form").alias("_f"), F.explode("synsets").alias("synset"))
+    synsets = lem.join(syn, lem["word"] == syn["_f"], "inner").select("doc_id", "pos", "word", "synset")
+    return words, synsets
 
 
 def sentence_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -259,47 +258,62 @@ def sentence_pairs(pairs: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.select("suspect_id", "source_id").join(ws, "suspect_id").join(wt, "source_id")
 
 
-def _word_list(c: str) -> Column:
-    return F.transform(F.col(c), lambda s: s["word"])
-
-
 def token_set_compare(sent_pairs: DataFrame) -> DataFrame:
     """Shared words and words on one side only, each sorted by code point."""
-    s, t = _word_list("sw"), _word_list("tw")
+    s, t = F.col("sw"), F.col("tw")
     return sent_pairs.select("suspect_id", "source_id", "suspect_pos", "source_pos",
                              F.array_sort(F.array_intersect(s, t)).alias("shared"),
                              F.array_sort(F.array_except(s, t)).alias("suspect_only"),
                              F.array_sort(F.array_except(t, s)).alias("source_only"))
 
 
-def _synonym_pairs(sw: Column, tw: Column) -> Column:
-    """Number of (suspect-only, source-only) word pairs sharing a synset."""
-    s_words = F.transform(sw, lambda x: x["word"])
-    t_words = F.transform(tw, lambda x: x["word"])
-    s_only = F.filter(sw, lambda x: ~F.array_contains(t_words, x["word"]))
-    t_only = F.filter(tw, lambda x: ~F.array_contains(s_words, x["word"]))
-    hits = F.transform(s_only, lambda u: F.size(F.filter(
-        t_only, lambda v: F.arrays_overlap(u["synsets"], v["synsets"]))))
-    return F.aggregate(hits, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+def synonym_pair_counts(pairs: DataFrame, words: DataFrame, synsets: DataFrame) -> DataFrame:
+    """Synonym pairs (suspect-only word, source-only word sharing a synset) per sentence pair.
 
-
-def synonym_matches(sent_pairs: DataFrame) -> DataFrame:
-    """Synonym pairs between the unmatched words of each sentence pair."""
-    return sent_pairs.select("suspect_id", "source_id", "suspect_pos", "source_pos",
-                             _synonym_pairs(F.col("sw"), F.col("tw")).alias("n_pairs"))
-
-
-def sentence_similarity(sent_pairs: DataFrame) -> DataFrame:
+    Found by joining both sides' words on synset id - so the work follows actual
+    synonym hits, never every word pair of every sentence pair - then dropping
+    pairs where either word also occurs on the other side.  Only sentence pairs
+    with at least one synonym pair appear.
+    """
+    ks = synsets.select(F.col("doc_id").alias("suspect_id"), F.col("pos").alias("suspect_pos"),
+                        F.col("word").alias("u"), "synset")
+    kt = synsets.select(F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
+                        F.col("word").alias("v"), "synset")
+    hits = (pairs.select("suspect_id", "source_id").join(ks, "suspect_id").join(kt, ["source_id", "synset"])
+            .where(F.col("u") != F.col("v"))
+            .select("suspect_id", "source_id", "suspect_pos", "source_pos", "u", "v").distinct())
+    w_long = words.select("doc_id", "pos", F.explode("words").alias("word"))
+    in_t = w_long.select(F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
+                         F.col("word").alias("u"))
+    in_s = w_long.select(F.col("doc_id").alias("suspect_id"), F.col("pos").alias("suspect_pos"),
+                         F.col("word").alias("v"))
+    only = hits.join(in_t, ["source_id", "source_pos", "u"], "left_anti") \
+        .join(in_s, ["suspect_id", "suspect_pos", "v"], "left_anti")
+    return only.groupBy("suspect_id", "source_id", "suspect_pos", "source_pos").agg(
+        F.count(F.lit(1)).alias("n_pairs"))
+
+
+def with_synonyms(sent_pairs: DataFrame, syn_counts: DataFrame) -> DataFrame:
+    """Attach the synonym pair count (0 when none) to every sentence pair."""
+    keys = ["suspect_id", "source_id", "suspect_pos", "source_pos"]
+    return sent_pairs.join(syn_counts, keys, "left").withColumn(
+        "n_pairs", F.coalesce(F.col("n_pairs"), F.lit(0).cast("bigint")))
+
+
+def synonym_matches(scored_pairs: DataFrame) -> DataFrame:
+    """Synonym pair count per sentence pair (see :func:`with_synonyms`)."""
+    return scored_pairs.select("suspect_id", "source_id", "suspect_pos", "source_pos", "n_pairs")
+
+
+def sentence_similarity(scored_pairs: DataFrame) -> DataFrame:
     """``(L - U + S) / L * 100`` per sentence pair with L > 0 (not capped at 100).
 
     L counts the suspect sentence's tokens with repeats, U its distinct words the
     source lacks and S the synonym pairs between both sides' unmatched words.
     """
-    t_words = F.transform(F.col("tw"), lambda x: x["word"])
-    u = F.size(F.filter(F.col("sw"), lambda x: ~F.array_contains(t_words, x["word"])))
-    s = _synonym_pairs(F.col("sw"), F.col("tw"))
-    score = (F.col("L") - u + s) / F.col("L") * F.lit(100.0)
-    return sent_pairs.where(F.col("L") > 0).select(
+    u = F.size(F.array_except(F.col("sw"), F.col("tw")))
+    score = (F.col("L") - u + F.col("n_pairs")) / F.col("L") * F.lit(100.0)
+    return scored_pairs.where(F.col("L") > 0).select(
         "suspect_id", "source_id", "suspect_pos", "source_pos", score.alias("score"))
 
 

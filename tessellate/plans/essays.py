@@ -77,31 +77,37 @@ def split_sentences(spark: SparkSession, root: str) -> DataFrame:
     return X.split_sentences(_essays(spark, root))
 
 
-def _sentence_pairs(spark: SparkSession, root: str, verdicts: DataFrame | None = None) -> DataFrame:
+def _scored_pairs(spark: SparkSession, root: str, verdicts: DataFrame | None = None,
+                  with_syn: bool = True) -> DataFrame:
+    """Sentence pairs of inconclusive essay pairs with their word sets and synonym counts."""
     essays, lexicon = _essays(spark, root), _lexicon(spark, root)
     verdicts = verdicts if verdicts is not None else copy_verdict(spark, root)
-    words = X.sentence_words(X.split_sentences(essays), lexicon)
-    return X.sentence_pairs(_inconclusive(verdicts), words)
+    pairs = _inconclusive(verdicts)
+    words, synsets = X.sentence_words(X.split_sentences(essays), lexicon)
+    sent_pairs = X.sentence_pairs(pairs, words)
+    if not with_syn:
+        return sent_pairs
+    return X.with_synonyms(sent_pairs, X.synonym_pair_counts(pairs, words, synsets))
 
 
 def token_set_compare(spark: SparkSession, root: str) -> DataFrame:
     """Shared and one-sided words of every sentence pair of inconclusive essay pairs."""
-    return X.token_set_compare(_sentence_pairs(spark, root))
+    return X.token_set_compare(_scored_pairs(spark, root, with_syn=False))
 
 
 def synonym_matches(spark: SparkSession, root: str) -> DataFrame:
     """Synonym pairs between unmatched words of every sentence pair of inconclusive essay pairs."""
-    return X.synonym_matches(_sentence_pairs(spark, root))
+    return X.synonym_matches(_scored_pairs(spark, root))
 
 
 def sentence_similarity(spark: SparkSession, root: str) -> DataFrame:
     """Similarity of every suspect sentence to every source sentence of inconclusive pairs."""
-    return X.sentence_similarity(_sentence_pairs(spark, root))
+    return X.sentence_similarity(_scored_pairs(spark, root))
 
 
 def first_sentence_match(spark: SparkSession, root: str) -> DataFrame:
     """Per suspect sentence, the first source sentence scoring above 60."""
-    return X.first_sentence_match(X.sentence_similarity(_sentence_pairs(spark, root)))
+    return X.first_sentence_match(X.sentence_similarity(_scored_pairs(spark, root)))
 
 
 def plagiarism_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -109,7 +115,7 @@ def plagiarism_report(spark: SparkSession, root: str, out: str | None = None) ->
     base = output_dir(spark, "plagiarism_report", out)
     verdicts = copy_verdict(spark, root, f"{base}/verdicts")
     essays = _essays(spark, root)
-    matches = X.first_sentence_match(X.sentence_similarity(_sentence_pairs(spark, root, verdicts)))
+    matches = X.first_sentence_match(X.sentence_similarity(_scored_pairs(spark, root, verdicts)))
     report = X.plagiarism_report(verdicts, X.split_sentences(essays), matches)
     return write_parquet_and_reload(spark, report, f"{base}/report")
 
