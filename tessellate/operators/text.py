@@ -360,3 +360,50 @@ def exact_duplicates(essays: DataFrame) -> DataFrame:
                                             F.count(F.lit(1)).alias("n_copies")) \
         .where(F.col("n_copies") >= 2)
     return keyed.join(groups, ["_h", "text"]).select("doc_id", "first_doc_id", "n_copies")
+
+
+def near_duplicates(shingle_rows: DataFrame, min_similarity: float = 0.6, n: int = 5,
+                    tables: int = 8, features: int = 1 << 22, seed: int = 7) -> DataFrame:
+    """Approximate search for essay pairs with high n-gram Jaccard similarity (MinHash LSH).
+
+    Each essay's n-gram set is hashed into a sparse binary vector; MinHash with
+    ``tables`` independent hash tables proposes candidate pairs (a pair with
+    Jaccard J is proposed with probability ``1 - (1 - J) ** tables``) and the
+    join keeps candidates whose Jaccard distance between the vectors is at most
+    ``1 - min_similarity``.  ``j_est`` is that vector similarity (n-grams that
+    collide in the hashing space are counted once).
+    """
+    from pyspark.ml.feature import HashingTF, MinHashLSH
+
+    sets = shingle_rows.where(F.col("n") == n).groupBy("doc_id").agg(F.collect_list("ngram").alias("grams"))
+    vec = HashingTF(inputCol="grams", outputCol="v", numFeatures=features, binary=True).transform(sets)
+    model = MinHashLSH(inputCol="v", outputCol="h", numHashTables=tables, seed=seed).fit(vec)
+    pairs = model.approxSimilarityJoin(vec, vec, 1.0 - min_similarity, distCol="d")
+    pairs = pairs.where(F.col("datasetA.doc_id") < F.col("datasetB.doc_id"))
+    return pairs.select(F.col("datasetA.doc_id").alias("doc_a"), F.col("datasetB.doc_id").alias("doc_b"),
+                        (F.lit(1.0) - F.col("d")).alias("j_est"))
+
+
+def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+    """Connected components of an undirected edge list ``(src, dst)``: label = smallest vertex id.
+
+    Min-label propagation: each round every vertex takes the smallest label among
+    itself and its neighbours, until no label changes.  Each round's labels are
+    checkpointed to the shared checkpoint folder so lineage stays one round deep.
+    """
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
+                                                               F.col("src").alias("dst"))).distinct()
+    both = both.checkpoint()
+    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    for _ in range(max_iterations):
+        proposals = both.join(labels.withColumnRenamed("v", "src"), "src") \
+            .select(F.col("dst").alias("v"), "label")
+        new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "v") \
+            .where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new
+        if changed == 0:
+            break
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(F.col("v").alias("doc_id"), F.col("label").alias("cluster_id"),
+                                              F.col("size").alias("cluster_size"))

@@ -120,6 +120,27 @@ def plagiarism_report(spark: SparkSession, root: str, out: str | None = None) ->
     return write_parquet_and_reload(spark, report, f"{base}/report")
 
 
+def near_duplicate_essays_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate essay pairs whose 5-gram sets overlap strongly (MinHash LSH)."""
+    return X.near_duplicates(_shingles(spark, root, [5]))
+
+
+def copy_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of essays linked by 5-gram containment above 70 percent."""
+    edges = X.ngram_containment(_shingles(spark, root, [5]), [5]).select(
+        F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
+    return X.connected_components(edges)
+
+
+def essay_corpus_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per plain-text essay file ``<doc_id>.txt`` of ``folder``, read whole."""
+    from tessellate.sources.text import text_corpus_scan
+
+    files = text_corpus_scan(spark, folder)
+    return files.select(F.regexp_extract("file_name", r"^(\d+)\.txt$", 1).try_cast("bigint").alias("doc_id"),
+                        "text").where(F.col("doc_id").isNotNull())
+
+
 def essay_exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Essays whose whole text is identical to another essay's."""
     return X.exact_duplicates(_essays(spark, root))
