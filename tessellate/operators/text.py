@@ -96,16 +96,21 @@ def content_sequences(essays: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lem.select("doc_id", F.array_distinct("lemmas").alias("content"))
 
 
+def _ngrams_of_size(seq: Column, n: int) -> Column:
+    """Array of (n, pos, ngram) for the n-grams of one size; empty when the sequence is shorter."""
+    count = F.greatest(F.size(seq) - F.lit(n - 1), F.lit(0))
+    positions = F.slice(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), 1, count)
+
+    def gram(i: Column) -> Column:
+        return F.struct(F.lit(n).alias("n"), i.cast("int").alias("pos"),
+                        F.array_join(F.slice(seq, i, n), " ").alias("ngram"))
+
+    return F.transform(positions, gram)
+
+
 def _ngram_structs(seq: Column, sizes: list[int]) -> Column:
     """Array of (n, pos, ngram) for all n-grams of the given sizes of a sequence."""
-    parts = []
-    for n in sizes:
-        count = F.greatest(F.size(seq) - F.lit(n - 1), F.lit(0))
-        positions = F.slice(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), 1, count)
-        parts.append(F.transform(positions, lambda i, n=n: F.struct(
-            F.lit(n).alias("n"), i.cast("int").alias("pos"),
-            F.array_join(F.slice(seq, i, n), " ").alias("ngram"))))
-    return F.concat(*parts)
+    return F.concat(*[_ngrams_of_size(seq, n) for n in sizes])
 
 
 def shingles(essays: DataFrame, lexicon: DataFrame, sizes: list[int] | None = None) -> DataFrame:
@@ -131,18 +136,23 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     sizes = sizes or [3, 4, 5]
     t = int(round(threshold))
     s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
-    size = s.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("m"))
-    freq = s.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("df"))
-    ranked = s.join(freq, ["n", "ngram"]).join(size, ["doc_id", "n"])
-    w = Window.partitionBy("doc_id", "n").orderBy("df", "ngram")
+    by_gram = Window.partitionBy("n", "ngram")
+    by_doc = Window.partitionBy("doc_id", "n")
+    # Document frequency of each n-gram and n-gram count of each essay, then each
+    # essay's n-grams ranked rarest first.  Checkpointed once: every later step
+    # reads these rows instead of recomputing the text pipeline.
+    ranked = (s.withColumn("df", F.count(F.lit(1)).over(by_gram))
+              .withColumn("m", F.count(F.lit(1)).over(by_doc))
+              .withColumn("_r", F.row_number().over(by_doc.orderBy("df", "ngram")))
+              .checkpoint())
     prefix_len = F.col("m") - F.floor(F.col("m") * F.lit(t) / F.lit(100))
-    probes = (ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= prefix_len)
-              .select(F.col("doc_id").alias("a"), "n", "ngram", F.col("m").alias("m_a")))
+    probes = ranked.where(F.col("_r") <= prefix_len).select(
+        F.col("doc_id").alias("a"), "n", "ngram", F.col("m").alias("m_a"))
     index = ranked.select(F.col("doc_id").alias("b"), "n", "ngram", F.col("m").alias("m_b"))
     larger = (F.col("m_b") > F.col("m_a")) | ((F.col("m_b") == F.col("m_a")) & (F.col("b") > F.col("a")))
     candidates = probes.join(index, ["n", "ngram"]).where(larger).select("a", "b", "n", "m_a").distinct()
-    a_grams = s.select(F.col("doc_id").alias("a"), "n", "ngram")
-    b_grams = s.select(F.col("doc_id").alias("b"), "n", "ngram")
+    a_grams = ranked.select(F.col("doc_id").alias("a"), "n", "ngram")
+    b_grams = ranked.select(F.col("doc_id").alias("b"), "n", "ngram")
     shared = (candidates.join(a_grams, ["a", "n"]).join(b_grams, ["b", "n", "ngram"])
               .groupBy("a", "b", "n", "m_a").agg(F.count(F.lit(1)).alias("shared")))
     scored = shared.withColumn("score", F.col("shared") * F.lit(100.0) / F.col("m_a"))
@@ -169,7 +179,7 @@ def copy_verdict(essays: DataFrame, shingle_rows: DataFrame,
     pairs = essay_pairs(essays)
     roles = unique_docs(essays).select("doc_id", "assignment_id", "role")
     grams = shingle_rows.where(F.col("n").isin(3, 4, 5)).select("doc_id", "n", "ngram") \
-        .join(roles, "doc_id")
+        .join(roles, "doc_id").checkpoint()
     sizes = grams.groupBy("doc_id").agg(*[
         F.count(F.when(F.col("n") == n, F.lit(1))).alias(f"m{n}") for n in (3, 4, 5)])
     sus = grams.where(F.col("role") == "suspect").select("assignment_id", "n", "ngram",
@@ -184,8 +194,9 @@ def copy_verdict(essays: DataFrame, shingle_rows: DataFrame,
         .join(shared, ["suspect_id", "source_id"], "left")
     scores = {}
     for n in (3, 4, 5):
-        denom = F.least(F.col(f"ms{n}"), F.col(f"mt{n}"))
-        scores[n] = F.when(denom > 0, F.coalesce(F.col(f"s{n}"), F.lit(0)) * F.lit(100.0) / denom)
+        ms, mt = F.coalesce(F.col(f"ms{n}"), F.lit(0)), F.coalesce(F.col(f"mt{n}"), F.lit(0))
+        scores[n] = F.when((ms > 0) & (mt > 0),
+                           F.coalesce(F.col(f"s{n}"), F.lit(0)) * F.lit(100.0) / F.least(ms, mt))
     rows = rows.select("assignment_id", "suspect_id", "source_id",
                        scores[5].alias("score5"), scores[4].alias("score4"), scores[3].alias("score3"))
     verdict = F.when(F.col("score5") > threshold, F.lit("true_copy")) \

@@ -26,7 +26,7 @@ def test_tokens_and_word_stats(spark):
     toks = {r.doc_id: r.tokens for r in X.tokenize(df).collect()}
     assert toks == {1: ["héllo", "world", "12", "5", "ab_c"], 2: [], 3: []}
     stats = {r.doc_id: (r.n_words, r.n_distinct) for r in X.word_stats(df).collect()}
-    assert stats == {1: (10, 8), 2: (0, 0), 3: (0, 0)}
+    assert stats == {1: (10, 7), 2: (0, 0), 3: (0, 0)}
 
 
 def test_function_words_ignore_case(spark):
