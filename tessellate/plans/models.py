@@ -187,8 +187,11 @@ def _train_model(spark: SparkSession, pcs: DataFrame, name: str, estimator, base
             "is_valid", F.col("split") == "valid")
     model = estimator.fit(fit_rows)
     model.write().overwrite().save(f"{base}/model_{name}")
+    # The decision threshold is chosen on the validation rows; the classes are
+    # unbalanced, so 0.5 is rarely the most accurate cut.
+    threshold = M.tune_threshold(model.transform(pcs.where(F.col("split") == "valid")))
     test = pcs.where(F.col("split") == "test")
-    preds = model.transform(test).select("id", "target", "prediction", "probability")
+    preds = M.apply_threshold(model.transform(test), threshold).select("id", "target", "prediction", "probability")
     preds.write.mode("overwrite").parquet(f"{base}/predictions_{name}")
     written = spark.read.parquet(f"{base}/predictions_{name}")
     return M.binary_summary(spark, name, train.count(), written)
