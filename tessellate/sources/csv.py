@@ -28,11 +28,15 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
     """Drop every row whose values all equal their column names.
 
     Concatenated exports repeat the header line inside the data; a row is a header
-    only when *all* of its fields equal their column names.
+    only when *all* of its fields equal their column names.  A frame with a
+    non-text column cannot hold such a row (a typed read turns the header's text
+    into null), so it is returned unchanged and keeps its column pruning.
     """
+    if any(not isinstance(f.dataType, T.StringType) for f in df.schema.fields):
+        return df
     is_header: Column = reduce(
         lambda acc, c: acc & c,
-        [F.col(f"`{name}`").cast("string").eqNullSafe(F.lit(name)) for name in df.columns],
+        [F.col(f"`{name}`").eqNullSafe(F.lit(name)) for name in df.columns],
     )
     return df.where(~is_header)
 
