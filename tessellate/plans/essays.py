@@ -166,3 +166,75 @@ WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, text FROM essays
 g AS (SELECT text, min(doc_id) AS first_doc_id, count(*) AS n_copies FROM d GROUP BY 1 HAVING count(*) >= 2)
 SELECT d.doc_id, g.first_doc_id, g.n_copies FROM d JOIN g ON d.text = g.text
 """
+
+WORD_STATS_SQL = """
+SELECT doc_id, CAST(coalesce(len(w), 0) AS INTEGER) AS n_words,
+       CAST(coalesce(len(list_distinct(w)), 0) AS INTEGER) AS n_distinct
+FROM (SELECT doc_id, regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]+|[^\\p{L}\\p{N}_\\s\\p{Z}]') AS w
+      FROM (SELECT DISTINCT ON (doc_id) doc_id, text FROM essays))
+"""
+
+REMOVE_FUNCTION_WORDS_SQL = f"""
+SELECT doc_id, list_filter(tokens, lambda x: NOT list_contains(
+    ['the', 'a', 'an', 'and', 'of', 'to', 'in', 'is', 'it', 'that'], lower(x))) AS tokens
+FROM ({TOKENS_SQL})
+"""
+
+LEMMAS_SQL = f"""
+WITH d AS ({TOKENS_SQL}),
+t AS (SELECT doc_id, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS i FROM d),
+l AS (SELECT form, lemma FROM lexicon WHERE lemma IS NOT NULL),
+g AS (SELECT t.doc_id, list(coalesce(l.lemma, t.tok) ORDER BY t.i) AS lemmas
+      FROM t LEFT JOIN l ON t.tok = l.form GROUP BY t.doc_id)
+SELECT d.doc_id, coalesce(g.lemmas, []::VARCHAR[]) AS lemmas FROM d LEFT JOIN g ON d.doc_id = g.doc_id
+"""
+
+LEMMATISE_SQL = LEMMAS_SQL
+
+SHINGLES_SQL = f"""
+WITH lem AS ({LEMMAS_SQL}),
+u AS (SELECT doc_id, unnest(lemmas) AS w, generate_subscripts(lemmas, 1) AS i FROM lem),
+first AS (SELECT doc_id, w, min(i) AS i FROM u GROUP BY 1, 2),
+c AS (SELECT doc_id, list(w ORDER BY i) AS content FROM first GROUP BY 1),
+sizes AS (SELECT unnest([2, 3, 4, 5]) AS n)
+SELECT doc_id, CAST(n AS INTEGER) AS n, CAST(pos AS INTEGER) AS pos,
+       array_to_string(content[pos:pos + n - 1], ' ') AS ngram
+FROM (SELECT doc_id, n, content, unnest(generate_series(1, len(content) - n + 1)) AS pos
+      FROM c, sizes WHERE len(content) >= n)
+"""
+
+NGRAM_CONTAINMENT_SQL = f"""
+WITH s AS (SELECT doc_id, n, ngram FROM ({SHINGLES_SQL}) WHERE n IN (3, 4, 5)),
+m AS (SELECT doc_id, n, count(*) AS m FROM s GROUP BY 1, 2),
+sh AS (SELECT a.doc_id AS doc_a, b.doc_id AS doc_b, a.n, count(*) AS shared
+       FROM s a JOIN s b ON a.n = b.n AND a.ngram = b.ngram AND a.doc_id < b.doc_id GROUP BY 1, 2, 3)
+SELECT doc_a, doc_b, CAST(sh.n AS INTEGER) AS n, CAST(shared AS BIGINT) AS shared,
+       100.0 * shared / least(ma.m, mb.m) AS score
+FROM sh JOIN m ma ON ma.doc_id = doc_a AND ma.n = sh.n JOIN m mb ON mb.doc_id = doc_b AND mb.n = sh.n
+WHERE 100.0 * shared / least(ma.m, mb.m) > 70
+"""
+
+COPY_VERDICT_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (doc_id) * FROM essays WHERE text IS NOT NULL),
+p AS (SELECT s.assignment_id, s.doc_id AS suspect_id, t.doc_id AS source_id
+      FROM e s JOIN e t ON s.assignment_id = t.assignment_id AND s.role = 'suspect' AND t.role = 'source'),
+g AS (SELECT doc_id, n, ngram FROM ({SHINGLES_SQL}) WHERE n IN (3, 4, 5)),
+m AS (SELECT doc_id, n, count(*) AS m FROM g GROUP BY 1, 2),
+sc AS (
+  SELECT p.*, x.n,
+         (SELECT count(*) FROM g a JOIN g b ON a.ngram = b.ngram AND a.n = b.n
+          WHERE a.doc_id = p.suspect_id AND b.doc_id = p.source_id AND a.n = x.n) AS shared,
+         ms.m AS ms, mt.m AS mt
+  FROM p CROSS JOIN (SELECT unnest([3, 4, 5]) AS n) x
+  LEFT JOIN m ms ON ms.doc_id = p.suspect_id AND ms.n = x.n
+  LEFT JOIN m mt ON mt.doc_id = p.source_id AND mt.n = x.n),
+w AS (
+  SELECT assignment_id, suspect_id, source_id,
+         max(CASE WHEN n = 5 AND ms > 0 AND mt > 0 THEN 100.0 * shared / least(ms, mt) END) AS score5,
+         max(CASE WHEN n = 4 AND ms > 0 AND mt > 0 THEN 100.0 * shared / least(ms, mt) END) AS score4,
+         max(CASE WHEN n = 3 AND ms > 0 AND mt > 0 THEN 100.0 * shared / least(ms, mt) END) AS score3
+  FROM sc GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN score5 > 70 THEN 'true_copy' WHEN score4 > 70 THEN 'near_copy'
+               WHEN score3 > 70 THEN 'rearranged' ELSE 'inconclusive' END AS verdict
+FROM w
+"""

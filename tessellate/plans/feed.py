@@ -192,3 +192,71 @@ def station_hourly_flow_stream(spark: SparkSession, root: str, out: str | None =
     partials = read_batches(spark, f"{base}/partials", _parse_datatype_string(
         "station_id bigint, hour timestamp, departures bigint, arrivals bigint"))
     return LD.flow_from_partials(partials)
+
+
+MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", j,
+       j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT' AS decoded
+FROM (SELECT *, try(decode(value)) AS j FROM feed_messages)
+"""
+
+FEED_DECODE_SQL = f"""
+SELECT "partition", "offset", TRY_CAST(json_extract(j, '$.id') AS BIGINT) AS station_id,
+       json_extract_string(j, '$.stationName') AS station_name,
+       TRY_CAST(json_extract(j, '$.availableDocks') AS BIGINT) AS available_docks,
+       TRY_CAST(json_extract(j, '$.totalDocks') AS BIGINT) AS total_docks,
+       TRY_CAST(json_extract(j, '$.availableBikes') AS BIGINT) AS available_bikes,
+       json_extract_string(j, '$.statusValue') AS status_value, json_extract_string(j, '$.city') AS city,
+       {FEED_TIME_SQL} AS last_comm_ts,
+       CAST(TRY_CAST(json_extract(j, '$.latitude') AS DOUBLE) AS VARCHAR) || ',' ||
+       CAST(TRY_CAST(json_extract(j, '$.longitude') AS DOUBLE) AS VARCHAR) AS geo
+FROM ({MESSAGES_SQL}) WHERE decoded
+"""
+
+LATEST_STATION_STATE_SQL = f"""
+SELECT station_id, last_comm_ts, available_docks, available_bikes, total_docks, status_value, "partition", "offset"
+FROM (SELECT d.*, m."timestamp",
+             row_number() OVER (PARTITION BY station_id ORDER BY last_comm_ts DESC NULLS LAST,
+                                m."timestamp" DESC, d."partition" DESC, d."offset" DESC) AS rn
+      FROM ({FEED_DECODE_SQL}) d JOIN feed_messages m ON m."partition" = d."partition" AND m."offset" = d."offset"
+      WHERE station_id IS NOT NULL)
+WHERE rn = 1
+"""
+
+SNAPSHOT_SINK_SQL = LATEST_STATION_STATE_SQL
+
+COUNT_WINDOW_SNAPSHOT_SQL = f"""
+WITH m AS (SELECT "partition", "offset", "offset" // 63 AS epoch, CAST("offset" % 63 + 1 AS INTEGER) AS slot
+           FROM feed_messages),
+top AS (SELECT "partition", max(epoch) AS epoch FROM m GROUP BY 1),
+d AS ({FEED_DECODE_SQL})
+SELECT m."partition", m.slot, m."offset", d.station_id, d.available_docks, d.available_bikes, d.last_comm_ts
+FROM m JOIN top ON m."partition" = top."partition" AND m.epoch = top.epoch
+LEFT JOIN d ON d."partition" = m."partition" AND d."offset" = m."offset"
+"""
+
+FEED_CITY_AVAILABILITY_WINDOWS_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(last_comm_ts) / 600000000) * 600000000 AS BIGINT)) AS window_start,
+       city, count(*) AS n_messages, count(DISTINCT station_id) AS n_stations, sum(available_bikes) AS bikes
+FROM ({FEED_DECODE_SQL}) WHERE last_comm_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+STATION_DAY_DOCKS_STREAM_SQL = """
+WITH r AS (SELECT station_id, docks_available,
+                  coalesce(try_strptime(time, '%Y/%m/%d %H:%M:%S.%f'), try_strptime(time, '%Y/%m/%d %H:%M:%S')) AS ts
+           FROM station_status)
+SELECT station_id, CAST(ts AS DATE) AS date, count(*) AS n_readings,
+       CAST(floor(sum(docks_available) / count(*)) AS BIGINT) AS docks
+FROM r WHERE ts IS NOT NULL AND docks_available IS NOT NULL GROUP BY 1, 2
+"""
+
+STATION_HOURLY_FLOW_STREAM_SQL = """
+WITH e AS (
+  SELECT start_terminal AS station_id, date_trunc('hour', try_strptime(start_date, '%m/%d/%Y %H:%M')) AS hour,
+         1 AS dep, 0 AS arr FROM trips
+  UNION ALL
+  SELECT end_terminal, date_trunc('hour', try_strptime(end_date, '%m/%d/%Y %H:%M')), 0, 1 FROM trips)
+SELECT station_id, hour, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM e WHERE hour IS NOT NULL GROUP BY 1, 2
+"""

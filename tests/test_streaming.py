@@ -6,6 +6,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tessellate.operators import docks
@@ -13,6 +14,8 @@ from tessellate.plans import feed
 from tessellate.streaming import feed as FD
 from tessellate.streaming.serving import ServingTable
 
+from helpers import assert_matches_sql
+
 
 def land(folder, name, table, parts):
     """Split a table into ``parts`` landing files named <name>-<k>.parquet."""
@@ -101,3 +104,12 @@ def test_streams_equal_batch(spark, sf001):
     assert feed.feed_explode(spark, folder, out).count() == first
     polls = spark.read.parquet(os.path.join(sf001, "feed_polls.parquet")).dropDuplicates(["poll_id"])
     assert first == polls.select(F.explode("stationBeanList")).count()
+
+
+
+@pytest.mark.parametrize("name", ["feed_explode", "feed_decode", "latest_station_state", "snapshot_sink",
+                                  "count_window_snapshot", "feed_city_availability_windows",
+                                  "station_day_docks_stream", "station_hourly_flow_stream"])
+def test_stream_matches_sql(spark, sf001, name):
+    df = getattr(feed, name)(spark, sf001, tempfile.mkdtemp())
+    assert_matches_sql(df, sf001, getattr(feed, name.upper() + "_SQL"))

@@ -131,7 +131,9 @@ def test_connected_components(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 5: (5, 2), 7: (5, 2), 8: (8, 2), 9: (8, 2)}
 
 
-@pytest.mark.parametrize("name", ["tokenize", "split_sentences", "essay_exact_duplicates"])
+@pytest.mark.parametrize("name", ["tokenize", "split_sentences", "essay_exact_duplicates", "word_stats",
+                                  "remove_function_words", "lemmatise", "shingles", "ngram_containment",
+                                  "copy_verdict"])
 def test_job_matches_sql(spark, sf001, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, name.upper() + "_SQL"))
 
