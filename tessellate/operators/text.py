@@ -136,12 +136,13 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     sizes = sizes or [3, 4, 5]
     t = int(round(threshold))
     s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
-    by_gram = Window.partitionBy("n", "ngram")
     by_doc = Window.partitionBy("doc_id", "n")
-    # Document frequency of each n-gram and n-gram count of each essay, then each
-    # essay's n-grams ranked rarest first.  Checkpointed once: every later step
-    # reads these rows instead of recomputing the text pipeline.
-    ranked = (s.withColumn("df", F.count(F.lit(1)).over(by_gram))
+    # Document frequency of each n-gram (an aggregate, combined map-side, so a
+    # very common n-gram never gathers in one task) and n-gram count of each
+    # essay, then each essay's n-grams ranked rarest first.  Checkpointed once:
+    # every later step reads these rows instead of recomputing the text pipeline.
+    freq = s.groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("df"))
+    ranked = (s.join(freq, ["n", "ngram"])
               .withColumn("m", F.count(F.lit(1)).over(by_doc))
               .withColumn("_r", F.row_number().over(by_doc.orderBy("df", "ngram")))
               .checkpoint())

@@ -62,13 +62,17 @@ def decode_messages(messages: DataFrame) -> DataFrame:
                            text.alias("_text"), parsed.alias("m"))
     ok = F.col("_text").isNotNull() & F.col("m").isNotNull() & F.col("m._corrupt").isNull() \
         & F.trim(F.col("_text")).startswith("{")
-    return rows.select(
-        "topic", "partition", "offset", "timestamp", ok.alias("decoded"),
-        F.col("m.id").alias("station_id"), F.col("m.stationName").alias("station_name"),
-        F.col("m.availableDocks").alias("available_docks"), F.col("m.totalDocks").alias("total_docks"),
-        F.col("m.availableBikes").alias("available_bikes"), F.col("m.statusValue").alias("status_value"),
-        F.col("m.city").alias("city"), parse_feed_time("m.lastCommunicationTime").alias("last_comm_ts"),
-        geo_point("m.latitude", "m.longitude").alias("geo"))
+    fields = {
+        "station_id": F.col("m.id"), "station_name": F.col("m.stationName"),
+        "available_docks": F.col("m.availableDocks"), "total_docks": F.col("m.totalDocks"),
+        "available_bikes": F.col("m.availableBikes"), "status_value": F.col("m.statusValue"),
+        "city": F.col("m.city"), "last_comm_ts": parse_feed_time("m.lastCommunicationTime"),
+        "geo": geo_point("m.latitude", "m.longitude"),
+    }
+    # An undecodable message keeps its place (partition, offset) with every field null.
+    return rows.withColumn("decoded", ok).select(
+        "topic", "partition", "offset", "timestamp", "decoded",
+        *[F.when(F.col("decoded"), c).alias(name) for name, c in fields.items()])
 
 
 DECODED_COLUMNS = ["partition", "offset", "station_id", "station_name", "available_docks", "total_docks",
