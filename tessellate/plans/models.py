@@ -242,3 +242,34 @@ def satisfaction_cross_validate(spark: SparkSession, root: str, folds: int = 10)
             (F.avg((F.col("prediction") == F.col("label")).cast("double")) * 100).alias("accuracy"),
             (F.avg((F.col("label") == 0).cast("double")) * 100).alias("baseline")))
     return reduce(DataFrame.unionByName, rows)
+
+
+DEMAND_NAIVE_BAYES_SQL = """
+WITH st AS (
+  SELECT try_strptime(date, '%m/%d/%Y')::date AS date, zip_code AS zipcode,
+         CASE WHEN regexp_full_match(trim(mean_temperature_f), '[+-]?[0-9]+') THEN TRY_CAST(trim(mean_temperature_f) AS BIGINT) END AS temp,
+         CASE WHEN regexp_full_match(trim(mean_dew_point_f), '[+-]?[0-9]+') THEN TRY_CAST(trim(mean_dew_point_f) AS BIGINT) END AS dewpoint,
+         CASE WHEN regexp_full_match(trim(mean_humidity), '[+-]?[0-9]+') THEN TRY_CAST(trim(mean_humidity) AS BIGINT) END AS humidity,
+         events AS event
+  FROM (SELECT DISTINCT * FROM weather) WHERE date <> 'date'),
+r AS (SELECT station_id, docks_available,
+             coalesce(try_strptime(time, '%Y/%m/%d %H:%M:%S.%f'), try_strptime(time, '%Y/%m/%d %H:%M:%S')) AS ts
+      FROM station_status),
+sd AS (SELECT station_id, CAST(ts AS DATE) AS date, floor(sum(docks_available) / count(*)) AS docks
+       FROM r WHERE ts IS NOT NULL AND docks_available IS NOT NULL GROUP BY 1, 2),
+zd AS (SELECT sd.date, CASE s.landmark WHEN 'Mountain View' THEN '94041' WHEN 'Palo Alto' THEN '94301'
+              WHEN 'Redwood City' THEN '94063' WHEN 'San Jose' THEN '95113' WHEN 'San Francisco' THEN '94107' END AS zipcode,
+              sum(sd.docks) AS count
+       FROM sd JOIN stations s ON sd.station_id = s.station_id GROUP BY 1, 2),
+f AS (SELECT CAST(zd.zipcode AS INTEGER) AS f0, coalesce(floor(st.temp / 10), 0) AS f1,
+             coalesce(floor(st.dewpoint / 10), 0) AS f2,
+             CASE st.event WHEN 'Fog' THEN 1 WHEN 'Fog-Rain' THEN 1 WHEN 'Rain' THEN 2
+                           WHEN 'Rain-Thunderstorm' THEN 2 ELSE 0 END AS f3,
+             CAST(floor(zd.count / 100) AS INTEGER) AS label
+      FROM zd JOIN st ON zd.date = st.date AND zd.zipcode = st.zipcode WHERE st.humidity IS NOT NULL),
+per AS (SELECT label, count(*) AS n_c, sum(f0) AS s0, sum(f1) AS s1, sum(f2) AS s2, sum(f3) AS s3 FROM f GROUP BY 1),
+tot AS (SELECT sum(n_c) AS n, count(*) AS k FROM per)
+SELECT label, CAST(j AS INTEGER) AS feature, ln((n_c + 0.5) / (n + k * 0.5)) AS log_prior,
+       ln(([s0, s1, s2, s3][j + 1] + 0.5) / (s0 + s1 + s2 + s3 + 4 * 0.5)) AS log_theta
+FROM per, tot, (SELECT unnest([0, 1, 2, 3]) AS j)
+"""
