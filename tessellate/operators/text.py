@@ -419,3 +419,80 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("doc_id"), F.col("label").alias("cluster_id"),
                                               F.col("size").alias("cluster_size"))
+
+
+def synonym_partners(lexicon: DataFrame) -> DataFrame:
+    """Pairs of different lexicon forms (u, v) that share at least one synset id."""
+    syn = lexicon.select("form", F.explode("synsets").alias("synset"))
+    a = syn.select(F.col("form").alias("u"), "synset")
+    b = syn.select(F.col("form").alias("v"), "synset")
+    return a.join(b, "synset").where(F.col("u") != F.col("v")).select("u", "v").distinct()
+
+
+def first_matches_by_probing(pairs: DataFrame, words: DataFrame, synsets: DataFrame, lexicon: DataFrame,
+                             threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
+    """Per suspect sentence of each essay pair, the first source sentence scoring above ``threshold``.
+
+    The same answer as :func:`first_sentence_match` over every sentence pair, but
+    without forming all of them.  With L tokens, W distinct words and R = L - W
+    repeats, ``score = (R + shared + S) / L * 100``, so a source sentence
+    qualifies when ``shared + S >= need = floor((t L - 100 R) / 100) + 1``.
+
+    * ``need <= 0``: every source sentence qualifies; the first is the source's
+      first sentence.
+    * otherwise a word u of the suspect sentence adds at most ``c_u = max(1,
+      number of synonyms of u)`` to ``shared + S``, and only to source sentences
+      holding u or one of its synonyms.  Taking the rarest words first until the
+      rest weigh less than ``need`` gives a prefix that every qualifying source
+      sentence must touch; only sentences reached through the prefix (by word or
+      synonym) are scored, exactly.
+    """
+    t = int(round(threshold))
+    partners = synonym_partners(lexicon)
+    weight = partners.groupBy("u").agg(F.count(F.lit(1)).alias("_p"))
+    sus = words.select(F.col("doc_id").alias("suspect_id"), F.col("pos").alias("suspect_pos"),
+                       F.col("n_tokens").alias("L"), F.col("words").alias("sw"))
+    src = words.select(F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
+                       F.col("words").alias("tw"))
+    p = pairs.select("suspect_id", "source_id")
+    need = F.floor((F.lit(t) * F.col("L") - F.lit(100) * (F.col("L") - F.size("sw"))) / F.lit(100)) + 1
+    s_rows = p.join(sus.where(F.col("L") > 0), "suspect_id").withColumn("need", need)
+    syn_counts = synonym_pair_counts(pairs, words, synsets)
+    keys = ["suspect_id", "source_id", "suspect_pos", "source_pos"]
+
+    def scored(cands: DataFrame) -> DataFrame:
+        rows = cands.join(src, ["source_id", "source_pos"]).join(syn_counts, keys, "left")
+        shared = F.size(F.array_intersect(F.col("sw"), F.col("tw")))
+        u = F.size(F.array_except(F.col("sw"), F.col("tw")))
+        score = (F.col("L") - u + F.coalesce(F.col("n_pairs"), F.lit(0))) / F.col("L") * F.lit(100.0)
+        return rows.select(*keys, score.alias("score"), shared.alias("_shared"))
+
+    # Every source sentence qualifies: the first one is the match.
+    first_src = src.groupBy("source_id").agg(F.min("source_pos").alias("source_pos"))
+    easy = scored(s_rows.where(F.col("need") <= 0).join(first_src, "source_id")
+                  .select(*keys, "L", "sw"))
+    # Otherwise probe with the rarest words of the suspect sentence.
+    hard = s_rows.where(F.col("need") > 0)
+    sw_long = hard.select("suspect_id", "source_id", "suspect_pos", "need", F.explode("sw").alias("u"))
+    src_long = src.select("source_id", "source_pos", F.explode("tw").alias("w"))
+    sent_freq = src_long.groupBy("w").agg(F.count(F.lit(1)).alias("_df"))
+    sw_long = (sw_long.join(weight, "u", "left").join(sent_freq, sw_long["u"] == sent_freq["w"], "left")
+               .select("suspect_id", "source_id", "suspect_pos", "need", "u",
+                       F.greatest(F.lit(1), F.coalesce(F.col("_p"), F.lit(0))).alias("c"),
+                       F.coalesce(F.col("_df"), F.lit(0)).alias("_df")))
+    by_sentence = Window.partitionBy("suspect_id", "source_id", "suspect_pos")
+    ordered = by_sentence.orderBy("_df", "u").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (sw_long.withColumn("_total", F.sum("c").over(by_sentence))
+              .withColumn("_upto", F.sum("c").over(ordered)))
+    prefix = ranked.where(F.col("_total") - (F.col("_upto") - F.col("c")) >= F.col("need"))
+    probe_words = prefix.select("suspect_id", "source_id", "suspect_pos", F.col("u").alias("w")).unionByName(
+        prefix.join(partners, "u").select("suspect_id", "source_id", "suspect_pos", F.col("v").alias("w")))
+    cands = (probe_words.join(src_long, ["source_id", "w"]).select(*keys).distinct()
+             .join(hard.select("suspect_id", "source_id", "suspect_pos", "L", "sw"),
+                   ["suspect_id", "source_id", "suspect_pos"]))
+    found = scored(cands)
+    both = easy.unionByName(found).where(F.col("score") > F.lit(threshold))
+    first = both.groupBy("suspect_id", "source_id", "suspect_pos").agg(
+        F.min(F.struct("source_pos", "score")).alias("_m"))
+    return first.select("suspect_id", "source_id", "suspect_pos",
+                        F.col("_m.source_pos").alias("source_pos"), F.col("_m.score").alias("score"))

@@ -105,9 +105,17 @@ def sentence_similarity(spark: SparkSession, root: str) -> DataFrame:
     return X.sentence_similarity(_scored_pairs(spark, root))
 
 
+def _first_matches(spark: SparkSession, root: str, verdicts: DataFrame) -> DataFrame:
+    """First matching source sentence per suspect sentence, without forming every sentence pair."""
+    essays, lexicon = _essays(spark, root), _lexicon(spark, root)
+    words, synsets = X.sentence_words(X.split_sentences(essays), lexicon)
+    words, synsets = words.checkpoint(), synsets.checkpoint()
+    return X.first_matches_by_probing(_inconclusive(verdicts), words, synsets, lexicon)
+
+
 def first_sentence_match(spark: SparkSession, root: str) -> DataFrame:
     """Per suspect sentence, the first source sentence scoring above 60."""
-    return X.first_sentence_match(X.sentence_similarity(_scored_pairs(spark, root)))
+    return _first_matches(spark, root, copy_verdict(spark, root))
 
 
 def plagiarism_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -115,7 +123,7 @@ def plagiarism_report(spark: SparkSession, root: str, out: str | None = None) ->
     base = output_dir(spark, "plagiarism_report", out)
     verdicts = copy_verdict(spark, root, f"{base}/verdicts")
     essays = _essays(spark, root)
-    matches = X.first_sentence_match(X.sentence_similarity(_scored_pairs(spark, root, verdicts)))
+    matches = _first_matches(spark, root, verdicts)
     report = X.plagiarism_report(verdicts, X.split_sentences(essays), matches)
     return write_parquet_and_reload(spark, report, f"{base}/report")
 

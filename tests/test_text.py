@@ -151,3 +151,20 @@ def test_near_duplicates_bounds(spark, sf001):
     for (a, b), j in got.items():
         true_j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
         assert true_j >= 0.6 and abs(j - true_j) <= 0.1
+
+
+def test_probing_equals_all_pairs(spark):
+    # made-up sentences: repeats, shared words, synonyms and unrelated ones
+    suspect = ("car car car drive. auto road road. the the the the x. quick fox jumps. "
+               "motorcar lane. a b c d e f g. zz. y y y y y y y y z. ")
+    source = "a b c d e. auto lane road. fox jumps high. the x. motorcar drive car. q. "
+    df = essays(spark, [(1, 1, "suspect", suspect), (2, 1, "source", source)])
+    lex = spark.createDataFrame([("car", "car", ["s1"]), ("auto", "auto", ["s1"]), ("motorcar", "motorcar", ["s1"]),
+                                 ("road", "road", ["s2"]), ("lane", "lane", ["s2"]), ("jumps", "jump", [])],
+                                "form string, lemma string, synsets array<string>")
+    words, synsets = X.sentence_words(X.split_sentences(df), lex)
+    pairs = spark.createDataFrame([(1, 2)], "suspect_id long, source_id long")
+    full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, synsets))
+    expected = sorted(tuple(r) for r in X.first_sentence_match(X.sentence_similarity(full)).collect())
+    got = sorted(tuple(r) for r in X.first_matches_by_probing(pairs, words, synsets, lex).collect())
+    assert got == expected and len(got) >= 4
