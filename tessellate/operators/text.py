@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessellate.session import reliable_checkpoint
+
 # Maximal runs of Unicode letters, digits and underscore.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]+"
 # A token, or any other single character that is not white space.
@@ -145,7 +147,8 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     ranked = (s.join(freq, ["n", "ngram"])
               .withColumn("m", F.count(F.lit(1)).over(by_doc))
               .withColumn("_r", F.row_number().over(by_doc.orderBy("df", "ngram")))
-              .checkpoint())
+              )
+    ranked = reliable_checkpoint(ranked)
     prefix_len = F.col("m") - F.floor(F.col("m") * F.lit(t) / F.lit(100))
     probes = ranked.where(F.col("_r") <= prefix_len).select(
         F.col("doc_id").alias("a"), "n", "ngram", F.col("m").alias("m_a"))
@@ -180,7 +183,8 @@ def copy_verdict(essays: DataFrame, shingle_rows: DataFrame,
     pairs = essay_pairs(essays)
     roles = unique_docs(essays).select("doc_id", "assignment_id", "role")
     grams = shingle_rows.where(F.col("n").isin(3, 4, 5)).select("doc_id", "n", "ngram") \
-        .join(roles, "doc_id").checkpoint()
+        .join(roles, "doc_id")
+    grams = reliable_checkpoint(grams)
     sizes = grams.groupBy("doc_id").agg(*[
         F.count(F.when(F.col("n") == n, F.lit(1))).alias(f"m{n}") for n in (3, 4, 5)])
     sus = grams.where(F.col("role") == "suspect").select("assignment_id", "n", "ngram",
@@ -405,12 +409,12 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    both = reliable_checkpoint(both)
+    labels = reliable_checkpoint(both.select(F.col("src").alias("v")).distinct().withColumn("label", F.col("v")))
     for _ in range(max_iterations):
         proposals = both.join(labels.withColumnRenamed("v", "src"), "src") \
             .select(F.col("dst").alias("v"), "label")
-        new = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")).checkpoint()
+        new = reliable_checkpoint(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "_old"), "v") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new

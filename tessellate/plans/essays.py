@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessellate.operators import text as X
 from tessellate.plans.common import load, output_dir, write_parquet_and_reload
 from tessellate.plans.mobility import _typed
+from tessellate.session import reliable_checkpoint
 
 
 def _essays(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +110,7 @@ def _first_matches(spark: SparkSession, root: str, verdicts: DataFrame) -> DataF
     """First matching source sentence per suspect sentence, without forming every sentence pair."""
     essays, lexicon = _essays(spark, root), _lexicon(spark, root)
     words, synsets = X.sentence_words(X.split_sentences(essays), lexicon)
-    words, synsets = words.checkpoint(), synsets.checkpoint()
+    words, synsets = reliable_checkpoint(words), reliable_checkpoint(synsets)
     return X.first_matches_by_probing(_inconclusive(verdicts), words, synsets, lexicon)
 
 
@@ -246,3 +247,11 @@ SELECT *, CASE WHEN score5 > 70 THEN 'true_copy' WHEN score4 > 70 THEN 'near_cop
                WHEN score3 > 70 THEN 'rearranged' ELSE 'inconclusive' END AS verdict
 FROM w
 """
+
+COPY_CLUSTERS_SQL = f"""
+WITH RECURSIVE c AS (SELECT doc_a, doc_b FROM ({NGRAM_CONTAINMENT_SQL}) WHERE n = 5),
+e AS (SELECT doc_a AS s, doc_b AS d FROM c UNION SELECT doc_b, doc_a FROM c),
+r(v, l) AS (SELECT s, s FROM e UNION SELECT e.d, r.l FROM r JOIN e ON e.s = r.v),
+lab AS (SELECT v, min(l) AS cluster_id FROM r GROUP BY 1)
+SELECT v AS doc_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
+"""

@@ -63,3 +63,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/tessellate/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the shared checkpoint folder (made sure to exist first).
+
+    Cuts the lineage: later stages read the saved rows, and a lost executor costs
+    a re-read instead of a recomputation of everything before.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
