@@ -8,6 +8,7 @@ job again on the same ``out`` resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,11 +74,18 @@ DECODED_DDL = ("partition int, offset bigint, station_id bigint, station_name st
                "last_comm_ts timestamp, geo string")
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return FD.decode_messages(stream_table(spark, root, "feed_messages", FEED_MESSAGES))
+def _messages(spark: SparkSession, root: str, kafka: dict | None = None) -> DataFrame:
+    """Decoded station messages as a stream: from a broker when ``kafka`` options are
+    given (``kafka.bootstrap.servers``, ``subscribe``), else from landed message files."""
+    if kafka:
+        raw = spark.readStream.format("kafka").options(**kafka).load().select(
+            "topic", "partition", "offset", "timestamp", "value")
+    else:
+        raw = stream_table(spark, root, "feed_messages", FEED_MESSAGES)
+    return FD.decode_messages(raw)
 
 
-def feed_decode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def feed_decode(spark: SparkSession, root: str, out: str | None = None, kafka: dict | None = None) -> DataFrame:
     """Decoded station messages; undecodable ones go to a quarantine with partition and offset."""
     base = output_dir(spark, "feed_decode", out)
 
@@ -88,9 +96,8 @@ def feed_decode(spark: SparkSession, root: str, out: str | None = None) -> DataF
                     batch_id)
         df.unpersist()
 
-    run_available(_messages(spark, root), f"{base}/_checkpoint", batch=batch)
-    from pyspark.sql.types import _parse_datatype_string
-    return read_batches(spark, f"{base}/decoded", _parse_datatype_string(DECODED_DDL))
+    run_available(_messages(spark, root, kafka), f"{base}/_checkpoint", batch=batch)
+    return read_batches(spark, f"{base}/decoded", StructType.fromDDL(DECODED_DDL))
 
 
 FEED_TIME_SQL = ("coalesce(try_strptime(json_extract_string(j, '$.lastCommunicationTime'), '%Y-%m-%d %H:%M:%S.%f'), "
@@ -117,8 +124,7 @@ def count_window_snapshot(spark: SparkSession, root: str, out: str | None = None
 
 
 def _view_schema() -> T.StructType:
-    from pyspark.sql.types import _parse_datatype_string
-    return _parse_datatype_string(
+    return StructType.fromDDL(
         "partition int, epoch bigint, slot int, offset bigint, station_id bigint, available_docks bigint, "
         "available_bikes bigint, last_comm_ts timestamp")
 
@@ -133,9 +139,8 @@ def latest_station_state(spark: SparkSession, root: str, out: str | None = None)
     A streaming ``max_by`` aggregation keeps one state row per station; each
     micro-batch publishes the complete (station-sized) result as a new version.
     """
-    from pyspark.sql.types import _parse_datatype_string
     base = output_dir(spark, "latest_station_state", out)
-    table = ServingTable(spark, f"{base}/state", _parse_datatype_string(STATE_DDL))
+    table = ServingTable(spark, f"{base}/state", StructType.fromDDL(STATE_DDL))
     state = FD.latest_per_station(_messages(spark, root))
     run_available(state, f"{base}/_checkpoint", output_mode="complete",
                   batch=lambda df, bid: table.apply(df, bid, lambda cur, new: new))
@@ -148,9 +153,8 @@ def snapshot_sink(spark: SparkSession, root: str, out: str | None = None) -> Dat
     Each batch's newest row per station replaces the stored one only if newer;
     ``ServingTable.reset`` empties it and later batches refill it.
     """
-    from pyspark.sql.types import _parse_datatype_string
     base = output_dir(spark, "snapshot_sink", out)
-    table = ServingTable(spark, f"{base}/table", _parse_datatype_string(STATE_DDL))
+    table = ServingTable(spark, f"{base}/table", StructType.fromDDL(STATE_DDL))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         table.apply(FD.latest_per_station(df), batch_id, FD.merge_latest)
@@ -164,8 +168,7 @@ def feed_city_availability_windows(spark: SparkSession, root: str, out: str | No
     base = output_dir(spark, "feed_city_availability_windows", out)
     run_available(_messages(spark, root), f"{base}/_checkpoint",
                   batch=lambda df, bid: write_batch(FD.availability_partials(df), f"{base}/partials", bid))
-    from pyspark.sql.types import _parse_datatype_string
-    partials = read_batches(spark, f"{base}/partials", _parse_datatype_string(
+    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
         "window_start timestamp, city string, station_id bigint, n_messages bigint, bikes bigint"))
     return FD.availability_windows(partials)
 
@@ -176,8 +179,7 @@ def station_day_docks_stream(spark: SparkSession, root: str, out: str | None = N
     stream = stream_table(spark, root, "station_status", STATION_STATUS)
     run_available(stream, f"{base}/_checkpoint",
                   batch=lambda df, bid: write_batch(LD.docks_partials(df), f"{base}/partials", bid))
-    from pyspark.sql.types import _parse_datatype_string
-    partials = read_batches(spark, f"{base}/partials", _parse_datatype_string(
+    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
         "station_id bigint, date date, n_readings bigint, docks_sum bigint"))
     return LD.docks_from_partials(partials)
 
@@ -188,8 +190,7 @@ def station_hourly_flow_stream(spark: SparkSession, root: str, out: str | None =
     stream = stream_table(spark, root, "trips", TRIPS)
     run_available(stream, f"{base}/_checkpoint",
                   batch=lambda df, bid: write_batch(LD.flow_partials(df), f"{base}/partials", bid))
-    from pyspark.sql.types import _parse_datatype_string
-    partials = read_batches(spark, f"{base}/partials", _parse_datatype_string(
+    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
         "station_id bigint, hour timestamp, departures bigint, arrivals bigint"))
     return LD.flow_from_partials(partials)
 

@@ -6,6 +6,7 @@ Each ``*_SQL`` constant states the same result in plain SQL over the raw tables
 
 from __future__ import annotations
 
+from pyspark.sql.types import StructType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,7 @@ def _stations(spark: SparkSession, root: str) -> DataFrame:
 
 def _typed(df: DataFrame, ddl: str) -> DataFrame:
     """Select and cast a result to its published column types."""
-    from pyspark.sql.types import _parse_datatype_string
-    schema = _parse_datatype_string(ddl)
+    schema = StructType.fromDDL(ddl)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

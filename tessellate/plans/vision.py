@@ -28,6 +28,10 @@ WHERE height > 0 AND width > 0 AND nChannels IN (1, 3, 4)
 
 def prepare_images(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every readable photo as 8-bit greyscale, written as a table."""
+    # Photos are large rows: keep Arrow batches small so a batch of pixels stays
+    # well inside a Python worker's memory.
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > 256:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     grey = V.prepare_images(load(spark, root, "images"))
     return write_parquet_and_reload(spark, grey, output_dir(spark, "prepare_images", out))
 

@@ -7,6 +7,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from tessellate.operators import docks
@@ -67,8 +68,7 @@ def test_latest_state_keeps_newer_reading(spark):
 def test_serving_table_replay_and_reset(spark):
     schema = "station_id bigint, last_comm_ts timestamp, available_docks bigint, available_bikes bigint, " \
              "total_docks bigint, status_value string, partition int, offset bigint, timestamp timestamp"
-    from pyspark.sql.types import _parse_datatype_string
-    table = ServingTable(spark, tempfile.mkdtemp() + "/t", _parse_datatype_string(schema))
+    table = ServingTable(spark, tempfile.mkdtemp() + "/t", StructType.fromDDL(schema))
     batch = spark.createDataFrame([(1, None, 1, 1, 1, "x", 0, 0, None)], schema)
     table.apply(batch, 0, FD.merge_latest)
     table.apply(spark.createDataFrame([(1, None, 1, 1, 1, "x", 0, 9, None)], schema), 0, FD.merge_latest)
@@ -113,3 +113,24 @@ def test_streams_equal_batch(spark, sf001):
 def test_stream_matches_sql(spark, sf001, name):
     df = getattr(feed, name)(spark, sf001, tempfile.mkdtemp())
     assert_matches_sql(df, sf001, getattr(feed, name.upper() + "_SQL"))
+
+
+def test_published_messages_decode_to_the_bean(spark, sf001):
+    import json as _json
+
+    folder = tempfile.mkdtemp()
+    land(folder, "feed_polls", pq.read_table(os.path.join(sf001, "feed_polls.parquet")), 2)
+    out = tempfile.mkdtemp()
+    published = feed.feed_publish(spark, folder, out)
+    again = feed.feed_publish(spark, folder, out)
+    assert published.count() == again.count()
+    polls = spark.read.parquet(os.path.join(sf001, "feed_polls.parquet")).dropDuplicates(["poll_id"])
+    beans = {(r.poll_id, r.position): r.b.asDict() for r in
+             polls.select("poll_id", F.posexplode("stationBeanList").alias("i", "b"))
+             .withColumn("position", F.col("i") + 1).collect()}
+    rows = published.collect()
+    assert len(rows) == len(beans)
+    for r in rows:
+        decoded = _json.loads(r.value)
+        bean = beans[(r.poll_id, r.position)]
+        assert {k: v for k, v in bean.items() if v is not None} == decoded
