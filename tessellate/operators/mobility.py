@@ -115,9 +115,10 @@ def od_axis_order(trips: DataFrame, stations: DataFrame) -> DataFrame:
     per_pair = zipped.groupBy("start_station", "end_station").agg(F.max("_zip").alias("_zip"))
     s = _station_keys(stations)
     matched = per_pair.join(s, per_pair["start_station"] == s["_station_name"], "left_semi")
-    axes = (matched.select(F.lit("start").alias("axis"), F.col("start_station").alias("station"), "_zip")
-            .unionByName(matched.select(F.lit("end").alias("axis"),
-                                        F.col("end_station").alias("station"), "_zip")))
+    # Each (start, end) pair feeds both axes: one pass, two rows per pair.
+    both = F.array(F.struct(F.lit("start").alias("axis"), F.col("start_station").alias("station")),
+                   F.struct(F.lit("end").alias("axis"), F.col("end_station").alias("station")))
+    axes = matched.select(F.explode(both).alias("_a"), "_zip").select("_a.axis", "_a.station", "_zip")
     per_station = axes.groupBy("axis", "station").agg(F.max("_zip").alias("max_zip"))
     w = Window.partitionBy("axis").orderBy(F.col("max_zip").asc_nulls_last(), F.col("station").asc())
     return per_station.select("axis", "station", "max_zip",
