@@ -147,8 +147,8 @@ def satisfaction_pca(spark: SparkSession, root: str) -> DataFrame:
     rows = _survey(spark, root)
     std = M.Standardiser(SATISFACTION_FEATURES).fit(rows)
     z = std.transform(rows, ["id", "target"]).persist()
-    comps = M.Components(SATISFACTION_FEATURES, 10).fit(z)
-    return comps.transform(z, ["id"]).join(z.select("id", F.col("target").cast("int")), "id") \
+    comps = M.Components(10).fit(z)
+    return comps.transform(z, ["id", F.col("target").cast("int").alias("target")]) \
         .select("id", *M.PC_COLUMNS, "target")
 
 
@@ -158,7 +158,7 @@ def _components(spark: SparkSession, root: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     std = M.Standardiser(SATISFACTION_FEATURES).fit(train)
     z = std.transform(rows, ["id", "split", "target"]).persist()
-    comps = M.Components(SATISFACTION_FEATURES, 10).fit(z.where(F.col("split") == "train"))
+    comps = M.Components(10).fit(z.where(F.col("split") == "train"))
     pcs = comps.transform(z, ["id", "split", "target"])
     pcs = M.assemble(pcs, M.PC_COLUMNS).withColumn("label", F.col("target").cast("double"))
     return pcs.persist()

@@ -45,7 +45,7 @@ def test_components_match_numpy(spark):
     df = spark.createDataFrame([(i, *map(float, row)) for i, row in enumerate(x)], "id long, " +
                                ", ".join(f"{c} double" for c in cols))
     z = M.Standardiser(cols).fit(df).transform(df, ["id"])
-    comps = M.Components(cols, 3).fit(z)
+    comps = M.Components(3).fit(z)
     got = np.array([r[1:] for r in comps.transform(z, ["id"]).orderBy("id").collect()])
     zs = (x - x.mean(0)) / x.std(0, ddof=1)
     vals, vecs = np.linalg.eigh(np.cov(zs, rowvar=False))
@@ -70,3 +70,25 @@ def test_tree_learns_planted_signal(spark):
     model = DecisionTreeClassifier(featuresCol="features", labelCol="label_d", maxDepth=6).fit(train)
     summary = M.classification_summary(spark, train, model.transform(test), "preset", "tree").first()
     assert summary.accuracy > summary.baseline + 20
+
+
+def test_survey_components_laws(spark, sf001):
+    from tessellate.plans import models as jobs
+
+    rows = jobs.satisfaction_pca(spark, sf001).orderBy("id").collect()
+    x = np.array([[r[f"pc_{j:02d}"] for j in range(1, 11)] for r in rows])
+    assert np.allclose(x.mean(0), 0, atol=1e-9)
+    cov = np.cov(x, rowvar=False)
+    assert np.allclose(cov - np.diag(np.diag(cov)), 0, atol=1e-6)
+    assert all(np.diff(np.diag(cov)) <= 1e-9)
+
+
+def test_demand_tree_job_checks(spark, sf001):
+    import tempfile
+
+    from tessellate.plans import models as jobs
+
+    r = jobs.demand_tree_job(spark, sf001, tempfile.mkdtemp()).first()
+    n = jobs.demand_features(spark, sf001).where(F.col("preset") == "tree").count()
+    assert r.n_train + r.n_test == n
+    assert r.accuracy >= r.baseline - 5
