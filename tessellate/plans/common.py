@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessellate.session import job_dir
 from tessellate.sources.csv import csv_sink, read_back_csv
@@ -31,3 +33,9 @@ def write_csv_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataF
 def write_parquet_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def typed(df: DataFrame, ddl: str) -> DataFrame:
+    """Select and cast a result to its published column names and types."""
+    schema = StructType.fromDDL(ddl)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

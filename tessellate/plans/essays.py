@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessellate.operators import text as X
 from tessellate.plans.common import load, output_dir, write_parquet_and_reload
-from tessellate.plans.mobility import _typed
+from tessellate.plans.common import typed as _typed
 from tessellate.session import reliable_checkpoint
 
 

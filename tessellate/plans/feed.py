@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessellate.plans.common import output_dir
-from tessellate.plans.mobility import _typed
+from tessellate.plans.common import typed as _typed
 from tessellate.sources.tables import FEED_MESSAGES, FEED_POLLS, STATION_STATUS, TRIPS
 from tessellate.streaming import feed as FD
 from tessellate.streaming import landing as LD

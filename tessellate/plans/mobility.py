@@ -6,12 +6,12 @@ Each ``*_SQL`` constant states the same result in plain SQL over the raw tables
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.operators import docks, mobility, weather
 from tessellate.plans.common import load, output_dir, write_csv_and_reload, write_parquet_and_reload
+from tessellate.plans.common import typed as _typed
 from tessellate.sources.csv import drop_header_rows
 from tessellate.sources.tables import WEATHER_COLUMNS
 
@@ -24,12 +24,6 @@ def _stations(spark: SparkSession, root: str) -> DataFrame:
     return drop_header_rows(load(spark, root, "stations"))
 
 
-def _typed(df: DataFrame, ddl: str) -> DataFrame:
-    """Select and cast a result to its published column types."""
-    schema = StructType.fromDDL(ddl)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
 # ---------------------------------------------------------------- trip counts
 
 TRIPS_BY_CITY_MONTH_COLUMNS = "year int, month int, city string, n_trips bigint"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tessellate.operators import triples as T
 from tessellate.plans.common import load, output_dir
-from tessellate.plans.mobility import _stations, _typed
+from tessellate.plans.common import typed as _typed
+from tessellate.plans.mobility import _stations
 
 
 def _triples(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessellate.operators import vision as V
 from tessellate.plans.common import load, output_dir, write_parquet_and_reload
-from tessellate.plans.mobility import _typed
+from tessellate.plans.common import typed as _typed
 
 
 def image_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
