@@ -127,6 +127,37 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
                       threshold: float = COPY_THRESHOLD) -> DataFrame:
     """Every unordered essay pair and n whose containment score exceeds ``threshold``.
 
+    Essays with identical n-gram sets (exact copies) are collapsed to one
+    representative first: representatives are searched with
+    :func:`_containment_search`, and the answer is expanded back to every pair
+    of their copies.  Copies of one text pair with each other at 100.  A large
+    group of copies therefore costs its output rows, never its n-grams times
+    its pairs.
+    """
+    sizes = sizes or [3, 4, 5]
+    s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
+    sets = s.groupBy("doc_id", "n").agg(F.array_sort(F.collect_list("ngram")).alias("_set"),
+                                        F.count(F.lit(1)).alias("m"))
+    sets = sets.withColumn("_h", F.xxhash64("_set"))
+    reps = sets.groupBy("n", "_h", "_set").agg(F.min("doc_id").alias("rep"))
+    members = reliable_checkpoint(sets.join(reps, ["n", "_h", "_set"]).select("doc_id", "n", "rep", "m"))
+    rep_rows = s.join(members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "n"), ["doc_id", "n"])
+    found = _containment_search(rep_rows, sizes, threshold)
+    ma = members.select(F.col("rep").alias("ra"), "n", F.col("doc_id").alias("x"))
+    mb = members.select(F.col("rep").alias("rb"), "n", F.col("doc_id").alias("y"))
+    across = (found.select(F.col("doc_a").alias("ra"), F.col("doc_b").alias("rb"), "n", "shared", "score")
+              .join(ma, ["ra", "n"]).join(mb, ["rb", "n"])
+              .select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "n", "shared", "score"))
+    copies_a = members.select("rep", "n", F.col("doc_id").alias("doc_a"), "m")
+    copies_b = members.select("rep", "n", F.col("doc_id").alias("doc_b"))
+    within = (copies_a.join(copies_b, ["rep", "n"]).where(F.col("doc_a") < F.col("doc_b"))
+              .select("doc_a", "doc_b", "n", F.col("m").alias("shared"), F.lit(100.0).alias("score")))
+    return across.unionByName(within)
+
+
+def _containment_search(shingle_rows: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
+    """Containment search over essays whose n-gram sets are all different.
+
     Exact, without comparing all pairs.  For a pair, let A be the essay with
     fewer n-grams (ties: smaller id).  A score above t% needs more than
     ``t% * |A|`` shared n-grams, so any ``|A| - floor(t% * |A|)`` of A's n-grams
@@ -135,7 +166,6 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     only partners at least as large; candidates are then verified by an exact
     count of shared n-grams.
     """
-    sizes = sizes or [3, 4, 5]
     t = int(round(threshold))
     s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
     by_doc = Window.partitionBy("doc_id", "n")
