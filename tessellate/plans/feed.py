@@ -164,35 +164,50 @@ def snapshot_sink(spark: SparkSession, root: str, out: str | None = None) -> Dat
 
 
 def feed_city_availability_windows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Bikes available per city in ten-minute event-time windows; every message counts."""
+    """Bikes available per city in ten-minute event-time windows; every message counts.
+
+    Each micro-batch adds its per (window, city, station) sums to a versioned
+    table, so a message counts however late it arrives and no streaming state
+    grows without bound; distinct stations are counted when the table is read.
+    """
     base = output_dir(spark, "feed_city_availability_windows", out)
-    run_available(_messages(spark, root), f"{base}/_checkpoint",
-                  batch=lambda df, bid: write_batch(FD.availability_partials(df), f"{base}/partials", bid))
-    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
+    table = ServingTable(spark, f"{base}/sums", StructType.fromDDL(
         "window_start timestamp, city string, station_id bigint, n_messages bigint, bikes bigint"))
-    return FD.availability_windows(partials)
+    merge = LD.merge_sums(["window_start", "city", "station_id"], ["n_messages", "bikes"])
+    run_available(_messages(spark, root), f"{base}/_checkpoint",
+                  batch=lambda df, bid: table.apply(FD.availability_partials(df), bid, merge))
+    return FD.availability_windows(table.read())
 
 
 def station_day_docks_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Floored daily mean docks per station, kept current as readings stream in (late ones too)."""
+    """Floored daily mean docks per station, kept current as readings stream in (late ones too).
+
+    The result table holds per (station, day) reading counts and sums; each
+    micro-batch adds its own into a new version (a replayed batch is ignored).
+    """
     base = output_dir(spark, "station_day_docks_stream", out)
+    table = ServingTable(spark, f"{base}/sums", StructType.fromDDL(
+        "station_id bigint, date date, n_readings bigint, docks_sum bigint"))
+    merge = LD.merge_sums(["station_id", "date"], ["n_readings", "docks_sum"])
     stream = stream_table(spark, root, "station_status", STATION_STATUS)
     run_available(stream, f"{base}/_checkpoint",
-                  batch=lambda df, bid: write_batch(LD.docks_partials(df), f"{base}/partials", bid))
-    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
-        "station_id bigint, date date, n_readings bigint, docks_sum bigint"))
-    return LD.docks_from_partials(partials)
+                  batch=lambda df, bid: table.apply(LD.docks_partials(df), bid, merge))
+    return LD.docks_from_partials(table.read())
 
 
 def station_hourly_flow_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Departures, arrivals and net flow per station and hour as trip exports land."""
+    """Departures, arrivals and net flow per station and hour as trip exports land.
+
+    Each micro-batch adds its counts into a new version of the result table.
+    """
     base = output_dir(spark, "station_hourly_flow_stream", out)
+    table = ServingTable(spark, f"{base}/counts", StructType.fromDDL(
+        "station_id bigint, hour timestamp, departures bigint, arrivals bigint"))
+    merge = LD.merge_sums(["station_id", "hour"], ["departures", "arrivals"])
     stream = stream_table(spark, root, "trips", TRIPS)
     run_available(stream, f"{base}/_checkpoint",
-                  batch=lambda df, bid: write_batch(LD.flow_partials(df), f"{base}/partials", bid))
-    partials = read_batches(spark, f"{base}/partials", StructType.fromDDL(
-        "station_id bigint, hour timestamp, departures bigint, arrivals bigint"))
-    return LD.flow_from_partials(partials)
+                  batch=lambda df, bid: table.apply(LD.flow_partials(df), bid, merge))
+    return LD.flow_from_partials(table.read())
 
 
 MESSAGES_SQL = """

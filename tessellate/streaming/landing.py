@@ -44,3 +44,11 @@ def flow_from_partials(partials: DataFrame) -> DataFrame:
     agg = partials.groupBy("station_id", "hour").agg(
         F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
     return agg.withColumn("net", F.col("arrivals") - F.col("departures"))
+
+
+def merge_sums(keys: list[str], measures: list[str]):
+    """A merge for :class:`~tessellate.streaming.serving.ServingTable`: add the batch's sums to the stored ones."""
+    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
+        both = current.unionByName(batch.select(*current.columns))
+        return both.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
+    return merge
