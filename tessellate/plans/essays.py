@@ -78,13 +78,20 @@ def split_sentences(spark: SparkSession, root: str) -> DataFrame:
     return X.split_sentences(_essays(spark, root))
 
 
+def _pair_docs(essays: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The essays that occur in ``pairs`` (on either side); only their sentences are needed."""
+    ids = pairs.select(F.col("suspect_id").alias("doc_id")).unionByName(
+        pairs.select(F.col("source_id").alias("doc_id"))).distinct()
+    return essays.join(ids, "doc_id", "left_semi")
+
+
 def _scored_pairs(spark: SparkSession, root: str, verdicts: DataFrame | None = None,
                   with_syn: bool = True) -> DataFrame:
     """Sentence pairs of inconclusive essay pairs with their word sets and synonym counts."""
     essays, lexicon = _essays(spark, root), _lexicon(spark, root)
     verdicts = verdicts if verdicts is not None else copy_verdict(spark, root)
     pairs = _inconclusive(verdicts)
-    words, synsets = X.sentence_words(X.split_sentences(essays), lexicon)
+    words, synsets = X.sentence_words(X.split_sentences(_pair_docs(essays, pairs)), lexicon)
     sent_pairs = X.sentence_pairs(pairs, words)
     if not with_syn:
         return sent_pairs
@@ -109,9 +116,10 @@ def sentence_similarity(spark: SparkSession, root: str) -> DataFrame:
 def _first_matches(spark: SparkSession, root: str, verdicts: DataFrame) -> DataFrame:
     """First matching source sentence per suspect sentence, without forming every sentence pair."""
     essays, lexicon = _essays(spark, root), _lexicon(spark, root)
-    words, synsets = X.sentence_words(X.split_sentences(essays), lexicon)
+    pairs = _inconclusive(verdicts)
+    words, synsets = X.sentence_words(X.split_sentences(_pair_docs(essays, pairs)), lexicon)
     words, synsets = reliable_checkpoint(words), reliable_checkpoint(synsets)
-    return X.first_matches_by_probing(_inconclusive(verdicts), words, synsets, lexicon)
+    return X.first_matches_by_probing(pairs, words, synsets, lexicon)
 
 
 def first_sentence_match(spark: SparkSession, root: str) -> DataFrame:
