@@ -160,7 +160,7 @@ def _components(spark: SparkSession, root: str) -> DataFrame:
     z = std.transform(rows, ["id", "split", "target"]).persist()
     comps = M.Components(10).fit(z.where(F.col("split") == "train"))
     pcs = comps.transform(z, ["id", "split", "target"])
-    pcs = M.assemble(pcs, M.PC_COLUMNS).withColumn("label", F.col("target").cast("double"))
+    pcs = M.index_label(M.assemble(pcs, M.PC_COLUMNS), "target")
     return pcs.persist()
 
 

@@ -123,3 +123,10 @@ def test_approximate_summaries(spark, sf001):
     for r in jobs.distinct_bikes_per_day_approx(spark, sf001).collect():
         assert r.n_bikes <= r.n_trips
         assert abs(r.n_bikes - exact[r.date]) <= 0.1 * exact[r.date]
+
+
+def test_drop_blank(spark):
+    from tessellate.operators.weather import drop_blank
+
+    df = spark.createDataFrame([("1",), ("",), (" ",), (None,)], "h string")
+    assert [r.h for r in drop_blank(df, "h").collect()] == ["1"]

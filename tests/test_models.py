@@ -92,3 +92,9 @@ def test_demand_tree_job_checks(spark, sf001):
     n = jobs.demand_features(spark, sf001).where(F.col("preset") == "tree").count()
     assert r.n_train + r.n_test == n
     assert r.accuracy >= r.baseline - 5
+
+
+def test_index_label(spark):
+    df = spark.createDataFrame([(1,), (0,), (1,)], "target int")
+    got = [r.label for r in M.index_label(df, "target").collect()]
+    assert got == [1.0, 0.0, 1.0]

@@ -68,3 +68,35 @@ def test_greyscale(spark):
                                   "detection_totals"])
 def test_job_matches_sql(spark, sf001, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, name.upper() + "_SQL"))
+
+
+def _bmp(width, height, pixels):
+    """A 24-bit BMP file made up for the test (rows bottom-up, padded to 4 bytes)."""
+    import struct
+
+    row = (3 * width + 3) // 4 * 4
+    body = b"".join(bytes(pixels[y * width * 3:(y + 1) * width * 3]).ljust(row, b"\0")
+                    for y in reversed(range(height)))
+    header = struct.pack("<2sIHHI", b"BM", 54 + len(body), 0, 0, 54)
+    info = struct.pack("<IiiHHIIiiII", 40, width, height, 1, 24, 0, len(body), 2835, 2835, 0, 0)
+    return header + info + body
+
+
+def test_image_folder_scan(spark):
+    import os
+    import tempfile
+
+    from tessellate.sources.images import image_folder_scan
+
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "a.bmp"), "wb") as fh:
+        fh.write(_bmp(2, 2, list(range(12))))
+    with open(os.path.join(folder, "broken.bmp"), "wb") as fh:
+        fh.write(b"not an image")
+    rows = image_folder_scan(spark, folder).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.height, r.width, r.nChannels) == (2, 2, 3)
+    assert len(r.data) == 12
+    grey = V.prepare_images(image_folder_scan(spark, folder)).collect()
+    assert len(grey) == 1 and len(grey[0].grey) == 4
