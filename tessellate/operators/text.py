@@ -128,7 +128,9 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     """Every unordered essay pair and n whose containment score exceeds ``threshold``.
 
     Essays with identical n-gram sets (exact copies) are collapsed to one
-    representative first: representatives are searched with
+    representative first - found by a fingerprint (size and two hash sums),
+    then verified exactly against the representative - representatives are
+    searched with
     :func:`_containment_search`, and the answer is expanded back to every pair
     of their copies.  Copies of one text pair with each other at 100.  A large
     group of copies therefore costs its output rows, never its n-grams times
@@ -136,11 +138,23 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     """
     sizes = sizes or [3, 4, 5]
     s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
-    sets = s.groupBy("doc_id", "n").agg(F.array_sort(F.collect_list("ngram")).alias("_set"),
-                                        F.count(F.lit(1)).alias("m"))
-    sets = sets.withColumn("_h", F.xxhash64("_set"))
-    reps = sets.groupBy("n", "_h", "_set").agg(F.min("doc_id").alias("rep"))
-    members = reliable_checkpoint(sets.join(reps, ["n", "_h", "_set"]).select("doc_id", "n", "rep", "m"))
+    # Fingerprint of each essay's n-gram set: size and two order-free hash sums.
+    prime = F.lit(2147483647)
+    h1, h2 = F.pmod(F.xxhash64("ngram"), prime), F.pmod(F.hash("ngram").cast("bigint"), prime)
+    prints = s.groupBy("doc_id", "n").agg(F.count(F.lit(1)).alias("m"), F.sum(h1).alias("_h1"),
+                                          F.sum(h2).alias("_h2"))
+    first = prints.groupBy("n", "m", "_h1", "_h2").agg(F.min("doc_id").alias("_rep0"))
+    guess = prints.join(first, ["n", "m", "_h1", "_h2"]).select("doc_id", "n", "m", "_rep0")
+    # Verify each copy against its representative exactly (all m n-grams shared);
+    # one that is not an exact copy stays its own representative.
+    others = guess.where(F.col("doc_id") != F.col("_rep0"))
+    rep_grams = s.select(F.col("doc_id").alias("_rep0"), "n", "ngram")
+    same = (others.join(s, ["doc_id", "n"]).join(rep_grams, ["_rep0", "n", "ngram"])
+            .groupBy("doc_id", "n", "m").agg(F.count(F.lit(1)).alias("_shared"))
+            .where(F.col("_shared") == F.col("m")).select("doc_id", "n", F.lit(True).alias("_copy")))
+    members = guess.join(same, ["doc_id", "n"], "left").select(
+        "doc_id", "n", "m", F.when(F.col("_copy"), F.col("_rep0")).otherwise(F.col("doc_id")).alias("rep"))
+    members = reliable_checkpoint(members)
     rep_rows = s.join(members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "n"), ["doc_id", "n"])
     found = _containment_search(rep_rows, sizes, threshold)
     ma = members.select(F.col("rep").alias("ra"), "n", F.col("doc_id").alias("x"))
