@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessellate.operators import models as M
 from tessellate.plans.common import load, output_dir
 from tessellate.plans.mobility import docks_weather_table
+from tessellate.session import reliable_checkpoint
 from tessellate.sources.tables import SATISFACTION_FEATURES, satisfaction_schema
 
 # ------------------------------------------------------------------ demand
@@ -34,14 +35,14 @@ def _features(spark: SparkSession, root: str, preset: str) -> DataFrame:
 
 def demand_features(spark: SparkSession, root: str) -> DataFrame:
     """Features and binned label of every training row for each of the four presets."""
-    training = docks_weather_table(spark, root).persist()
+    training = reliable_checkpoint(docks_weather_table(spark, root))
     parts = [M.demand_features(training, p) for p in M.PRESETS.values()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def split_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Repeatable train/test split of each preset's feature rows."""
-    training = docks_weather_table(spark, root).persist()
+    training = reliable_checkpoint(docks_weather_table(spark, root))
     parts = [M.demand_split(M.demand_features(training, p), p).select("preset", "date", "zipcode", "split")
              for p in M.PRESETS.values()]
     return reduce(DataFrame.unionByName, parts)
@@ -49,7 +50,7 @@ def split_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 def _split_vectors(spark: SparkSession, root: str, preset: str) -> tuple[DataFrame, DataFrame]:
     rows = M.demand_split(_features(spark, root, preset), M.PRESETS[preset])
-    rows = M.assemble(rows, M.FEATURES).withColumn("label_d", F.col("label").cast("double")).persist()
+    rows = reliable_checkpoint(M.assemble(rows, M.FEATURES).withColumn("label_d", F.col("label").cast("double")))
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -146,7 +147,7 @@ def satisfaction_pca(spark: SparkSession, root: str) -> DataFrame:
     """Ten principal components of the standardised survey features over all rows."""
     rows = _survey(spark, root)
     std = M.Standardiser(SATISFACTION_FEATURES).fit(rows)
-    z = std.transform(rows, ["id", "target"]).persist()
+    z = reliable_checkpoint(std.transform(rows, ["id", "target"]))
     comps = M.Components(10).fit(z)
     return comps.transform(z, ["id", F.col("target").cast("int").alias("target")]) \
         .select("id", *M.PC_COLUMNS, "target")
@@ -157,11 +158,11 @@ def _components(spark: SparkSession, root: str) -> DataFrame:
     rows = M.satisfaction_split(_survey(spark, root))
     train = rows.where(F.col("split") == "train")
     std = M.Standardiser(SATISFACTION_FEATURES).fit(train)
-    z = std.transform(rows, ["id", "split", "target"]).persist()
+    z = reliable_checkpoint(std.transform(rows, ["id", "split", "target"]))
     comps = M.Components(10).fit(z.where(F.col("split") == "train"))
     pcs = comps.transform(z, ["id", "split", "target"])
     pcs = M.index_label(M.assemble(pcs, M.PC_COLUMNS), "target")
-    return pcs.persist()
+    return reliable_checkpoint(pcs)
 
 
 def _neural_net(max_iter: int = 100, hidden: int = 500) -> MultilayerPerceptronClassifier:
@@ -232,7 +233,8 @@ def satisfaction_cross_validate(spark: SparkSession, root: str, folds: int = 10)
     on the other nine.
     """
     pcs = _components(spark, root).where(F.col("split") == "train")
-    pcs = pcs.withColumn("fold", (F.pmod(F.xxhash64(F.lit(77), F.col("id")), F.lit(folds)) + 1).cast("int")).persist()
+    pcs = reliable_checkpoint(
+        pcs.withColumn("fold", (F.pmod(F.xxhash64(F.lit(77), F.col("id")), F.lit(folds)) + 1).cast("int")))
     rows = []
     for k in range(1, folds + 1):
         model = _forest().fit(pcs.where(F.col("fold") != k))
