@@ -166,7 +166,7 @@ def _components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _neural_net(max_iter: int = 100, hidden: int = 500) -> MultilayerPerceptronClassifier:
-    return MultilayerPerceptronClassifier(layers=[10, hidden, hidden, 2], maxIter=max_iter, tol=0.01,
+    return MultilayerPerceptronClassifier(layers=[10, hidden, hidden, 2], maxIter=max_iter, tol=1e-6,
                                           seed=1234, blockSize=128)
 
 
@@ -180,13 +180,44 @@ def _forest(trees: int = 200) -> RandomForestClassifier:
     return RandomForestClassifier(numTrees=trees, seed=1000000)
 
 
+def _validation_mse(model, valid: DataFrame) -> float:
+    scored = model.transform(valid)
+    err = M.positive_score(scored) - F.col("label")
+    return scored.agg(F.avg(err * err).alias("mse")).first()["mse"]
+
+
+def _fit_network_early_stopping(estimator: MultilayerPerceptronClassifier, train: DataFrame, valid: DataFrame,
+                                epochs: int = 100, chunk: int = 10, tol: float = 0.01, patience: int = 2):
+    """Train in chunks of ``chunk`` iterations, warm-starting from the previous weights,
+    and stop once validation mean squared error has improved by less than ``tol``
+    for ``patience`` chunks in a row (at most ``epochs`` iterations)."""
+    best_model, best_mse, weights, stalls = None, None, None, 0
+    for _ in range(max(1, epochs // chunk)):
+        est = estimator.copy().setMaxIter(chunk)
+        if weights is not None:
+            est = est.setInitialWeights(weights)
+        model = est.fit(train)
+        weights = model.weights
+        mse = _validation_mse(model, valid)
+        if best_mse is None or mse < best_mse:
+            best_model = model
+        stalls = stalls + 1 if best_mse is not None and best_mse - mse < tol else 0
+        best_mse = mse if best_mse is None else min(best_mse, mse)
+        if stalls >= patience:
+            break
+    return best_model
+
+
 def _train_model(spark: SparkSession, pcs: DataFrame, name: str, estimator, base: str) -> DataFrame:
     train = pcs.where(F.col("split") == "train")
     fit_rows = train
     if name == "boosting":
         fit_rows = pcs.where(F.col("split").isin("train", "valid")).withColumn(
             "is_valid", F.col("split") == "valid")
-    model = estimator.fit(fit_rows)
+    if name == "neural_net":
+        model = _fit_network_early_stopping(estimator, train, pcs.where(F.col("split") == "valid"))
+    else:
+        model = estimator.fit(fit_rows)
     model.write().overwrite().save(f"{base}/model_{name}")
     # The decision threshold is chosen on the validation rows; the classes are
     # unbalanced, so 0.5 is rarely the most accurate cut.
@@ -199,7 +230,7 @@ def _train_model(spark: SparkSession, pcs: DataFrame, name: str, estimator, base
 
 
 def satisfaction_neural_net(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Two hidden layers of 500 sigmoid units on the ten components."""
+    """Two hidden layers of 500 sigmoid units on the ten components, stopped early on validation error."""
     base = output_dir(spark, "satisfaction_neural_net", out)
     return _train_model(spark, _components(spark, root), "neural_net", _neural_net(), base)
 
