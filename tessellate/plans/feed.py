@@ -147,6 +147,11 @@ def latest_station_state(spark: SparkSession, root: str, out: str | None = None)
     return table.read().select(*FD.STATE_COLUMNS)
 
 
+def snapshot_table(spark: SparkSession, out: str) -> ServingTable:
+    """The serving table that :func:`snapshot_sink` maintains under ``out``; ``.reset()`` empties it."""
+    return ServingTable(spark, f"{out}/table", StructType.fromDDL(STATE_DDL))
+
+
 def snapshot_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Resettable serving table of the latest station state, upserted per micro-batch.
 
@@ -154,7 +159,7 @@ def snapshot_sink(spark: SparkSession, root: str, out: str | None = None) -> Dat
     ``ServingTable.reset`` empties it and later batches refill it.
     """
     base = output_dir(spark, "snapshot_sink", out)
-    table = ServingTable(spark, f"{base}/table", StructType.fromDDL(STATE_DDL))
+    table = snapshot_table(spark, base)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         table.apply(FD.latest_per_station(df), batch_id, FD.merge_latest)

@@ -134,3 +134,17 @@ def test_published_messages_decode_to_the_bean(spark, sf001):
         decoded = _json.loads(r.value)
         bean = beans[(r.poll_id, r.position)]
         assert {k: v for k, v in bean.items() if v is not None} == decoded
+
+
+def test_snapshot_reset_and_refill(spark):
+    rows = [(0, 0, {"id": 5, "availableBikes": 1, "lastCommunicationTime": "2021-03-01 10:05:00"})]
+    folder = tempfile.mkdtemp()
+    land(folder, "feed_messages", messages(rows), 1)
+    out = tempfile.mkdtemp()
+    assert feed.snapshot_sink(spark, folder, out).count() == 1
+    feed.snapshot_table(spark, out).reset()
+    assert feed.snapshot_table(spark, out).read().count() == 0
+    later = [(0, 1, {"id": 7, "availableBikes": 2, "lastCommunicationTime": "2021-03-01 10:07:00"})]
+    pq.write_table(messages(later), os.path.join(folder, "feed_messages-9.parquet"))
+    got = {r.station_id: r.available_bikes for r in feed.snapshot_sink(spark, folder, out).collect()}
+    assert got == {7: 2}
