@@ -444,12 +444,14 @@ def near_duplicates(shingle_rows: DataFrame, min_similarity: float = 0.6, n: int
                         (F.lit(1.0) - F.col("d")).alias("j_est"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 10000) -> DataFrame:
     """Connected components of an undirected edge list ``(src, dst)``: label = smallest vertex id.
 
-    Min-label propagation: each round every vertex takes the smallest label among
-    itself and its neighbours, until no label changes.  Each round's labels are
-    checkpointed to the shared checkpoint folder so lineage stays one round deep.
+    Each round every vertex takes the smallest label among itself and its
+    neighbours, then jumps to its label's label (pointer jumping), so long
+    chains converge in a logarithmic number of rounds.  Rounds repeat until no
+    label changes; each round's labels are checkpointed to the shared
+    checkpoint folder so lineage stays one round deep.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                F.col("src").alias("dst"))).distinct()
@@ -458,12 +460,17 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     for _ in range(max_iterations):
         proposals = both.join(labels.withColumnRenamed("v", "src"), "src") \
             .select(F.col("dst").alias("v"), "label")
-        new = reliable_checkpoint(labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label")))
+        spread = labels.unionByName(proposals).groupBy("v").agg(F.min("label").alias("label"))
+        jumped = spread.join(spread.select(F.col("v").alias("label"), F.col("label").alias("_up")), "label", "left") \
+            .select("v", F.least("label", F.coalesce("_up", "label")).alias("label"))
+        new = reliable_checkpoint(jumped)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "v") \
             .where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError("connected components did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("doc_id"), F.col("label").alias("cluster_id"),
                                               F.col("size").alias("cluster_size"))

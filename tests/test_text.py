@@ -168,3 +168,11 @@ def test_probing_equals_all_pairs(spark):
     expected = sorted(tuple(r) for r in X.first_sentence_match(X.sentence_similarity(full)).collect())
     got = sorted(tuple(r) for r in X.first_matches_by_probing(pairs, words, synsets, lex).collect())
     assert got == expected and len(got) >= 4
+
+
+def test_connected_components_long_chain(spark):
+    order = [17, 3, 25, 8, 30, 1, 12, 22, 5, 28, 14, 9, 19, 2, 27, 11, 6, 24, 15, 20]
+    edges = spark.createDataFrame(list(zip(order, order[1:])) + [(100, 101)], "src long, dst long")
+    got = {r.doc_id: (r.cluster_id, r.cluster_size) for r in X.connected_components(edges).collect()}
+    assert {got[v] for v in order} == {(1, len(order))}
+    assert got[100] == got[101] == (100, 2)
