@@ -306,3 +306,23 @@ SELECT label, CAST(j AS INTEGER) AS feature, ln((n_c + 0.5) / (n + k * 0.5)) AS
        ln(([s0, s1, s2, s3][j + 1] + 0.5) / (s0 + s1 + s2 + s3 + 4 * 0.5)) AS log_theta
 FROM per, tot, (SELECT unnest([0, 1, 2, 3]) AS j)
 """
+
+
+def _demand_features_sql() -> str:
+    from tessellate.plans.mobility import DOCKS_WEATHER_DAILY_SQL
+
+    parts = []
+    for p in M.PRESETS.values():
+        fine = "WHEN 'Fog' THEN 1 WHEN 'Fog-Rain' THEN 2 WHEN 'Rain' THEN 3 WHEN 'Rain-Thunderstorm' THEN 4"
+        coarse = "WHEN 'Fog' THEN 1 WHEN 'Fog-Rain' THEN 1 WHEN 'Rain' THEN 2 WHEN 'Rain-Thunderstorm' THEN 2"
+        parts.append(f"""
+SELECT '{p.name}' AS preset, date, zipcode, TRY_CAST(zipcode AS INTEGER) AS zip,
+       CAST(coalesce(floor(temp / {p.temp_width}), 0) AS INTEGER) AS temp_bin,
+       CAST(coalesce(floor({p.moisture} / {p.moisture_width}), 0) AS INTEGER) AS moisture_bin,
+       CAST(CASE event {coarse if p.coarse_events else fine} ELSE 0 END AS INTEGER) AS event_code,
+       CAST(floor(count / {p.label_width}) AS INTEGER) AS label
+FROM t WHERE humidity IS NOT NULL""")
+    return f"WITH t AS ({DOCKS_WEATHER_DAILY_SQL})" + " UNION ALL ".join(parts)
+
+
+DEMAND_FEATURES_SQL = _demand_features_sql()

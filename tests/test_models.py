@@ -98,3 +98,11 @@ def test_index_label(spark):
     df = spark.createDataFrame([(1,), (0,), (1,)], "target int")
     got = [r.label for r in M.index_label(df, "target").collect()]
     assert got == [1.0, 0.0, 1.0]
+
+
+def test_feature_jobs_match_sql(spark, sf001):
+    from helpers import assert_matches_sql
+    from tessellate.plans import models as jobs
+
+    assert_matches_sql(jobs.demand_features(spark, sf001), sf001, jobs.DEMAND_FEATURES_SQL)
+    assert_matches_sql(jobs.demand_naive_bayes(spark, sf001), sf001, jobs.DEMAND_NAIVE_BAYES_SQL)
