@@ -63,8 +63,15 @@ def word_stats(essays: DataFrame) -> DataFrame:
                        F.coalesce(F.size(F.array_distinct("w")), F.lit(0)).cast("int").alias("n_distinct"))
 
 
-def remove_function_words(tokens: DataFrame, words: list[str] | None = None) -> DataFrame:
-    """Tokens without the given function words (compared ignoring case), order kept."""
+def remove_function_words(tokens: DataFrame, words: list[str] | str | None = None) -> DataFrame:
+    """Tokens without the given function words (compared ignoring case), order kept.
+
+    ``words`` is a list, or the name of one of Spark's stop-word lists (such as
+    ``"english"``); an empty list removes nothing.
+    """
+    if isinstance(words, str):
+        from pyspark.ml.feature import StopWordsRemover
+        words = StopWordsRemover.loadDefaultStopWords(words)
     words = DEFAULT_FUNCTION_WORDS if words is None else words
     lowered = F.array(*[F.lit(w.lower()) for w in words]) if words else F.array().cast("array<string>")
     kept = F.filter(F.col("tokens"), lambda x: ~F.array_contains(lowered, F.lower(x)))

@@ -56,28 +56,44 @@ GREY_SCHEMA = T.StructType([
 ])
 
 
-def _to_grey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """BGR(A) pixels to 8-bit grey with the ITU-R BT.601 weights, in NumPy."""
-    for pdf in batches:
-        out = []
-        for data, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["nChannels"]):
-            if c == 1:
-                out.append(bytes(data))
-                continue
-            px = np.frombuffer(data, dtype=np.uint8).reshape(h * w, c).astype(np.float64)
-            grey = np.floor(0.114 * px[:, 0] + 0.587 * px[:, 1] + 0.299 * px[:, 2] + 0.5)
-            out.append(np.clip(grey, 0, 255).astype(np.uint8).tobytes())
-        yield pd.DataFrame({"image_id": pdf["image_id"], "height": pdf["height"],
-                            "width": pdf["width"], "grey": out})
-
-
-def prepare_images(images: DataFrame) -> DataFrame:
+def _equalise(grey: np.ndarray) -> np.ndarray:
+    """Histogram equalisation of 8-bit grey pixels (cumulative-histogram mapping)."""
+    hist = np.bincount(grey, minlength=256)
+    cdf = hist.cumsum()
+    nonzero = cdf[cdf > 0]
+    if nonzero.size == 0 or cdf[-1] == nonzero[0]:
+        return grey
+    lut = np.clip(np.round((cdf - nonzero[0]) * 255.0 / (cdf[-1] - nonzero[0])), 0, 255).astype(np.uint8)
+    return lut[grey]
+
+
+def _grey_batches(equalise: bool):
+    def to_grey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """BGR(A) pixels to 8-bit grey with the ITU-R BT.601 weights, in NumPy."""
+        for pdf in batches:
+            out = []
+            for data, h, w, c in zip(pdf["data"], pdf["height"], pdf["width"], pdf["nChannels"]):
+                if c == 1:
+                    grey = np.frombuffer(data, dtype=np.uint8)
+                else:
+                    px = np.frombuffer(data, dtype=np.uint8).reshape(h * w, c).astype(np.float64)
+                    grey = np.clip(np.floor(0.114 * px[:, 0] + 0.587 * px[:, 1] + 0.299 * px[:, 2] + 0.5),
+                                   0, 255).astype(np.uint8)
+                out.append((_equalise(grey) if equalise else grey).tobytes())
+            yield pd.DataFrame({"image_id": pdf["image_id"], "height": pdf["height"],
+                                "width": pdf["width"], "grey": out})
+    return to_grey
+
+
+def prepare_images(images: DataFrame, equalise: bool = False) -> DataFrame:
     """Every readable photo as 8-bit greyscale (grey photos are copied unchanged).
 
-    Pixel arithmetic runs in NumPy over Arrow batches; Spark partitions the photos.
+    With ``equalise`` the grey values are also histogram-equalised, as a
+    detector expects.  Pixel arithmetic runs in NumPy over Arrow batches; Spark
+    partitions the photos.
     """
     readable = images.where(readable_condition()).select("image_id", "height", "width", "nChannels", "data")
-    return readable.mapInPandas(_to_grey, GREY_SCHEMA)
+    return readable.mapInPandas(_grey_batches(equalise), GREY_SCHEMA)
 
 
 def faces_and_parts(detections: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -176,3 +176,8 @@ def test_connected_components_long_chain(spark):
     got = {r.doc_id: (r.cluster_id, r.cluster_size) for r in X.connected_components(edges).collect()}
     assert {got[v] for v in order} == {(1, len(order))}
     assert got[100] == got[101] == (100, 2)
+
+
+def test_named_stop_word_list(spark):
+    t = spark.createDataFrame([(1, ["the", "cat", "is", "here"])], "doc_id long, tokens array<string>")
+    assert X.remove_function_words(t, "english").first().tokens == ["cat"]

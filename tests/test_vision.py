@@ -100,3 +100,13 @@ def test_image_folder_scan(spark):
     assert len(r.data) == 12
     grey = V.prepare_images(image_folder_scan(spark, folder)).collect()
     assert len(grey) == 1 and len(grey[0].grey) == 4
+
+
+def test_equalised_greyscale_spans_the_range(spark):
+    h, w = 4, 4
+    grey_in = bytes([100 + (i % 3) for i in range(16)])
+    df = spark.createDataFrame([(1, "f", h, w, 1, 0, grey_in)],
+                               "image_id long, origin string, height int, width int, nChannels int, mode int, data binary")
+    out = np.frombuffer(V.prepare_images(df, equalise=True).first().grey, np.uint8)
+    assert out.min() == 0 and out.max() == 255
+    assert list(np.argsort(out, kind="stable")) == list(np.argsort(np.frombuffer(grey_in, np.uint8), kind="stable"))
