@@ -220,3 +220,28 @@ def distinct_bikes_per_day(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
            .groupBy("date").agg(F.count(F.lit(1)).alias("n_trips"),
                                 F.approx_count_distinct("bike_id", rsd).alias("_b")))
     return agg.select("date", "n_trips", F.least(F.col("_b"), F.col("n_trips")).alias("n_bikes"))
+
+
+def rebalancing_need(trips: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station and day: the largest running net loss of bikes over the day's hours.
+
+    Departures and arrivals are counted per station and hour (trip times that do
+    not parse are skipped), the hourly net flow (arrivals - departures) is summed
+    in hour order within each station-day, and ``max_drain`` is the largest
+    running deficit (0 when the station never runs behind).  ``drain_pct`` relates
+    it to the station's dock count - above 100 the station would run empty
+    without rebalancing.  The running sum is a window over at most 24 rows.
+    """
+    from tessellate.streaming.landing import flow_partials
+
+    hourly = flow_partials(trips).withColumn("net", F.col("arrivals") - F.col("departures"))
+    w = Window.partitionBy("station_id", "date").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = (hourly.withColumn("date", F.to_date("hour"))
+               .withColumn("_run", F.sum("net").over(w)))
+    per_day = running.groupBy("station_id", "date").agg(
+        F.greatest(F.lit(0), -F.min("_run")).alias("max_drain"))
+    s = stations.select(F.col("station_id").alias("_sid"), "dockcount")
+    joined = per_day.join(s, per_day["station_id"] == s["_sid"], "inner")
+    pct = F.when(F.col("dockcount") > 0, F.col("max_drain") * F.lit(100.0) / F.col("dockcount"))
+    return joined.select("station_id", "date", F.col("max_drain").cast("bigint").alias("max_drain"),
+                         "dockcount", pct.alias("drain_pct"))

@@ -483,3 +483,26 @@ SELECT trip_id, start_ts, end_ts, duration, start_terminal, end_terminal, bike_i
        END AS problem
 FROM t
 """
+
+
+def station_rebalancing_need(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and day: largest running net loss of bikes and its share of the docks."""
+    return _typed(mobility.rebalancing_need(_trips(spark, root), _stations(spark, root)),
+                  "station_id bigint, date date, max_drain bigint, dockcount bigint, drain_pct double")
+
+
+STATION_REBALANCING_NEED_SQL = """
+WITH e AS (
+  SELECT start_terminal AS station_id, date_trunc('hour', try_strptime(start_date, '%m/%d/%Y %H:%M')) AS hour,
+         -1 AS d FROM trips
+  UNION ALL
+  SELECT end_terminal, date_trunc('hour', try_strptime(end_date, '%m/%d/%Y %H:%M')), 1 FROM trips),
+h AS (SELECT station_id, hour, sum(d) AS net FROM e WHERE hour IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT station_id, CAST(hour AS DATE) AS date,
+             sum(net) OVER (PARTITION BY station_id, CAST(hour AS DATE) ORDER BY hour
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM h),
+m AS (SELECT station_id, date, greatest(0, -min(run)) AS max_drain FROM r GROUP BY 1, 2)
+SELECT m.station_id, m.date, CAST(m.max_drain AS BIGINT) AS max_drain, s.dockcount,
+       CASE WHEN s.dockcount > 0 THEN m.max_drain * 100.0 / s.dockcount END AS drain_pct
+FROM m JOIN stations s ON m.station_id = s.station_id
+"""

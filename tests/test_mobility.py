@@ -102,7 +102,7 @@ ORACLE_JOBS = [
     "trips_by_day_of_month", "dock_share_by_city", "station_share_by_city", "trip_share_by_city",
     "daily_trips_vs_average", "weather_typed", "trips_weather_daily", "status_typed", "station_day_docks",
     "zip_day_docks", "docks_weather_daily", "training_preview", "dock_utilisation", "trip_export_upsert",
-    "trip_validation",
+    "trip_validation", "station_rebalancing_need",
 ]
 
 
@@ -130,3 +130,18 @@ def test_drop_blank(spark):
 
     df = spark.createDataFrame([("1",), ("",), (" ",), (None,)], "h string")
     assert [r.h for r in drop_blank(df, "h").collect()] == ["1"]
+
+
+def test_rebalancing_need_running_deficit(spark):
+    s = stations(spark, [(1, "A", 37.0, 20, "San Jose"), (2, "B", 37.0, 0, "San Jose")])
+    rows = [(1, 60, "3/1/2021 8:05", "A", 1, "3/1/2021 8:30", "B", 2, 9, "Subscriber", None, "e"),
+            (2, 60, "3/1/2021 8:10", "A", 1, "3/1/2021 8:40", "B", 2, 9, "Subscriber", None, "e"),
+            (3, 60, "3/1/2021 8:50", "B", 2, "3/1/2021 9:10", "A", 1, 9, "Subscriber", None, "e"),
+            (4, 60, "3/1/2021 10:00", "A", 1, "bad", "B", 2, 9, "Subscriber", None, "e"),
+            (5, 60, "3/1/2021 10:01", "A", 1, "3/2/2021 0:10", "B", 2, 9, "Subscriber", None, "e"),
+            (6, 60, "3/1/2021 10:02", "A", 1, "3/1/2021 10:30", "B", 2, 9, "Subscriber", None, "e")]
+    t = spark.createDataFrame(rows, TRIPS)
+    got = {(r.station_id, str(r.date)): (r.max_drain, r.drain_pct)
+           for r in mobility.rebalancing_need(t, s).collect()}
+    assert got[(1, "2021-03-01")] == (4, 20.0)
+    assert got[(2, "2021-03-01")] == (0, None)
