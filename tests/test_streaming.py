@@ -148,3 +148,21 @@ def test_snapshot_reset_and_refill(spark):
     pq.write_table(messages(later), os.path.join(folder, "feed_messages-9.parquet"))
     got = {r.station_id: r.available_bikes for r in feed.snapshot_sink(spark, folder, out).collect()}
     assert got == {7: 2}
+
+
+def test_stream_restart_with_new_files_equals_batch(spark, sf001):
+    table = pq.read_table(os.path.join(sf001, "station_status.parquet"))
+    first = tempfile.mkdtemp()
+    land(first, "station_status", table, 4)
+    folder = tempfile.mkdtemp()
+    names = sorted(os.listdir(first))
+    for name in names[:2]:
+        os.link(os.path.join(first, name), os.path.join(folder, name))
+    out = tempfile.mkdtemp()
+    feed.station_day_docks_stream(spark, folder, out).count()
+    for name in names[2:]:
+        os.link(os.path.join(first, name), os.path.join(folder, name))
+    got = feed.station_day_docks_stream(spark, folder, out)
+    status = spark.read.parquet(os.path.join(sf001, "station_status.parquet"))
+    expected = sorted(map(tuple, docks.station_day_docks(status).collect()))
+    assert sorted(map(tuple, got.select("station_id", "date", "docks").collect())) == expected
