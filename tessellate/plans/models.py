@@ -110,19 +110,19 @@ def demand_tree_bayes_job(spark: SparkSession, root: str, out: str | None = None
     return tree.unionByName(bayes)
 
 
-def predict_demand(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score every distinct weather scenario of the training table with the demand tree.
+def predict_demand(spark: SparkSession, root: str, scenarios: DataFrame, out: str | None = None) -> DataFrame:
+    """Score a table of weather scenarios with the demand tree trained on ``root``'s data.
 
-    Scenarios are binned exactly like the tree preset's training rows; the class
-    is scaled back to a dock count with the preset's label width.
+    ``scenarios`` holds ``scenario_id, zipcode, temp, dewpoint, humidity, event``
+    with raw values; each is binned exactly like the tree preset's training rows
+    and the predicted class is scaled back to a dock count with the preset's
+    label width.
     """
     base = output_dir(spark, "predict_demand", out)
     preset = M.PRESETS["tree"]
     train, _ = _split_vectors(spark, root, "tree")
     model = _tree(6, 100).fit(train)
     model.write().overwrite().save(f"{base}/model_tree")
-    scenarios = (docks_weather_table(spark, root).select("zipcode", "temp", "dewpoint", "humidity", "event")
-                 .distinct().withColumn("scenario_id", F.monotonically_increasing_id()))
     scored = model.transform(M.assemble(M.scenario_features(scenarios, preset), M.FEATURES))
     cls = F.col("prediction").cast("int")
     return scored.select("scenario_id", "zipcode", "temp", "dewpoint", "humidity", "event",
