@@ -16,11 +16,19 @@ from pyspark.sql import SparkSession
 _LOCAL_DEFAULT: dict[str, str] = {}
 
 
-def build_session(master: str = "local[*]", app: str = "tessellate", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "tessellate", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs are tuned for.
+
+    ``master`` is left to ``spark-submit`` when not given.  On a cluster, raise
+    ``shuffle_partitions`` so one partition stays around 100-200 MB; adaptive
+    execution coalesces small ones and splits skewed joins.
+    """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
