@@ -263,3 +263,68 @@ r(v, l) AS (SELECT s, s FROM e UNION SELECT e.d, r.l FROM r JOIN e ON e.s = r.v)
 lab AS (SELECT v, min(l) AS cluster_id FROM r GROUP BY 1)
 SELECT v AS doc_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
 """
+
+_SENTENCE_WORDS_SQL = f"""
+s AS ({SPLIT_SENTENCES_SQL}),
+st AS (SELECT doc_id, pos, regexp_extract_all(lower(sentence), '[\\p{{L}}\\p{{N}}_]+') AS toks FROM s),
+tk AS (SELECT doc_id, pos, unnest(toks) AS tok FROM st),
+lw AS (SELECT DISTINCT tk.doc_id, tk.pos, coalesce(l.lemma, tk.tok) AS word
+       FROM tk LEFT JOIN (SELECT form, lemma FROM lexicon WHERE lemma IS NOT NULL) l ON tk.tok = l.form),
+sw AS (SELECT st.doc_id, st.pos, len(st.toks) AS L,
+              coalesce((SELECT list_sort(list(lw.word)) FROM lw WHERE lw.doc_id = st.doc_id AND lw.pos = st.pos),
+                       []::VARCHAR[]) AS words
+       FROM st),
+pairs AS (SELECT suspect_id, source_id FROM ({COPY_VERDICT_SQL}) WHERE verdict = 'inconclusive'),
+sp AS (SELECT p.suspect_id, p.source_id, a.pos AS suspect_pos, b.pos AS source_pos, a.L,
+              a.words AS sw, b.words AS tw
+       FROM pairs p JOIN sw a ON a.doc_id = p.suspect_id JOIN sw b ON b.doc_id = p.source_id),
+cmp AS (SELECT *, list_sort(list_filter(sw, lambda x: list_contains(tw, x))) AS shared,
+               list_sort(list_filter(sw, lambda x: NOT list_contains(tw, x))) AS suspect_only,
+               list_sort(list_filter(tw, lambda x: NOT list_contains(sw, x))) AS source_only FROM sp),
+ws AS (SELECT form AS word, unnest(synsets) AS synset FROM lexicon),
+so AS (SELECT suspect_id, source_id, suspect_pos, source_pos, unnest(suspect_only) AS u FROM cmp),
+tv AS (SELECT suspect_id, source_id, suspect_pos, source_pos, unnest(source_only) AS v FROM cmp),
+hits AS (SELECT so.suspect_id, so.source_id, so.suspect_pos, so.source_pos, count(DISTINCT (so.u, tv.v)) AS n
+         FROM so JOIN ws a ON a.word = so.u JOIN ws b ON b.synset = a.synset
+         JOIN tv ON tv.suspect_id = so.suspect_id AND tv.source_id = so.source_id
+                AND tv.suspect_pos = so.suspect_pos AND tv.source_pos = so.source_pos AND tv.v = b.word
+         GROUP BY 1, 2, 3, 4),
+scored AS (SELECT cmp.*, CAST(coalesce(hits.n, 0) AS BIGINT) AS n_pairs FROM cmp LEFT JOIN hits
+           USING (suspect_id, source_id, suspect_pos, source_pos)),
+sim AS (SELECT suspect_id, source_id, suspect_pos, source_pos,
+               (L - len(suspect_only) + n_pairs) / L * 100.0 AS score FROM scored WHERE L > 0),
+fm AS (SELECT suspect_id, source_id, suspect_pos, source_pos, score FROM (
+         SELECT *, row_number() OVER (PARTITION BY suspect_id, source_id, suspect_pos ORDER BY source_pos) AS rn
+         FROM sim WHERE score > 60) WHERE rn = 1)
+"""
+
+TOKEN_SET_COMPARE_SQL = f"""WITH {_SENTENCE_WORDS_SQL}
+SELECT suspect_id, source_id, suspect_pos, source_pos, shared, suspect_only, source_only FROM cmp
+"""
+
+SYNONYM_MATCHES_SQL = f"""WITH {_SENTENCE_WORDS_SQL}
+SELECT suspect_id, source_id, suspect_pos, source_pos, n_pairs FROM scored
+"""
+
+SENTENCE_SIMILARITY_SQL = f"""WITH {_SENTENCE_WORDS_SQL}
+SELECT * FROM sim
+"""
+
+FIRST_SENTENCE_MATCH_SQL = f"""WITH {_SENTENCE_WORDS_SQL}
+SELECT * FROM fm
+"""
+
+PLAGIARISM_REPORT_SQL = f"""WITH {_SENTENCE_WORDS_SQL},
+v AS ({COPY_VERDICT_SQL}),
+ns AS (SELECT doc_id, count(*) AS n FROM s GROUP BY 1),
+agg AS (SELECT suspect_id, source_id, count(*) AS nm, sum(score) AS ss FROM fm GROUP BY 1, 2)
+SELECT v.suspect_id, v.source_id, v.verdict,
+       CAST(CASE WHEN v.verdict = 'inconclusive' THEN coalesce(ns.n, 0) END AS INTEGER) AS n_sentences,
+       CAST(CASE WHEN v.verdict = 'inconclusive' THEN coalesce(agg.nm, 0) END AS INTEGER) AS n_matched,
+       CASE WHEN v.verdict = 'inconclusive' AND coalesce(ns.n, 0) > 0 THEN 100.0 * coalesce(agg.nm, 0) / ns.n END
+         AS pct_matched,
+       CASE WHEN v.verdict = 'inconclusive' AND coalesce(ns.n, 0) > 0 THEN coalesce(agg.ss, 0) / ns.n END
+         AS similarity
+FROM v LEFT JOIN ns ON ns.doc_id = v.suspect_id
+LEFT JOIN agg ON agg.suspect_id = v.suspect_id AND agg.source_id = v.source_id
+"""

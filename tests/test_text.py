@@ -133,7 +133,8 @@ def test_connected_components(spark):
 
 @pytest.mark.parametrize("name", ["tokenize", "split_sentences", "essay_exact_duplicates", "word_stats",
                                   "remove_function_words", "lemmatise", "shingles", "ngram_containment",
-                                  "copy_verdict", "copy_clusters"])
+                                  "copy_verdict", "copy_clusters", "token_set_compare", "synonym_matches",
+                                  "sentence_similarity", "first_sentence_match", "plagiarism_report"])
 def test_job_matches_sql(spark, sf001, name):
     assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, getattr(jobs, name.upper() + "_SQL"))
 
