@@ -182,3 +182,15 @@ def test_connected_components_long_chain(spark):
 def test_named_stop_word_list(spark):
     t = spark.createDataFrame([(1, ["the", "cat", "is", "here"])], "doc_id long, tokens array<string>")
     assert X.remove_function_words(t, "english").first().tokens == ["cat"]
+
+
+def test_sequence_similarity_matches_difflib(spark):
+    import difflib
+
+    # made-up texts; the ratio is asymmetric, suspect first
+    a, b = "the quick brown fox jumps", "quick brown foxes jumped over"
+    df = essays(spark, [(1, 1, "suspect", a), (2, 1, "source", b), (3, 1, "suspect", None)])
+    pairs = spark.createDataFrame([(1, 2), (3, 2)], "suspect_id long, source_id long")
+    got = {r.suspect_id: r.similarity for r in X.sequence_similarity(pairs, df).collect()}
+    assert got[1] == pytest.approx(100 * difflib.SequenceMatcher(None, a, b).ratio())
+    assert got[3] is None
