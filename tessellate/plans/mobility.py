@@ -427,18 +427,23 @@ TRIP_COLUMNS = ("trip_id bigint, duration bigint, start_date string, start_stati
 
 
 def trip_export_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the concatenated exports into one current trip table and write it.
+    """Upsert the trip exports of ``root`` into the stored trip table under ``out`` and return it.
 
-    The stored table starts empty here; :func:`tessellate.operators.upkeep.upsert_exports`
-    applies any batch of exports to any stored table.
+    The stored table is a sequence of versions: the newest one is read, the
+    exports are merged into it by trip id (the greatest export file wins) and
+    the result is written as the next version, so a reader of the current
+    version is never disturbed.  Running again with the same exports gives the
+    same table.
     """
     from tessellate.operators.upkeep import upsert_exports
+    from tessellate.streaming.serving import ServingTable
 
     base = output_dir(spark, "trip_export_upsert", out)
     exports = _typed(load(spark, root, "trips"), TRIP_COLUMNS)
-    stored = spark.createDataFrame([], exports.schema)
-    merged = upsert_exports(stored, exports)
-    return write_parquet_and_reload(spark, merged, f"{base}/trips")
+    table = ServingTable(spark, f"{base}/trips", exports.schema)
+    latest = table.latest()
+    table.apply(exports, (latest[1] + 1) if latest else 0, upsert_exports)
+    return _typed(table.read(), TRIP_COLUMNS)
 
 
 TRIP_EXPORT_UPSERT_SQL = """

@@ -145,3 +145,13 @@ def test_rebalancing_need_running_deficit(spark):
            for r in mobility.rebalancing_need(t, s).collect()}
     assert got[(1, "2021-03-01")] == (4, 20.0)
     assert got[(2, "2021-03-01")] == (0, None)
+
+
+def test_upsert_job_reapplied_changes_nothing(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp()
+    first = sorted(map(tuple, jobs.trip_export_upsert(spark, sf001, out).collect()))
+    again = sorted(map(tuple, jobs.trip_export_upsert(spark, sf001, out).collect()))
+    assert first == again
+    assert len(first) == len({r[0] for r in first})
