@@ -155,3 +155,25 @@ def test_upsert_job_reapplied_changes_nothing(spark, sf001):
     again = sorted(map(tuple, jobs.trip_export_upsert(spark, sf001, out).collect()))
     assert first == again
     assert len(first) == len({r[0] for r in first})
+
+
+def test_duration_quantiles_within_rank_error(spark, sf001):
+    import bisect
+
+    import duckdb
+
+    con = duckdb.connect()
+    rows = con.execute(f"""
+        SELECT s.landmark, t.duration FROM '{sf001}/trips.parquet' t
+        JOIN '{sf001}/stations.parquet' s ON t.start_station = s.name""").fetchall()
+    groups = {}
+    for city, d in rows:
+        groups.setdefault(city, []).append(d)
+    for r in jobs.trip_duration_quantiles_approx(spark, sf001).collect():
+        values = sorted(groups[r.city])
+        n = len(values)
+        assert r.n_trips == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert lo < hi  # the value occurs in the group
+            assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
