@@ -106,3 +106,16 @@ def test_feature_jobs_match_sql(spark, sf001):
 
     assert_matches_sql(jobs.demand_features(spark, sf001), sf001, jobs.DEMAND_FEATURES_SQL)
     assert_matches_sql(jobs.demand_naive_bayes(spark, sf001), sf001, jobs.DEMAND_NAIVE_BAYES_SQL)
+
+
+def test_split_jobs_shares(spark, sf001):
+    from tessellate.plans import models as jobs
+
+    splits = jobs.split_dataset(spark, sf001)
+    counts = {(r.preset, r.split): r["count"] for r in splits.groupBy("preset", "split").count().collect()}
+    for name, preset in M.PRESETS.items():
+        n = counts.get((name, "train"), 0) + counts.get((name, "test"), 0)
+        w = preset.train_share
+        assert abs(counts.get((name, "train"), 0) - n * w) <= 3 * np.sqrt(n * w * (1 - w))
+    again = jobs.split_dataset(spark, sf001)
+    assert splits.exceptAll(again).count() == 0
