@@ -120,9 +120,13 @@ def test_approximate_summaries(spark, sf001):
     exact = dict(con.execute(f"""
         SELECT try_strptime(split_part(start_date, ' ', 1), '%m/%d/%Y')::date, count(DISTINCT bike_id)
         FROM '{sf001}/trips.parquet' GROUP BY 1""").fetchall())
-    for r in jobs.distinct_bikes_per_day_approx(spark, sf001).collect():
+    got = jobs.distinct_bikes_per_day_approx(spark, sf001).collect()
+    within5 = 0
+    for r in got:
         assert r.n_bikes <= r.n_trips
         assert abs(r.n_bikes - exact[r.date]) <= 0.1 * exact[r.date]
+        within5 += abs(r.n_bikes - exact[r.date]) <= 0.05 * exact[r.date]
+    assert within5 >= 0.99 * len(got)
 
 
 def test_drop_blank(spark):
