@@ -119,3 +119,15 @@ def test_split_jobs_shares(spark, sf001):
         assert abs(counts.get((name, "train"), 0) - n * w) <= 3 * np.sqrt(n * w * (1 - w))
     again = jobs.split_dataset(spark, sf001)
     assert splits.exceptAll(again).count() == 0
+
+
+def test_cross_validation_folds(spark, sf001):
+    from tessellate.plans import models as jobs
+
+    folds = jobs.satisfaction_cross_validate(spark, sf001).collect()
+    n_train = jobs.satisfaction_split(spark, sf001).where(F.col("split") == "train").count()
+    sizes = [r.n_rows for r in folds]
+    assert sorted(r.fold for r in folds) == list(range(1, 11))
+    assert sum(sizes) == n_train
+    assert max(sizes) - min(sizes) <= 3 * np.sqrt(n_train / 10)
+    assert np.mean([r.accuracy for r in folds]) >= np.mean([r.baseline for r in folds]) - 1
