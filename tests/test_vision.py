@@ -110,3 +110,24 @@ def test_equalised_greyscale_spans_the_range(spark):
     out = np.frombuffer(V.prepare_images(df, equalise=True).first().grey, np.uint8)
     assert out.min() == 0 and out.max() == 255
     assert list(np.argsort(out, kind="stable")) == list(np.argsort(np.frombuffer(grey_in, np.uint8), kind="stable"))
+
+
+def test_prepare_images_job_on_real_photos(spark, sf001):
+    import os
+
+    import pyarrow.parquet as pq
+
+    photos = pq.read_table(os.path.join(sf001, "images.parquet")).to_pylist()
+    readable = {p["image_id"]: p for p in photos
+                if p["height"] > 0 and p["width"] > 0 and p["nChannels"] in (1, 3, 4)
+                and len(p["data"]) == p["height"] * p["width"] * p["nChannels"]}
+    got = {r.image_id: bytes(r.grey) for r in V.prepare_images(jobs.load(spark, sf001, "images")).collect()}
+    assert set(got) == set(readable)
+    for image_id, p in readable.items():
+        grey = np.frombuffer(got[image_id], np.uint8).astype(int)
+        if p["nChannels"] == 1:
+            assert got[image_id] == p["data"]
+            continue
+        px = np.frombuffer(p["data"], np.uint8).reshape(-1, p["nChannels"]).astype(float)
+        expected = np.round(0.299 * px[:, 2] + 0.587 * px[:, 1] + 0.114 * px[:, 0])
+        assert np.max(np.abs(grey - expected)) <= 1
