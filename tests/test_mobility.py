@@ -181,3 +181,17 @@ def test_duration_quantiles_within_rank_error(spark, sf001):
             lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
             assert lo < hi  # the value occurs in the group
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_typed_plus_quarantined_is_everything(spark, sf001):
+    import tempfile
+
+    out = tempfile.mkdtemp()
+    typed = jobs.status_typed(spark, sf001, out).count()
+    quarantined = spark.read.parquet(out + "/quarantine").count()
+    assert typed + quarantined == spark.read.parquet(sf001 + "/station_status.parquet").count()
+    out = tempfile.mkdtemp()
+    checked = jobs.trip_validation(spark, sf001, out)
+    assert checked.count() == spark.read.parquet(sf001 + "/trips.parquet").count()
+    clean = spark.read.parquet(out + "/table=clean").count()
+    assert clean == checked.where("problem IS NULL").count()
