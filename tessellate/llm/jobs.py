@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.llm.decontamination import find_benchmark_passages
+from tessellate.llm.jaccard_join import similar_text_groups
 from tessellate.llm.repeated_passages import remove_repeated_passages
 from tessellate.sources.tables import table_path
 
@@ -21,3 +23,16 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without their repeated passages of 35 words: counts and a digest of what is left."""
     kept = remove_repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by shared five-word shingles (Jaccard 0.75 or more), with the smallest id of each group."""
+    groups = similar_text_groups(_table(spark, root, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages found in each document, and whether they make up 5 percent of it."""
+    found = find_benchmark_passages(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
