@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tessellate.llm.decontamination import find_benchmark_passages
 from tessellate.llm.jaccard_join import similar_text_groups
 from tessellate.llm.repeated_passages import remove_repeated_passages
+from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
+from tessellate.llm.source_mixing import mix_sources
 from tessellate.sources.tables import table_path
 
 
@@ -36,3 +38,17 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = find_benchmark_passages(_table(spark, root, "documents").select("doc_id", "text"), _table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources takes from each document, repeats counted."""
+    mix = mix_sources(_table(spark, root, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents moved from 12 hashed shards to 16 of equal bytes, read back from the files written."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    written = rewrite_shards(reshard(docs, hashed_layout(F.col("text"), 12), 12, 16))
+    return written.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
