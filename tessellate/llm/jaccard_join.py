@@ -4,10 +4,10 @@ The join works in the metric space of shingle sets.  Unrelated texts all lie at
 distance 1, where document pivots cannot tell them apart, so the space is first cut
 by one-shingle pivots: a set belongs to the regions of its rarest shingles, and is
 replicated to as many of them as a set within the radius could miss.  Inside a
-region one set is the pivot; whatever lies within the radius of it is linked.  Where a
-region still holds several unlinked groups, the triangle inequality on the distances to
-the pivot leaves few pairs to compare, and those regions are joined again until no
-pair is left.
+region the set with the smallest share of shingles of its own is the pivot; whatever
+lies within the radius of it is linked.  Regions that still hold several unlinked groups
+are joined into wider ones around a new pivot each.  By the triangle inequality, linked sets
+lie in the same or in adjacent rings around it, and only those are compared, in blocks.
 
 Texts with equal sets are one point.  A count-min sketch supplies the rarity order; sets
 whose whole boundary consists of shingles that occur nowhere else have no neighbour
@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ from tessellate.llm.sketch import build_sketch, cell_count, levels
 from tessellate.llm.storage import save
 from tessellate.llm.words import TextWords, mix, text_slices
 
-#: Regions are joined around new pivots while more pairs than this per set would remain to compare.
-PAIRS_PER_SET = 4
+#: Sets of a ring that are compared in one task with those of another; larger rings take more tasks.
+BLOCK_SETS = 256
 
 
 def _shingle_sets(words: TextWords, size: int) -> Iterator[np.ndarray]:
@@ -41,10 +42,10 @@ def _shingle_sets(words: TextWords, size: int) -> Iterator[np.ndarray]:
         if b - a >= size:
             yield np.unique(hashes[cuts[i] : cuts[i + 1]])
         elif b > a:
-            whole = np.uint64(b - a)
+            whole = np.array([b - a], np.uint64)
             for h in words.hashes[a:b]:
-                whole = mix(np.array([whole + h]))[0]
-            yield np.array([whole])
+                whole = mix(whole + h)
+            yield whole
         else:
             yield np.zeros(0, np.uint64)
 
@@ -72,7 +73,7 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
     def boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in text_slices(batch["text"], fold_case=True):
-                sizes, set_keys, near, places, members = [], [], [], [], []
+                sizes, set_keys, own, near, places, members = [], [], [], [], [], []
                 for own_set in _shingle_sets(words, shingle):
                     n = len(own_set)
                     level = levels(sketch.value, own_set)
@@ -81,6 +82,7 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
                     order = np.argsort(level, kind="stable")[:reach]
                     at = np.flatnonzero(level[order] > 1)
                     sizes.append(n)
+                    own.append(int((level < 2).sum()) / max(n, 1))
                     set_keys.append(int(mix(np.array([own_set.sum() + np.uint64(n), np.bitwise_xor.reduce(own_set)]))
                                         .sum().view(np.int64)) if n else None)
                     near.append(own_set[order[at]].view(np.int64))
@@ -89,15 +91,15 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
                 rows = slice(words.first, words.first + len(words.texts))
                 yield pa.RecordBatch.from_pydict({
                     "id": batch["id"][rows], "text_key": batch["text_key"][rows], "n": pa.array(sizes, pa.int64()),
-                    "set_key": pa.array(set_keys, pa.int64()), "near": _lists(near, pa.int64()),
+                    "set_key": pa.array(set_keys, pa.int64()), "own": pa.array(own, pa.float64()), "near": _lists(near, pa.int64()),
                     "places": _lists(places, pa.int32()), "members": _lists(members, pa.int64())})
 
     kind = own.schema["id"].dataType.simpleString()
-    found = save(own.mapInArrow(boundaries, f"id {kind}, text_key long, n long, set_key long, near array<long>, "
+    found = save(own.mapInArrow(boundaries, f"id {kind}, text_key long, n long, set_key long, own double, near array<long>, "
                                             "places array<int>, members array<long>"), "jaccard_join")
     docs = found.select("id", "text_key", "n", "set_key")
     sets = save(found.where("size(near) > 0").groupBy("set_key").agg(
-        *[F.first(c).alias(c) for c in ("n", "near", "places", "members")]), "jaccard_join")
+        *[F.first(c).alias(c) for c in ("n", "own", "near", "places", "members")]), "jaccard_join")
     labels = connected_components(_links(sets, percent)).withColumnRenamed("node", "set_key")
     docs = docs.join(labels, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
@@ -114,44 +116,74 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
 
 def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect exactly the sets which links within the radius connect."""
-    near = sets.select("set_key", "n", F.explode(F.arrays_zip("near", "places")).alias("t")).select(
-        F.col("t.near").alias("region"), "set_key", "n", F.col("t.places").alias("place"))
-    shared = near.groupBy("region").agg(F.count("*").alias("k"), F.min("set_key").alias("pivot")).where("k > 1")
+    near = sets.select("set_key", "n", "own", F.explode(F.arrays_zip("near", "places")).alias("t")).select(
+        F.col("t.near").alias("region"), "set_key", "n", "own", F.col("t.places").alias("place"))
+    shared = near.groupBy("region").agg(
+        F.count("*").alias("k"), F.min_by("set_key", F.struct("own", "set_key")).alias("pivot")).where("k > 1").drop("k")
     members = save(near.join(shared, "region"), "jaccard_join")
-    links, measured = None, None
-    while True:
-        pivots = members.where("set_key = pivot").select("region", F.col("n").alias("n2"), F.col("place").alias("place2"))
-        pairs = members.where("set_key != pivot").join(pivots, "region").where(_possible(percent)).select(
-            F.col("set_key").alias("a"), F.col("pivot").alias("b"))
-        new = _compare(sets, pairs)
-        measured = new if measured is None else measured.union(new)
-        close = new.where(F.expr(f"100 * common >= {percent} * (na + nb - common)")).select("a", "b")
-        links = close if links is None else links.union(close)
-        labels = connected_components(links).withColumnRenamed("node", "set_key")
-        # A pivot's links in its region are all known now, so it leaves; regions of one group are done.
-        rest = members.where("set_key != pivot").select("region", "set_key", "n", "place", "pivot").join(
-            labels, "set_key", "left").withColumn("group", F.coalesce("component", "set_key")).drop("component")
-        per_group = rest.groupBy("region", "group").agg(F.count("*").alias("c"), F.min("set_key").alias("first"))
-        open_regions = per_group.groupBy("region").agg(
-            F.count("*").alias("groups"), F.min_by("first", F.struct("c", "first")).alias("next"),
-            ((F.sum("c") * F.sum("c") - F.sum(F.col("c") * F.col("c"))) / 2).alias("pairs")).where("groups > 1")
-        left = open_regions.agg(F.sum("pairs")).first()[0] or 0
-        members = save(rest.join(open_regions.select("region", "next"), "region"), "jaccard_join")
-        if left <= PAIRS_PER_SET * max(sets.count(), 10_000):
-            break
-        members = members.select("region", "set_key", "n", "place", F.col("next").alias("pivot"))
-    if not left:
-        return links
-    # Distances to a common pivot that differ by more than the radius rule a pair out.
-    apart = measured.select(F.col("a").alias("set_key"), F.col("b").alias("pivot"),
-                            (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("away")).distinct()
-    members = members.join(apart, ["set_key", "pivot"], "left")
-    other = members.select("region", *[F.col(c).alias(f"{c}2") for c in ("set_key", "n", "place", "group", "away")])
-    pairs = members.join(other, "region").where("set_key < set_key2 and group != group2").where(_possible(percent)).where(
-        F.coalesce(F.abs(F.col("away") - F.col("away2")) <= 1 - percent / 100 + 1e-9, F.lit(True))).select(
-        F.col("set_key").alias("a"), F.col("set_key2").alias("b"))
-    last = _compare(sets, pairs).where(F.expr(f"100 * common >= {percent} * (na + nb - common)")).select("a", "b")
-    return links.union(last)
+    pivots = members.where("set_key = pivot").select("region", F.col("n").alias("n2"), F.col("place").alias("place2"))
+    pairs = members.where("set_key != pivot").join(pivots, "region").where(_possible(percent)).select(
+        F.col("set_key").alias("a"), F.col("pivot").alias("b"))
+    close = F.expr(f"100 * common >= {percent} * (na + nb - common)")
+    links = _compare(sets, pairs).where(close).select("a", "b")
+
+    # Regions whose sets are not all linked by now are joined into wider ones around one pivot each.
+    open_ = _with_group(members, links)
+    mixed = open_.groupBy("region").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
+    open_ = open_.join(mixed, "region", "left_semi").select("set_key", "pivot", "own").distinct()
+    wide = connected_components(open_.select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).withColumnRenamed("node", "set_key")
+    open_ = open_.groupBy("set_key").agg(F.first("own").alias("own")).join(wide, "set_key", "left").withColumn(
+        "region", F.coalesce("component", "set_key")).drop("component")
+    centres = open_.groupBy("region").agg(F.min_by("set_key", F.struct("own", "set_key")).alias("pivot"))
+    open_ = save(open_.join(centres, "region"), "jaccard_join")
+    measured = _compare(sets, open_.where("set_key != pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")))
+    links = links.union(measured.where(close).select("a", "b"))
+    away = measured.select(F.col("a").alias("set_key"), (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("away"))
+
+    # Linked sets differ by the radius at most in their distance to the pivot: they lie in one ring or the next.
+    ring = F.floor(F.coalesce("away", F.lit(0.0)) / (1 - percent / 100 + 1e-9)).cast("int")
+    ringed = save(_with_group(open_, links).join(away, "set_key", "left").select("region", "set_key", "group", ring.alias("ring")), "jaccard_join")
+    blocks = ringed.groupBy("region", "ring").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    here = ringed.join(blocks, ["region", "ring"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)")).drop("blocks")
+    other = blocks.select("region", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"), F.col("ring").alias("ring2"), "blocks")
+    tiles = here.join(other, ["region", "ring"]).select(
+        "region", "set_key", "group", F.struct("ring", "block").alias("x"),
+        F.explode(F.expr("transform(sequence(0, blocks - 1), j -> named_struct('ring', ring2, 'block', j))")).alias("y"))
+    tiles = tiles.select("region", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "set_key", "group").join(
+        sets.select("set_key", "n", "members"), "set_key")
+    return links.union(tiles.groupBy("region", "x", "y").applyInPandas(_link_groups(percent), "a long, b long"))
+
+
+def _with_group(members: DataFrame, links: DataFrame) -> DataFrame:
+    labels = connected_components(links).withColumnRenamed("node", "set_key")
+    return members.join(labels, "set_key", "left").withColumn("group", F.coalesce("component", "set_key")).drop("component")
+
+
+def _link_groups(percent: int):
+    """Compare all sets of two blocks; return one link for each two groups that have one."""
+
+    def link(tile: pd.DataFrame) -> pd.DataFrame:
+        none = pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+        group, n = tile["group"].to_numpy(), tile["n"].to_numpy()
+        if (group == group[0]).all():
+            return none
+        shingles, column, times = np.unique(np.concatenate(tile["members"].to_list()), return_inverse=True, return_counts=True)
+        row, keep = np.repeat(np.arange(len(n)), n), times[column] > 1
+        row, column = row[keep], (np.cumsum(times > 1) - 1)[column[keep]]
+        common = np.zeros((len(n), len(n)), np.float32)
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for first in range(0, int(column[-1]) + 1 if len(column) else 0, 8192):
+            a, b = np.searchsorted(column, [first, first + 8192])
+            part = np.zeros((len(n), 8192), np.float32)
+            part[row[a:b], column[a:b] - first] = 1
+            common += part @ part.T
+        common = common.astype(np.int64)
+        i, j = np.nonzero((100 * common >= percent * (n[:, None] + n[None, :] - common)) & (group[:, None] < group[None, :]))
+        links = pd.DataFrame({"a": group[i], "b": group[j]}).drop_duplicates()
+        return links if len(links) else none
+
+    return link
 
 
 def _possible(percent: int):

@@ -31,10 +31,10 @@ def plain_groups(rows):
     return sorted((k, len(sets[i]), least[root(i)]) for i, (k, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("limit", [0.01, 4])
-def test_matches_all_pairs(spark, monkeypatch, limit):
+@pytest.mark.parametrize("block", [3, 256])
+def test_matches_all_pairs(spark, monkeypatch, block):
     # Invented words.  Chains of edited copies, copies that share one long line, short and blank texts.
-    monkeypatch.setattr(jaccard_join, "PAIRS_PER_SET", limit)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", block)
     rng = random.Random(7)
     line = [f"line{i}" for i in range(40)]
     texts = [None, "", " \n", "One two", "one TWO", "one two three", "a b c d e", "a b c d e"]
