@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tessellate.llm.storage import save
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: All but ASCII signs and controls, as listed characters, which the regex engine looks up at once.
+LETTERS = r"0123456789abcdefghijklmnopqrstuvwxyz\x80-\x{10FFFF}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Benchmark windows sent to every task at a time (some 200 bytes each); larger benchmarks take several passes.
 WINDOWS_PER_PASS = 100_000
@@ -24,7 +25,7 @@ def words_of(text: Column) -> Column:
     """Letters, digits and non-ASCII characters, with A-Z in lower case; none for null."""
     plain = F.octet_length(text) == F.char_length(text)
     lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.coalesce(F.regexp_extract_all(lowered, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(lowered, F.lit(f"[{LETTERS}]++"), F.lit(0)), F.array().cast("array<string>"))
 
 
 def _shingle(words: str, at: str, size: int) -> Column:
@@ -87,7 +88,8 @@ def find_benchmark_passages(texts: DataFrame, items: DataFrame, window: int = 13
         for k in range(passes):
             part = _found(keyed, some.where(F.expr(f"pmod(xxhash64(window, 7), {passes}) = {k}")), size)
             hits = part if hits is None else hits.union(part)
-    out = texts.withColumn("text_key", F.xxhash64("text")).withColumn("n_words", F.size(words_of(F.col("text"))).cast("long"))
+    out = texts.withColumn("text_key", F.xxhash64("text")).withColumn("n_words", F.coalesce(
+        F.regexp_count("text", F.lit(f"[{UPPER}{LETTERS}]++")), F.lit(0)).cast("long"))
     if hits is None:
         return out.drop("text_key").withColumns({
             "n_hit": F.lit(0).cast("long"), "item_ids": F.array().cast("array<string>"), "contaminated": F.lit(False)})
