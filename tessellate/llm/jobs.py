@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.llm.decontamination import find_benchmark_passages
+from tessellate.llm.disclosure import KINDS, count_of, sanitise, span_text
 from tessellate.llm.jaccard_join import similar_text_groups
 from tessellate.llm.repeated_passages import remove_repeated_passages
 from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
 from tessellate.llm.source_mixing import mix_sources
 from tessellate.sources.tables import table_path
+from tessellate.llm.vector_duplicates import near_duplicate_vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -52,3 +54,15 @@ def resharded_documents(spark: SparkSession, root: str) -> DataFrame:
     written = rewrite_shards(reshard(docs, hashed_layout(F.col("text"), 12), 12, 16))
     return written.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                           F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings linked at cosine 0.95 or more; the smallest id of each group is kept."""
+    return near_duplicate_vectors(_table(spark, root, "embeddings").select("vec_id", "embedding"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: how much of each kind, and where."""
+    found = sanitise(_table(spark, root, "documents").select("doc_id", "text"))
+    counts = [count_of(F.col("base"), k).alias(f"n_{name[0]}") for k, name in enumerate(KINDS)]
+    return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
