@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.llm.cotraining import score_quality
 from tessellate.llm.decontamination import find_benchmark_passages
 from tessellate.llm.disclosure import KINDS, count_of, sanitise, span_text
 from tessellate.llm.jaccard_join import similar_text_groups
+from tessellate.llm.language_model import score_texts
 from tessellate.llm.repeated_passages import remove_repeated_passages
 from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
 from tessellate.llm.source_mixing import mix_sources
@@ -66,3 +68,16 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = sanitise(_table(spark, root, "documents").select("doc_id", "text"))
     counts = [count_of(F.col("base"), k).alias(f"n_{name[0]}") for k, name in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(span_text(F.col("base")), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model of six sevenths of them; the rest is held out."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) == 2
+    scores = score_texts(_table(spark, root, "documents").select("doc_id", "text"), ~held_out)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that a document is of low quality or toxic, and whether it is rejected."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
+    return score_quality(docs, _table(spark, root, "labels")).select("doc_id", "reject_probability", "rejected")

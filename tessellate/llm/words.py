@@ -35,6 +35,7 @@ _FOLDED_VALUES = _BYTE_VALUES.copy()
 _FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_SIGNS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -81,8 +82,11 @@ class TextWords:
         return starts, _range_hashes(self.hashes, starts, starts + size)
 
 
-def text_slices(texts: pa.Array, fold_case: bool = False) -> Iterator[TextWords]:
-    """Words of all texts, slice by slice; a null text has none.  ``fold_case`` treats A-Z as a-z."""
+def text_slices(texts: pa.Array, fold_case: bool = False, drop_signs: bool = False) -> Iterator[TextWords]:
+    """Words of all texts, slice by slice; a null text has none.
+
+    ``fold_case`` treats A-Z as a-z, ``drop_signs`` treats ASCII signs as spaces.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -96,7 +100,7 @@ def text_slices(texts: pa.Array, fold_case: bool = False) -> Iterator[TextWords]
         data = raw[offsets[first] : offsets[last]]
         own = offsets[first : last + 1] - offsets[first]
         space = np.ones(len(data) + 2, bool)
-        space[1:-1] = _SPACE[data]
+        space[1:-1] = (_SIGNS if drop_signs else _SPACE)[data]
         edge = np.zeros(len(data) + 1, bool)
         edge[own] = True
         word = ~space[1:-1]
