@@ -20,6 +20,8 @@ from tessellate.llm.words import mix, text_slices
 #: Labelled and unlabelled documents that the views learn from, at most; all documents are scored.
 LABELLED, UNLABELLED = 12_000, 6_000
 ROUNDS, CONFIDENT, BUCKETS = 3, 0.97, 1 << 18
+#: Probability of a fault above which a document is rejected; faults are rarer than clean documents.
+REJECT = 0.3
 #: Documents that must hold a word before the text view uses it.
 LEAST_DOCUMENTS = 8
 
@@ -57,6 +59,13 @@ class Words:
         self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         self.column, self.n = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64), len(rows)
 
+    def only(self, usable: np.ndarray) -> Words:
+        """The same rows with the given buckets alone."""
+        some = Words([])
+        keep = usable[self.column]
+        some.row, some.column, some.n = self.row[keep], self.column[keep], self.n
+        return some
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.column], self.n)
 
@@ -69,22 +78,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _fit_words(words: Words, y: np.ndarray, use: np.ndarray, steps: int = 150) -> np.ndarray:
-    """Logistic regression on the words whose share of rejected documents is clearly off the average.
+    """Logistic regression on the words that stand in rejected documents clearly more often than others.
 
-    Bucket 0 holds the intercept."""
+    A word can only speak for rejecting; plain words must not outweigh it.  Bucket 0 holds the intercept.
+    """
     w = use.astype(float)
     held, bad, rate = words.back(w), words.back(w * y), (w @ y) / max(w.sum(), 1)
-    odd = np.abs(bad - held * rate) / np.sqrt(np.maximum(held * rate * (1 - rate), 1e-9))
-    usable = (held >= LEAST_DOCUMENTS) & (odd > 5)
+    odd = (bad - held * rate) / np.sqrt(np.maximum(held * rate * (1 - rate), 1e-9))
+    usable = (held >= LEAST_DOCUMENTS) & (odd > 4)
     usable[0] = False
+    words = words.only(usable)
     weights, speed, bias = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8), np.log((rate + 1e-6) / (1 - rate + 1e-6))
     bias_speed = 1e-8
     for _ in range(steps):
         wrong = w * (_sigmoid(words.times(weights) + bias) - y)
-        slope = (words.back(wrong) + 0.3 * weights) * usable
+        slope = (words.back(wrong) + 0.1 * weights) * usable
         speed += slope**2
         bias_speed += wrong.sum() ** 2
-        weights -= 0.5 * slope / np.sqrt(speed)
+        weights = np.maximum(weights - 0.5 * slope / np.sqrt(speed), 0)
         bias -= 0.5 * wrong.sum() / np.sqrt(bias_speed)
     weights[0] = bias
     return weights
@@ -106,18 +117,31 @@ def _text_view(words: Words, weights: np.ndarray) -> np.ndarray:
     return words.times(plain) + weights[0]
 
 
+def _both_views(read: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """What the calibration weighs: either view, and how far each speaks for rejecting."""
+    read, seen = np.clip(read, -10, 10), np.clip(seen, -10, 10)
+    return np.stack([np.ones(len(read)), read, seen, np.maximum(read, 0), np.maximum(seen, 0)], 1)
+
+
 def co_train(words: Words, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Weights of the text view, of the metadata view and of their combination.  y: 1 reject, 0 keep, -1 unknown."""
     part = np.arange(len(y)) % 5 == 0
     labelled, held = (y >= 0) & ~part, (y >= 0) & part
     taught = [np.where(labelled, y, 0).astype(float) for _ in range(2)]
     use = [labelled.astype(float) for _ in range(2)]
+    ratio = (y == 0).sum() / max(1, (y == 1).sum())
     for _ in range(ROUNDS):
         text, meta = _fit_words(words, taught[0], use[0]), _fit_numbers(x, taught[1], use[1])
-        for learner, p in ((1, _sigmoid(_text_view(words, text))), (0, _sigmoid(x @ meta))):
-            sure = (y < 0) & ((p > CONFIDENT) | (p < 1 - CONFIDENT))
-            taught[learner][sure], use[learner][sure] = p[sure] > 0.5, 0.3
-    views = np.stack([np.ones(len(y)), _text_view(words, text), np.clip(x @ meta, -10, 10)], 1)
+        read, seen = _sigmoid(_text_view(words, text)), _sigmoid(x @ meta)
+        # One view may see a fault that the other cannot, so only both together call a document clean.
+        doubt = np.where(y < 0, np.maximum(read, seen), 2)
+        for learner, p in ((1, read), (0, seen)):
+            bad = np.flatnonzero((y < 0) & (p > CONFIDENT))
+            # Clean ones are added in the proportion of the labels, the least doubtful first.
+            clean = np.argsort(doubt, kind="stable")[: min(int(len(bad) * ratio), int((doubt < 0.5).sum()))]
+            taught[learner][bad], taught[learner][clean] = 1, 0
+            use[learner][bad] = use[learner][clean] = 0.3
+    views = _both_views(_text_view(words, text), x @ meta)
     return text, meta, _fit_numbers(views, np.maximum(y, 0).astype(float), held.astype(float))
 
 
@@ -166,8 +190,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id")
         for batch in batches:
             for first, pairs, numbers, _ in _views(batch):
                 read = np.bincount(pairs // BUCKETS, plain[pairs % BUCKETS], len(numbers)) + text[0]
-                p = _sigmoid(both[0] + both[1] * read + both[2] * np.clip(numbers @ meta, -10, 10))
+                p = _sigmoid(_both_views(read, numbers @ meta) @ both)
                 yield pa.RecordBatch.from_pydict({"row": batch["row"].slice(first, len(numbers)), "p": p})
 
     schema = keyed.select("row", F.lit(0.0).alias("p")).schema
-    return keyed.mapInArrow(score, schema).select("row.*", F.col("p").alias("reject_probability"), (F.col("p") > 0.5).alias("rejected"))
+    return keyed.mapInArrow(score, schema).select("row.*", F.col("p").alias("reject_probability"), (F.col("p") > REJECT).alias("rejected"))
