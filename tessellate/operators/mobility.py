@@ -101,7 +101,7 @@ def od_matrix(trips: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _zip_value():
     z = F.trim(F.col("zip_code"))
-    return F.when(z.rlike("^[0-9]+$"), z.try_cast("bigint"))
+    return F.when(z.rlike(r"^[0-9]+\z"), z.try_cast("bigint"))
 
 
 def od_axis_order(trips: DataFrame, stations: DataFrame) -> DataFrame:

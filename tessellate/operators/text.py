@@ -187,7 +187,6 @@ def _containment_search(shingle_rows: DataFrame, sizes: list[int], threshold: fl
     only partners at least as large; candidates are then verified by an exact
     count of shared n-grams.
     """
-    t = int(round(threshold))
     s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
     by_doc = Window.partitionBy("doc_id", "n")
     # Document frequency of each n-gram (an aggregate, combined map-side, so a
@@ -200,7 +199,7 @@ def _containment_search(shingle_rows: DataFrame, sizes: list[int], threshold: fl
               .withColumn("_r", F.row_number().over(by_doc.orderBy("df", "ngram")))
               )
     ranked = reliable_checkpoint(ranked)
-    prefix_len = F.col("m") - F.floor(F.col("m") * F.lit(t) / F.lit(100))
+    prefix_len = F.col("m") - F.floor(F.col("m") * F.lit(threshold / 100) - F.lit(1e-9))
     probes = ranked.where(F.col("_r") <= prefix_len).select(
         F.col("doc_id").alias("a"), "n", "ngram", F.col("m").alias("m_a"))
     index = ranked.select(F.col("doc_id").alias("b"), "n", "ngram", F.col("m").alias("m_b"))
@@ -509,7 +508,6 @@ def first_matches_by_probing(pairs: DataFrame, words: DataFrame, synsets: DataFr
       sentence must touch; only sentences reached through the prefix (by word or
       synonym) are scored, exactly.
     """
-    t = int(round(threshold))
     partners = synonym_partners(lexicon)
     weight = partners.groupBy("u").agg(F.count(F.lit(1)).alias("_p"))
     sus = words.select(F.col("doc_id").alias("suspect_id"), F.col("pos").alias("suspect_pos"),
@@ -517,7 +515,7 @@ def first_matches_by_probing(pairs: DataFrame, words: DataFrame, synsets: DataFr
     src = words.select(F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
                        F.col("words").alias("tw"))
     p = pairs.select("suspect_id", "source_id")
-    need = F.floor((F.lit(t) * F.col("L") - F.lit(100) * (F.col("L") - F.size("sw"))) / F.lit(100)) + 1
+    need = F.floor((F.lit(float(threshold)) * F.col("L") - F.lit(100) * (F.col("L") - F.size("sw"))) / F.lit(100) - F.lit(1e-9)) + 1
     s_rows = p.join(sus.where(F.col("L") > 0), "suspect_id").withColumn("need", need)
     syn_counts = synonym_pair_counts(pairs, words, synsets)
     keys = ["suspect_id", "source_id", "suspect_pos", "source_pos"]

@@ -40,7 +40,7 @@ def validate_trips(trips: DataFrame, stations: DataFrame) -> DataFrame:
     typed = trips.select(
         "trip_id", parse_trip_time("start_date").alias("start_ts"), parse_trip_time("end_date").alias("end_ts"),
         "duration", "start_terminal", "end_terminal", "bike_id", "subscriber_type",
-        F.when(zip_trim.rlike("^[0-9]{5}$"), zip_trim).alias("zip5"), "export_file")
+        F.when(zip_trim.rlike(r"^[0-9]{5}\z"), zip_trim).alias("zip5"), "export_file")
     joined = typed.join(k_start, typed["start_terminal"] == k_start["_ks"], "left") \
         .join(k_end, typed["end_terminal"] == k_end["_ke"], "left")
     problem = (F.when(F.col("start_ts").isNull(), F.lit("bad_start"))

@@ -30,10 +30,14 @@ def prepare_images(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Every readable photo as 8-bit greyscale, written as a table."""
     # Photos are large rows: keep Arrow batches small so a batch of pixels stays
     # well inside a Python worker's memory.
-    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > 256:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
-    grey = V.prepare_images(load(spark, root, "images"))
-    return write_parquet_and_reload(spark, grey, output_dir(spark, "prepare_images", out))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting, "10000")
+    spark.conf.set(setting, str(min(int(before), 256) if int(before) > 0 else 256))
+    try:
+        grey = V.prepare_images(load(spark, root, "images"))
+        return write_parquet_and_reload(spark, grey, output_dir(spark, "prepare_images", out))
+    finally:
+        spark.conf.set(setting, before)
 
 
 def face_regions(spark: SparkSession, root: str) -> DataFrame:

@@ -22,3 +22,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()

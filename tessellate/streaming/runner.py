@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
     """A streaming read of the Parquet files of one table in ``folder``.
 
-    Files named ``<name>.parquet`` (or ``<name>-*.parquet`` landing files) are
-    picked up in arrival order with a fixed schema.
+    ``<name>.parquet`` may be one file or a folder of part files; it and landing files
+    ``<name>-*.parquet`` are picked up in arrival order with a fixed schema.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def run_available(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None,

@@ -15,8 +15,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tessellate.sources.storage import exists, list_dirs
+from tessellate.sources.storage import exists, list_dirs, touch
 
+#: Written by the table itself once a version is complete, whatever markers the output committer writes.
+COMMITTED = "_COMMITTED"
 _VERSION = re.compile(r"^v=(\d+)_b=(-?\d+)$")
 
 
@@ -28,7 +30,7 @@ class ServingTable:
         out = []
         for name in list_dirs(self.spark, self.path):
             m = _VERSION.match(name)
-            if m and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+            if m and exists(self.spark, f"{self.path}/{name}/{COMMITTED}"):
                 out.append((int(m.group(1)), int(m.group(2)), name))
         return sorted(out)
 
@@ -46,8 +48,9 @@ class ServingTable:
     def _write(self, df: DataFrame, batch_id: int) -> None:
         cur = self.latest()
         n = (cur[0] + 1) if cur else 0
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(f"{self.path}/v={n}_b={batch_id}")
+        version = f"{self.path}/v={n}_b={batch_id}"
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(version)
+        touch(self.spark, f"{version}/{COMMITTED}")
 
     def apply(self, batch: DataFrame, batch_id: int,
               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:

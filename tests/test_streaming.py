@@ -166,3 +166,14 @@ def test_stream_restart_with_new_files_equals_batch(spark, sf001):
     status = spark.read.parquet(os.path.join(sf001, "station_status.parquet"))
     expected = sorted(map(tuple, docks.station_day_docks(status).collect()))
     assert sorted(map(tuple, got.select("station_id", "date", "docks").collect())) == expected
+
+
+@pytest.mark.parametrize("job", ["station_day_docks_stream", "feed_decode", "feed_explode"])
+def test_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path, job):
+    from tessellate.plans import feed
+
+    for name in ("station_status", "feed_messages", "feed_polls", "stations"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder, single = (getattr(feed, job)(spark, str(root)) for root in (tmp_path, sf001))
+    assert folder.count() == single.count() > 0
+    assert folder.exceptAll(single).count() == 0
