@@ -31,5 +31,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _is_stars(links: DataFrame) -> bool:
     """Every node points to one node, which points nowhere."""
-    inner = links.join(links.select(F.col("node").alias("to")), "to", "left_semi").limit(1).count()
-    return not inner and not links.groupBy("node").count().where("count > 1").limit(1).count()
+    ends = links.select("node", F.lit(1).alias("out"), F.lit(0).alias("into")).union(links.select("to", F.lit(0), F.lit(1)))
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return not nodes.where("out > 1 or out = 1 and into = 1").count()

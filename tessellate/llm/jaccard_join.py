@@ -125,24 +125,27 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     pairs = members.where("set_key != pivot").join(pivots, "region").where(_possible(percent)).select(
         F.col("set_key").alias("a"), F.col("pivot").alias("b"))
     close = F.expr(f"100 * common >= {percent} * (na + nb - common)")
-    links = _compare(sets, pairs).where(close).select("a", "b")
+    groups = connected_components(_compare(sets, pairs).where(close).select("a", "b"))
 
     # Regions whose sets are not all linked by now are joined into wider ones around one pivot each.
-    open_ = _with_group(members, links)
+    open_ = _with_group(members, groups)
     mixed = open_.groupBy("region").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-    open_ = open_.join(mixed, "region", "left_semi").select("set_key", "pivot", "own").distinct()
+    open_ = open_.join(mixed, "region", "left_semi").select("set_key", "pivot", "own", "group").distinct()
     wide = connected_components(open_.select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).withColumnRenamed("node", "set_key")
-    open_ = open_.groupBy("set_key").agg(F.first("own").alias("own")).join(wide, "set_key", "left").withColumn(
+    open_ = open_.groupBy("set_key").agg(F.first("own").alias("own"), F.first("group").alias("group")).join(wide, "set_key", "left").withColumn(
         "region", F.coalesce("component", "set_key")).drop("component")
-    centres = open_.groupBy("region").agg(F.min_by("set_key", F.struct("own", "set_key")).alias("pivot"))
-    open_ = save(open_.join(centres, "region"), "jaccard_join")
+    centres = open_.groupBy("region").agg(
+        F.min_by(F.struct(F.col("set_key").alias("pivot"), F.col("group").alias("pivot_group")), F.struct("own", "set_key")).alias("c"))
+    open_ = save(open_.join(centres.select("region", "c.*"), "region"), "jaccard_join")
     measured = _compare(sets, open_.where("set_key != pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")))
-    links = links.union(measured.where(close).select("a", "b"))
+    # Only links between different groups are new, so groups that stay as they are take no further rounds.
+    joined = open_.where("group != pivot_group").join(measured.where(close).select(F.col("a").alias("set_key")), "set_key", "left_semi")
+    groups = connected_components(groups.union(joined.select("group", "pivot_group")).toDF("a", "b"))
     away = measured.select(F.col("a").alias("set_key"), (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("away"))
 
     # Linked sets differ by the radius at most in their distance to the pivot: they lie in one ring or the next.
     ring = F.floor(F.coalesce("away", F.lit(0.0)) / (1 - percent / 100 + 1e-9)).cast("int")
-    ringed = save(_with_group(open_, links).join(away, "set_key", "left").select("region", "set_key", "group", ring.alias("ring")), "jaccard_join")
+    ringed = save(_with_group(open_.drop("group"), groups).join(away, "set_key", "left").select("region", "set_key", "group", ring.alias("ring")), "jaccard_join")
     blocks = ringed.groupBy("region", "ring").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     here = ringed.join(blocks, ["region", "ring"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)")).drop("blocks")
     other = blocks.select("region", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"), F.col("ring").alias("ring2"), "blocks")
@@ -151,12 +154,11 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         F.explode(F.expr("transform(sequence(0, blocks - 1), j -> named_struct('ring', ring2, 'block', j))")).alias("y"))
     tiles = tiles.select("region", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "set_key", "group").join(
         sets.select("set_key", "n", "members"), "set_key")
-    return links.union(tiles.groupBy("region", "x", "y").applyInPandas(_link_groups(percent), "a long, b long"))
+    return groups.toDF("a", "b").union(tiles.groupBy("region", "x", "y").applyInPandas(_link_groups(percent), "a long, b long"))
 
 
-def _with_group(members: DataFrame, links: DataFrame) -> DataFrame:
-    labels = connected_components(links).withColumnRenamed("node", "set_key")
-    return members.join(labels, "set_key", "left").withColumn("group", F.coalesce("component", "set_key")).drop("component")
+def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:
+    return members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("group", F.coalesce("component", "set_key")).drop("component")
 
 
 def _link_groups(percent: int):

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessellate.llm.storage import save
+
 MIN_CELLS, MAX_CELLS = 1 << 16, 1 << 28
 SLICES = 64
 #: Smallest count of each 4-bit level.
@@ -81,7 +83,8 @@ def build_sketch(texts: DataFrame, keys: Callable[[pa.RecordBatch], Iterator[np.
     schema = "slice int, cells binary"
     merged = texts.mapInArrow(fill, schema).repartition(SLICES // 4, "slice").mapInArrow(merge, schema)
     packed = np.zeros(cells // 2, np.uint8)
-    for row in merged.toLocalIterator():
+    # The driver fetches a few slices at a time: a job for each partition, so they are brought together first.
+    for row in save(merged, "sketch").coalesce(SLICES // 16).toLocalIterator():
         part = pa.decompress(bytes(row["cells"]), each // 2, codec="zstd", asbytes=True)
         packed[row["slice"] * each // 2 : (row["slice"] + 1) * each // 2] = np.frombuffer(part, np.uint8)
     return packed
