@@ -50,18 +50,29 @@ def bean_message(bean: Column) -> Column:
     return F.to_json(F.struct(*[bean[f].alias(f) for f in BEAN_FIELDS]))
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether a text is one JSON object and nothing else.
+
+    The parser stops at the end of the first value.  Whatever followed it inside a list
+    could not also follow it inside an object, so a text that parses in both is one value.
+    """
+    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"message":'), text, F.lit("}")))
+    return F.coalesce(F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & in_list.isNotNull() & in_object.isNotNull(), F.lit(False))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Parse message values; ``decoded`` is true for a UTF-8 JSON object.
 
-    Works on batch and streaming frames.  Missing fields are null; a value that is
-    null, not UTF-8, cut off or not an object is not decoded.
+    Works on batch and streaming frames.  Missing fields and values that do not fit
+    their field's type are null; a value that is null, not UTF-8, cut off, followed by
+    other text or not an object is not decoded.
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     parsed = F.from_json(text, MESSAGE_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
     rows = messages.select("topic", "partition", "offset", F.col("timestamp").cast("timestamp").alias("timestamp"),
                            text.alias("_text"), parsed.alias("m"))
-    ok = F.col("_text").isNotNull() & F.col("m").isNotNull() & F.col("m._corrupt").isNull() \
-        & F.trim(F.col("_text")).startswith("{")
+    ok = is_json_object(F.col("_text"))
     fields = {
         "station_id": F.col("m.id"), "station_name": F.col("m.stationName"),
         "available_docks": F.col("m.availableDocks"), "total_docks": F.col("m.totalDocks"),

@@ -53,6 +53,18 @@ def test_count_window_epochs(spark):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+def test_only_whole_json_objects_decode(spark):
+    # Made-up message texts, most of them broken on purpose: (text, decoded, station id).
+    cases = [('{"id": 5, "availableBikes": "x"}', True, 5), ('\n {"id": 5}\n', True, 5), ("{}", True, None),
+             ('{"id": 5, "extra": {"a": [1, null]}}', True, 5), ("{'id': 5}", False, None), ('{"id": 5} trailing', False, None),
+             ('{"id": 5}, {"id": 6}', False, None), ('{"id": 5}], [1', False, None), ('{"id": 5}, "x": 1', False, None),
+             ('{"id": NaN}', False, None), ('{"id": 5', False, None), ("[1]", False, None), ("5", False, None), ("", False, None)]
+    folder = tempfile.mkdtemp()
+    land(folder, "feed_messages", messages([(0, i, c[0].encode()) for i, c in enumerate(cases)]), 1)
+    got = FD.decode_messages(spark.read.parquet(folder)).orderBy("offset").collect()
+    assert [(r.decoded, r.station_id) for r in got] == [c[1:] for c in cases]
+
+
 def test_latest_state_keeps_newer_reading(spark):
     rows = [(0, 0, {"id": 5, "availableBikes": 1, "lastCommunicationTime": "2021-03-01 10:05:00"}),
             (0, 1, {"id": 5, "availableBikes": 2, "lastCommunicationTime": "2021-03-01 10:00:00"}),
