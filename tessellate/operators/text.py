@@ -143,8 +143,34 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
     group of copies therefore costs its output rows, never its n-grams times
     its pairs.
     """
-    sizes = sizes or [3, 4, 5]
-    s = shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram")
+    members, found = _copies_and_links(shingle_rows, sizes or [3, 4, 5], threshold)
+    ma = members.select(F.col("rep").alias("ra"), "n", F.col("doc_id").alias("x"))
+    mb = members.select(F.col("rep").alias("rb"), "n", F.col("doc_id").alias("y"))
+    across = (found.select(F.col("doc_a").alias("ra"), F.col("doc_b").alias("rb"), "n", "shared", "score")
+              .join(ma, ["ra", "n"]).join(mb, ["rb", "n"])
+              .select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "n", "shared", "score"))
+    copies_a = members.select("rep", "n", F.col("doc_id").alias("doc_a"), "m")
+    copies_b = members.select("rep", "n", F.col("doc_id").alias("doc_b"))
+    within = (copies_a.join(copies_b, ["rep", "n"]).where(F.col("doc_a") < F.col("doc_b"))
+              .select("doc_a", "doc_b", "n", F.col("m").alias("shared"), F.lit(100.0).alias("score")))
+    return across.unionByName(within)
+
+
+def copy_links(shingle_rows: DataFrame, n: int = 5, threshold: float = COPY_THRESHOLD) -> DataFrame:
+    """Links ``(src, dst)`` that connect the same essays as all pairs of :func:`ngram_containment`.
+
+    Each of k copies of a text is linked to one of them only: k - 1 rows, not one for each pair.
+    """
+    members, found = _copies_and_links(shingle_rows, [n], threshold)
+    copies = members.where(F.col("doc_id") != F.col("rep"))
+    return found.select(F.col("doc_a").alias("src"), F.col("doc_b").alias("dst")).unionByName(
+        copies.select(F.col("rep").alias("src"), F.col("doc_id").alias("dst")))
+
+
+def _copies_and_links(shingle_rows: DataFrame, sizes: list[int], threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Essays with their representative (doc_id, n, m, rep), and the scored pairs of representatives."""
+    # Saved once: every later step reads these rows instead of running the text pipeline again.
+    s = reliable_checkpoint(shingle_rows.where(F.col("n").isin(sizes)).select("doc_id", "n", "ngram"))
     # Fingerprint of each essay's n-gram set: size and two order-free hash sums.
     prime = F.lit(2147483647)
     h1, h2 = F.pmod(F.xxhash64("ngram"), prime), F.pmod(F.hash("ngram").cast("bigint"), prime)
@@ -163,17 +189,7 @@ def ngram_containment(shingle_rows: DataFrame, sizes: list[int] | None = None,
         "doc_id", "n", "m", F.when(F.col("_copy"), F.col("_rep0")).otherwise(F.col("doc_id")).alias("rep"))
     members = reliable_checkpoint(members)
     rep_rows = s.join(members.where(F.col("doc_id") == F.col("rep")).select("doc_id", "n"), ["doc_id", "n"])
-    found = _containment_search(rep_rows, sizes, threshold)
-    ma = members.select(F.col("rep").alias("ra"), "n", F.col("doc_id").alias("x"))
-    mb = members.select(F.col("rep").alias("rb"), "n", F.col("doc_id").alias("y"))
-    across = (found.select(F.col("doc_a").alias("ra"), F.col("doc_b").alias("rb"), "n", "shared", "score")
-              .join(ma, ["ra", "n"]).join(mb, ["rb", "n"])
-              .select(F.least("x", "y").alias("doc_a"), F.greatest("x", "y").alias("doc_b"), "n", "shared", "score"))
-    copies_a = members.select("rep", "n", F.col("doc_id").alias("doc_a"), "m")
-    copies_b = members.select("rep", "n", F.col("doc_id").alias("doc_b"))
-    within = (copies_a.join(copies_b, ["rep", "n"]).where(F.col("doc_a") < F.col("doc_b"))
-              .select("doc_a", "doc_b", "n", F.col("m").alias("shared"), F.lit(100.0).alias("score")))
-    return across.unionByName(within)
+    return members, _containment_search(rep_rows, sizes, threshold)
 
 
 def _containment_search(shingle_rows: DataFrame, sizes: list[int], threshold: float) -> DataFrame:
@@ -490,7 +506,7 @@ def synonym_partners(lexicon: DataFrame) -> DataFrame:
     return a.join(b, "synset").where(F.col("u") != F.col("v")).select("u", "v").distinct()
 
 
-def first_matches_by_probing(pairs: DataFrame, words: DataFrame, synsets: DataFrame, lexicon: DataFrame,
+def first_matches_by_probing(pairs: DataFrame, words: DataFrame, lexicon: DataFrame,
                              threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
     """Per suspect sentence of each essay pair, the first source sentence scoring above ``threshold``.
 
@@ -515,13 +531,19 @@ def first_matches_by_probing(pairs: DataFrame, words: DataFrame, synsets: DataFr
     src = words.select(F.col("doc_id").alias("source_id"), F.col("pos").alias("source_pos"),
                        F.col("words").alias("tw"))
     p = pairs.select("suspect_id", "source_id")
-    need = F.floor((F.lit(float(threshold)) * F.col("L") - F.lit(100) * (F.col("L") - F.size("sw"))) / F.lit(100) - F.lit(1e-9)) + 1
+    over = (F.lit(float(threshold)) * F.col("L") - F.lit(100) * (F.col("L") - F.size("sw"))) / F.lit(100)
+    # Rounding must not ask for too much, nor let a sentence pass that needs one more.
+    need = F.when(over < -1e-9, 0).otherwise(F.greatest(F.floor(over - 1e-9) + 1, F.lit(1)))
     s_rows = p.join(sus.where(F.col("L") > 0), "suspect_id").withColumn("need", need)
-    syn_counts = synonym_pair_counts(pairs, words, synsets)
     keys = ["suspect_id", "source_id", "suspect_pos", "source_pos"]
 
     def scored(cands: DataFrame) -> DataFrame:
-        rows = cands.join(src, ["source_id", "source_pos"]).join(syn_counts, keys, "left")
+        rows = reliable_checkpoint(cands.join(src, ["source_id", "source_pos"]))
+        # Synonym pairs between the words that each side has alone, for these candidates only.
+        alone = rows.select(*keys, F.explode(F.array_except("sw", "tw")).alias("u"), F.array_except("tw", "sw").alias("other"))
+        syn_counts = alone.join(partners, "u").where(F.expr("array_contains(other, v)")).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_pairs"))
+        rows = rows.join(syn_counts, keys, "left")
         shared = F.size(F.array_intersect(F.col("sw"), F.col("tw")))
         u = F.size(F.array_except(F.col("sw"), F.col("tw")))
         score = (F.col("L") - u + F.coalesce(F.col("n_pairs"), F.lit(0))) / F.col("L") * F.lit(100.0)

@@ -117,9 +117,8 @@ def _first_matches(spark: SparkSession, root: str, verdicts: DataFrame) -> DataF
     """First matching source sentence per suspect sentence, without forming every sentence pair."""
     essays, lexicon = _essays(spark, root), _lexicon(spark, root)
     pairs = _inconclusive(verdicts)
-    words, synsets = X.sentence_words(X.split_sentences(_pair_docs(essays, pairs)), lexicon)
-    words, synsets = reliable_checkpoint(words), reliable_checkpoint(synsets)
-    return X.first_matches_by_probing(pairs, words, synsets, lexicon)
+    words, _ = X.sentence_words(X.split_sentences(_pair_docs(essays, pairs)), lexicon)
+    return X.first_matches_by_probing(pairs, reliable_checkpoint(words), lexicon)
 
 
 def first_sentence_match(spark: SparkSession, root: str) -> DataFrame:
@@ -144,9 +143,7 @@ def near_duplicate_essays_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def copy_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of essays linked by 5-gram containment above 70 percent."""
-    edges = X.ngram_containment(_shingles(spark, root, [5]), [5]).select(
-        F.col("doc_a").alias("src"), F.col("doc_b").alias("dst"))
-    return X.connected_components(edges)
+    return X.connected_components(X.copy_links(_shingles(spark, root, [5])))
 
 
 def essay_corpus_scan(spark: SparkSession, folder: str) -> DataFrame:

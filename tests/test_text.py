@@ -167,7 +167,7 @@ def test_probing_equals_all_pairs(spark):
     pairs = spark.createDataFrame([(1, 2)], "suspect_id long, source_id long")
     full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, synsets))
     expected = sorted(tuple(r) for r in X.first_sentence_match(X.sentence_similarity(full)).collect())
-    got = sorted(tuple(r) for r in X.first_matches_by_probing(pairs, words, synsets, lex).collect())
+    got = sorted(tuple(r) for r in X.first_matches_by_probing(pairs, words, lex).collect())
     assert got == expected and len(got) >= 4
 
 

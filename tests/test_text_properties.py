@@ -19,8 +19,8 @@ texts = st.lists(st.lists(st.sampled_from(VOCAB), min_size=0, max_size=14).map("
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(texts, st.booleans())
-def test_containment_equals_brute_force(spark, corpus, duplicate):
+@given(texts, st.booleans(), st.sampled_from([70, 70.6, 60.5]))
+def test_containment_equals_brute_force(spark, corpus, duplicate, threshold):
     if duplicate:
         corpus = corpus + [corpus[0]]
     df = spark.createDataFrame([(i, 1, "source", None, t) for i, t in enumerate(corpus)], ESSAYS)
@@ -33,9 +33,9 @@ def test_containment_equals_brute_force(spark, corpus, duplicate):
     for a, b in combinations(range(len(corpus)), 2):
         for n in (3, 4, 5):
             ga, gb = sets.get((a, n), set()), sets.get((b, n), set())
-            if ga and gb and 100.0 * len(ga & gb) / min(len(ga), len(gb)) > 70:
+            if ga and gb and 100.0 * len(ga & gb) / min(len(ga), len(gb)) > threshold:
                 expected[(a, b, n)] = len(ga & gb)
-    got = {(r.doc_a, r.doc_b, r.n): r.shared for r in X.ngram_containment(sh).collect()}
+    got = {(r.doc_a, r.doc_b, r.n): r.shared for r in X.ngram_containment(sh, threshold=threshold).collect()}
     assert got == expected
 
 
@@ -54,5 +54,5 @@ def test_probing_equals_all_sentence_pairs(spark, suspect, source, synsets):
     pairs = spark.createDataFrame([(1, 2)], "suspect_id long, source_id long")
     full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, syn))
     expected = sorted((r[2], r[3], round(r[4], 9)) for r in X.first_sentence_match(X.sentence_similarity(full)).collect())
-    got = sorted((r[2], r[3], round(r[4], 9)) for r in X.first_matches_by_probing(pairs, words, syn, lex).collect())
+    got = sorted((r[2], r[3], round(r[4], 9)) for r in X.first_matches_by_probing(pairs, words, lex).collect())
     assert got == expected
