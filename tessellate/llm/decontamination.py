@@ -3,8 +3,8 @@
 Each benchmark item is cut into windows of its own size (13 words, or the whole item if
 it is shorter).  A text that contains a window contains all of its shingles, so one
 necessary shingle is enough to find it: the one that is rarest in the corpus.  The
-texts' shingles are joined with these, the shingle's place bounds where the window can
-start and end, and the words there are compared exactly.
+places of these shingles in the texts bound where a window can start and end, and the
+words there are compared exactly.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ LETTERS = r"0123456789abcdefghijklmnopqrstuvwxyz\x80-\x{10FFFF}"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Benchmark windows sent to every task at a time (some 200 bytes each); larger benchmarks take several passes.
 WINDOWS_PER_PASS = 100_000
+#: Keys of candidate texts sent to every task at most (8 bytes each); more are joined by shuffle.
+KEYS_PER_TASK = 1_000_000
 
 
 def words_of(text: Column) -> Column:
@@ -40,29 +42,35 @@ def _windows(items: DataFrame, size: int) -> DataFrame:
         F.collect_set("item_id").alias("items"))
 
 
-def _texts_by_shingle(texts: DataFrame, size: int) -> DataFrame:
-    return texts.select("text_key", words_of(F.col("text")).alias("words")).select(
-        "text_key", "words", F.posexplode("words").alias("place", "_")).where(f"place <= size(words) - {size}").withColumn(
-        "shingle", _shingle("words", "place", size))
+def _known_shingles(texts: DataFrame, shingles: DataFrame, size: int) -> DataFrame:
+    """Places (text_key, place, shingle) at which the texts hold one of the given shingles."""
+    placed = texts.select("text_key", words_of(F.col("text")).alias("words")).select(
+        "text_key", "words", F.posexplode("words").alias("place", "_")).where(f"place <= size(words) - {size}")
+    return placed.select("text_key", "place", _shingle("words", "place", size).alias("shingle")).join(F.broadcast(shingles), "shingle")
 
 
 def _found(texts: DataFrame, windows: DataFrame, size: int) -> DataFrame:
     """Where the windows occur: (text_key, start, length, items)."""
-    own = windows.withColumn("window_key", F.xxhash64("window")).select(
-        "*", F.posexplode(F.expr(f"transform(sequence(0, size(window) - {size}), i -> "
-                                 f"xxhash64({', '.join(f'window[i + {k}]' for k in range(size))}))")).alias("offset", "shingle"))
+    own = windows.select("*", F.posexplode(F.expr(f"transform(sequence(0, size(window) - {size}), i -> "
+                                                  f"xxhash64({', '.join(f'window[i + {k}]' for k in range(size))}))")).alias("offset", "shingle"))
     own = save(own, "decontamination")
-    tokens = own.select("shingle").distinct()
-    rarity = _texts_by_shingle(texts, size).join(F.broadcast(tokens), "shingle").groupBy("shingle").agg(
-        F.count("*").alias("n"))
+    # All texts are cut into words once; later steps read only the places and texts that can matter.
+    known = save(_known_shingles(texts, own.select("shingle").distinct(), size), "decontamination")
+    rarity = known.groupBy("shingle").agg(F.count("*").alias("n"))
     prefix = own.join(rarity, "shingle").groupBy("window").agg(
         F.min_by(F.struct("shingle", "offset", "items"), F.struct("n", "shingle", "offset")).alias("p"), F.count("*").alias("present"))
     # A window with a shingle that no text has is in no text.
     prefix = save(prefix.where(f"present = size(window) - {size - 1}").select("window", "p.*"), "decontamination")
-    return _texts_by_shingle(texts, size).join(F.broadcast(prefix), "shingle").where(
-        "place >= offset and place - offset + size(window) <= size(words) "
-        "and slice(words, place - offset + 1, size(window)) = window").select(
-        "text_key", F.expr("place - offset").alias("start"), F.size("window").alias("length"), "items")
+    # Copies of a text share their key, so each place is a candidate once.
+    starts = save(known.join(F.broadcast(prefix), "shingle").where("place >= offset").select(
+        "text_key", F.expr("place - offset").alias("start"), "window", "items").distinct(), "decontamination")
+    keys = save(starts.select("text_key").distinct(), "decontamination")
+    if keys.count() <= KEYS_PER_TASK:
+        keys = F.broadcast(keys)
+    words = texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]).select("text_key", words_of(F.col("text")).alias("words"))
+    return words.join(starts, "text_key").where(
+        "start + size(window) <= size(words) and slice(words, start + 1, size(window)) = window").select(
+        "text_key", "start", F.size("window").alias("length"), "items")
 
 
 def find_benchmark_passages(texts: DataFrame, items: DataFrame, window: int = 13, shingle: int = 5,
