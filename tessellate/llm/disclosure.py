@@ -40,8 +40,8 @@ MAX_BROADCAST_TERMS = 200_000
 SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
 
 
-def located(text: Column, pattern: str, kind: int) -> Column:
-    """All matches of a pattern with their code-point offsets."""
+def located(text: Column, pattern: str, kind: int, among: Column | None = None) -> Column:
+    """All matches of a pattern, or those that are ``among`` some words, with their code-point offsets."""
     state = F.struct(F.lit(0).alias("to"), F.array().cast(SPANS).alias("spans"))
     found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("match")))
@@ -50,7 +50,8 @@ def located(text: Column, pattern: str, kind: int) -> Column:
         start = s["to"] + x["gap"]
         stop = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), x["match"].alias("value"))
-        return F.struct(stop.alias("to"), F.when(x["match"].isNull(), s["spans"]).otherwise(
+        skip = x["match"].isNull() if among is None else ~F.coalesce(F.array_contains(among, F.lower(x["match"])), F.lit(False))
+        return F.struct(stop.alias("to"), F.when(skip, s["spans"]).otherwise(
             F.concat(s["spans"], F.array(span))).cast(SPANS).alias("spans"))
 
     return F.aggregate(found, state, step, lambda s: s["spans"])
@@ -112,8 +113,11 @@ def sanitise(texts: DataFrame) -> DataFrame:
     if terms.isEmpty():
         found = found.withColumn("spans", F.col("base"))
     else:
-        words = some.select(F.xxhash64("text").alias("text_key"), F.explode(located(F.col("text"), WORD, len(KINDS))).alias("s"))
-        hits = words.withColumn("term", F.lower("s.value")).join(terms, "term").groupBy("text_key").agg(F.collect_set("s").alias("more"))
+        keyed = some.select("text", F.xxhash64("text").alias("text_key"))
+        held = keyed.select("text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
+        held = save(held.groupBy("text_key").agg(F.collect_set("term").alias("held")), "disclosure")
+        # Only revealing terms are gathered, so the time grows with the text and not with its square.
+        hits = keyed.join(held, "text_key").select("text_key", located(F.col("text"), WORD, len(KINDS), F.col("held")).alias("more"))
         found = found.withColumn("text_key", F.xxhash64("text")).join(save(hits, "disclosure"), "text_key", "left").drop("text_key")
         inside = F.filter("more", lambda t: ~F.exists("base", lambda b: (t["start"] < b["stop"]) & (b["start"] < t["stop"])))
         found = found.withColumn("spans", F.array_sort(F.concat("base", F.coalesce(inside, F.array().cast(SPANS))))).drop("more")
