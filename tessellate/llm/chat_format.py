@@ -62,7 +62,10 @@ def fingerprint(record: Column) -> Column:
     def inner(field: Column) -> Column:
         keys = F.transform(F.from_json(values[field], "array<string>"), F.json_object_keys)
         keys = F.array_distinct(F.flatten(F.filter(keys, lambda k: k.isNotNull())))
-        return F.when(values[field].startswith("[{"), F.transform(keys, lambda k: F.concat(field, F.lit("[]."), k))).otherwise(
+        # A text may begin like a list; only a real list has a first element.
+        quoted = F.when(F.regexp_like(field, F.lit("['?]")), F.concat(F.lit("$."), field)).otherwise(F.concat(F.lit("$['"), field, F.lit("']")))
+        first = F.call_function("get_json_object", record, F.concat(quoted, F.lit("[0]")))
+        return F.when(values[field].startswith("[{") & first.isNotNull(), F.transform(keys, lambda k: F.concat(field, F.lit("[]."), k))).otherwise(
             F.array().cast("array<string>"))
 
     paths = F.array_sort(F.array_distinct(F.concat(top, F.flatten(F.transform(top, inner)))))

@@ -3,8 +3,8 @@
 The rows of each old shard are counted in blocks of equal text hash.  Old shard sizes
 and new capacities form a transport problem whose cost is the bytes that change shard;
 its minimum-cost flow says how much each shard gives to which.  Whole blocks then follow
-the flow, so equal texts of one old shard stay together, and only the files of shards
-that gain or lose a block are written again.
+the flow, so equal texts of one old shard stay together, and where old shards have files
+of their own, only those that gain or lose a block are written again.
 """
 
 from __future__ import annotations
@@ -124,16 +124,19 @@ def reshard(docs: DataFrame, current: Column, old_shards: int, new_shards: int,
         "_block", "_part", "_row", "_before")
 
 
-def rewrite_shards(placed: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the shards that changed, one folder each under ``path``, and return what was written.
+def rewrite_shards(placed: DataFrame, path: str | None = None, stored: bool = False) -> DataFrame:
+    """Write the shards, one folder each under ``path``, and return the rows of all shards.
 
-    Shards that keep their content are left as they are.  By default the files go to a new
-    folder under the cluster's shared one.
+    If the old shards are ``stored`` in files of their own, which ``placed`` reads, those that
+    keep their content are left there and only the others are written.  By default the files go
+    to a new folder under the cluster's shared one.
     """
     spark = placed.sparkSession
     path = path or job_dir(spark, "resharding")
-    rows = placed.where("rewritten").withColumn("_file", F.floor(F.col("slot") / FILE_ROWS))
+    rows = placed.where("rewritten") if stored else placed
+    rows = rows.withColumn("_file", F.floor(F.col("slot") / FILE_ROWS))
     rows.repartition("shard", "_file").drop("_file").write.partitionBy("shard").parquet(path)
     fields = [f for f in placed.schema.fields if f.name != "shard"]
     schema = type(placed.schema)([*fields, placed.schema["shard"]])
-    return spark.read.schema(schema).parquet(path)
+    written = spark.read.schema(schema).parquet(path)
+    return written.unionByName(placed.where("not rewritten")) if stored else written

@@ -19,3 +19,14 @@ def test_layouts_and_escapes(spark):
         assert [t["loss"] for t in got[i]["back"]] == [role == "assistant" for role, _ in turns]
     assert all(got[i]["turns"] is None and got[i]["fingerprint"] for i in (4, 5, 6))
     assert df.limit(0).count() == 0
+
+
+def test_texts_that_begin_like_a_list(spark):
+    # Made-up chat turns whose texts are JSON or code.
+    texts = ['[{"a": 1}, {"b": [2]}]', "[{x} for x in y]", '[{"role": "user", "content": "hi"}]', "[{"]
+    records = [{"prompt": a, "response": b} for a in texts for b in texts] + [{"instruction": a, "input": a, "output": a} for a in texts]
+    records += [{"messages": [{"role": "user", "content": a}]} for a in texts]
+    df = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate(records)], "id int, record string")
+    got = {r["id"]: [t["text"] for t in r["turns"] or []] for r in format_chats(df).collect()}
+    for i, r in enumerate(records):
+        assert got[i] == ([m["content"] for m in r["messages"]] if "messages" in r else list(r.values()))

@@ -44,6 +44,22 @@ def test_one_text_for_most_rows_is_cut(spark):
     assert len(sizes) == 4 and max(sizes) < 1000
 
 
+def test_shards_that_keep_their_content_are_returned(spark, tmp_path):
+    texts = {}
+    for r in spark.range(200).select(F.format_string("%03d", "id").alias("t")).withColumn("k", hashed_layout(F.col("t"), 4)).collect():
+        texts.setdefault(r["k"], []).append(r["t"])
+    even, uneven = [texts[k][0] for k in range(4)], [texts[k][i] for k, n in enumerate((2, 2, 3, 1)) for i in range(n)]
+    for case, (want, kept) in enumerate([(even, 4), (uneven, 2), ([texts[0][0]], 1)]):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(want)], "doc_id long, text string")
+        placed = reshard(df, hashed_layout(F.col("text"), 4), 4, 4)
+        assert placed.where("not rewritten").select("shard").distinct().count() == kept
+        for stored in (False, True):
+            path = str(tmp_path / f"{case}{stored}")
+            assert sorted(r["text"] for r in rewrite_shards(placed, path, stored).collect()) == sorted(want)
+            files = spark.read.schema(placed.schema).parquet(path)
+            assert files.count() == (placed.where("rewritten").count() if stored else len(want))
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert reshard(df, hashed_layout(F.col("text"), 4), 4, 4).count() == 0
