@@ -80,22 +80,25 @@ def count_of(spans: Column, kind: int) -> Column:
 def revealing_terms(found: DataFrame, texts: DataFrame, passages: int = 3, bits: float = 1.0) -> DataFrame:
     """Terms (column term) that leave less than ``bits`` of uncertainty about an entity they stand near.
 
-    A term counts once for each different passage around an entity, so copies add nothing,
-    and must do so in ``passages`` of them; its other occurrences are counted in all texts.
+    A term must stand near the entity in ``passages`` different passages.  Its uncertainty is that
+    of the entity given a text with the term, each different text counted once, so copies change nothing.
     """
     spans = found.select("text", F.explode("base").alias("s"))
-    left = F.substring("text", F.greatest(F.col("s.start") - NEAR, F.lit(0)) + 1, F.least("s.start", F.lit(NEAR)))
-    around = F.array_distinct(F.concat(_words(left), _words(F.substring("text", F.col("s.stop") + 1, F.lit(NEAR)))))
-    near = spans.select(F.lower("s.value").alias("entity"), around.alias("terms")).distinct()
-    joint = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("joint"))
-    joint = save(joint.where(F.col("joint") >= passages), "disclosure")
-    terms = joint.select("term").distinct()
-    n = terms.count()
-    if not n:
-        return terms
-    corpus = texts.select(F.explode(_words(F.col("text"))).alias("term"))
-    used = corpus.join(F.broadcast(terms) if n <= MAX_BROADCAST_TERMS else terms, "term").groupBy("term").agg(F.count("*").alias("n"))
-    known = joint.join(used, "term").where(-F.log2(F.least(F.col("joint") / F.col("n"), F.lit(1.0))) < bits)
+    # One character more than the passage shows whether a word is cut at its edge; cut words are left out.
+    left = F.when(F.col("s.start") <= NEAR, F.substring("text", F.lit(1), F.col("s.start"))).otherwise(
+        F.regexp_replace(F.substring("text", F.col("s.start") - NEAR, F.lit(NEAR + 1)), "^" + WORD, ""))
+    right = F.substring("text", F.col("s.stop") + 1, F.lit(NEAR + 1))
+    right = F.when(F.char_length(right) <= NEAR, right).otherwise(F.regexp_replace(right, WORD + "$", ""))
+    around = F.array_distinct(F.concat(_words(left), _words(right)))
+    near = spans.select(F.lower("s.value").alias("entity"), F.xxhash64("text").alias("text_key"), around.alias("terms"))
+    joint = near.select("entity", "text_key", F.xxhash64("terms").alias("passage"), F.explode("terms").alias("term")).groupBy(
+        "entity", "term").agg(F.count_distinct("passage").alias("passages"), F.count_distinct("text_key").alias("joint"))
+    joint = save(joint.where(F.col("passages") >= passages), "disclosure")
+    if joint.isEmpty():
+        return joint.select("term")
+    # Words are summed up before the join: common ones stand near some entity too, and would join in nearly every text.
+    used = texts.select("text").distinct().select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    known = joint.join(used.groupBy("term").agg(F.count("*").alias("n")), "term").where(-F.log2(F.col("joint") / F.col("n")) < bits)
     return save(known.select("term").distinct(), "disclosure")
 
 

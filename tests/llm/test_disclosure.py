@@ -50,6 +50,15 @@ def test_revealing_terms_are_found(spark):
     assert got[10] == "mail s6 [EMAIL]" and got[36] == "mail copy unique words [EMAIL]"
 
 
+def test_copies_leave_the_terms_unchanged(spark):
+    # Invented people, as above.
+    texts = [f"p{i} zorblax at zb@corp.example r{i}" for i in range(4)] + ["plain words"]
+    for copies in (1, 2, 50):
+        df = spark.createDataFrame([(t,) for t in texts * copies], "text string")
+        got = {r["text"]: r["clean"] for r in sanitise(df).collect()}
+        assert got[texts[0]] == "p0 [TERM] [TERM] [EMAIL] r0" and got["plain words"] == "plain words"
+
+
 def test_documents_match_plain_patterns(spark, sf001):
     from tessellate.llm.jobs import personal_data
 
