@@ -102,11 +102,17 @@ def revealing_terms(found: DataFrame, texts: DataFrame, passages: int = 3, bits:
     return save(known.select("term").distinct(), "disclosure")
 
 
+def _holding(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each of the terms in each text that holds it: text_key, term."""
+    words = texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    return words.join(F.broadcast(terms) if terms.count() <= MAX_BROADCAST_TERMS else terms, "term")
+
+
 def sanitise(texts: DataFrame) -> DataFrame:
     """Find what to take out of each text (column text) and add the text without it.
 
-    Adds ``base`` (personal data by pattern), ``spans`` (these and revealing terms near
-    them; kind is a place in KINDS, or one beyond for a term) and ``clean``, in which a
+    Adds ``base`` (personal data by pattern), ``spans`` (these and revealing terms, wherever
+    they stand; kind is a place in KINDS, or one beyond for a term) and ``clean``, in which a
     label stands for each span.  Offsets count code points.  Null and empty texts have no
     spans; repeated rows get equal results; columns named like the added ones are replaced.
     """
@@ -116,14 +122,13 @@ def sanitise(texts: DataFrame) -> DataFrame:
     if terms.isEmpty():
         found = found.withColumn("spans", F.col("base"))
     else:
-        keyed = some.select("text", F.xxhash64("text").alias("text_key"))
-        held = keyed.select("text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")).join(terms, "term")
-        held = save(held.groupBy("text_key").agg(F.collect_set("term").alias("held")), "disclosure")
+        # A text without the address is given away by the term as well, so all texts are searched.
+        held = save(_holding(texts, terms).groupBy("text_key").agg(F.collect_set("term").alias("held")), "disclosure")
+        found = found.withColumn("text_key", F.xxhash64("text")).join(held, "text_key", "left").drop("text_key")
         # Only revealing terms are gathered, so the time grows with the text and not with its square.
-        hits = keyed.join(held, "text_key").select("text_key", located(F.col("text"), WORD, len(KINDS), F.col("held")).alias("more"))
-        found = found.withColumn("text_key", F.xxhash64("text")).join(save(hits, "disclosure"), "text_key", "left").drop("text_key")
+        found = found.withColumn("more", F.when(F.col("held").isNotNull(), located(F.col("text"), WORD, len(KINDS), F.col("held"))))
         inside = F.filter("more", lambda t: ~F.exists("base", lambda b: (t["start"] < b["stop"]) & (b["start"] < t["stop"])))
-        found = found.withColumn("spans", F.array_sort(F.concat("base", F.coalesce(inside, F.array().cast(SPANS))))).drop("more")
+        found = found.withColumn("spans", F.array_sort(F.concat("base", F.coalesce(inside, F.array().cast(SPANS))))).drop("held", "more")
     return found.withColumn("clean", _without(F.col("text"), F.col("spans")))
 
 

@@ -59,6 +59,16 @@ def test_copies_leave_the_terms_unchanged(spark):
         assert got[texts[0]] == "p0 [TERM] [TERM] [EMAIL] r0" and got["plain words"] == "plain words"
 
 
+def test_terms_are_taken_out_of_texts_without_the_address(spark):
+    # Invented people, as above.
+    texts = [f"p{i} zorblax of zb@corp.example r{i}" for i in range(4)] + ["Ask Zorblax, not zorblaxes", None] + [f"of {i}" for i in range(9)]
+    got = [r["clean"] for r in sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert "Ask [TERM], not zorblaxes" in got and "of 3" in got and len(got) == len(texts)
+    # The passage begins inside "plain", which does not make "ain" a term.
+    texts = ["plain " + str(i) * 55 + " zb@corp.example" for i in range(4)] + ["ain"]
+    assert "ain" in [r["clean"] for r in sanitise(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+
+
 def test_documents_match_plain_patterns(spark, sf001):
     from tessellate.llm.jobs import personal_data
 
