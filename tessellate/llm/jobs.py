@@ -14,11 +14,15 @@ from tessellate.llm.decontamination import find_benchmark_passages
 from tessellate.llm.disclosure import KINDS, count_of, sanitise, span_text
 from tessellate.llm.jaccard_join import similar_text_groups
 from tessellate.llm.language_model import score_texts
+from tessellate.llm.nearest_vectors import top_inner_products
 from tessellate.llm.repeated_passages import remove_repeated_passages
 from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
 from tessellate.llm.source_mixing import mix_sources
-from tessellate.sources.tables import table_path
+from tessellate.llm.storage import save
+from tessellate.llm.token_alignment import align_tokens, tokenizer_files
+from tessellate.llm.turn_repair import repair_turns, repaired_conversations
 from tessellate.llm.vector_duplicates import near_duplicate_vectors
+from tessellate.sources.tables import table_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -81,3 +85,25 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Probability that a document is of low quality or toxic, and whether it is rejected."""
     docs = _table(spark, root, "documents").select("doc_id", "text", "lang", "source")
     return score_quality(docs, _table(spark, root, "labels")).select("doc_id", "reject_probability", "rejected")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for each one whose id is divisible by 100."""
+    rows = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return top_inner_products(rows, F.col("vec_id") % 100 == 0)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer lie against each other in each document."""
+    found = align_tokens(_table(spark, root, "documents").select("doc_id", "text"), *tokenizer_files())
+    return found.select("doc_id", F.size("first").cast("long").alias("n_a"), F.size("second").cast("long").alias("n_b"),
+                        "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repaired_turns(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of each conversation."""
+    repairs = save(repair_turns(turns), "turn_repair")
+    lines = F.transform("turns", lambda t: F.concat_ws(":", t["role"], t["text"]))
+    whole = repaired_conversations(turns, repairs).select(
+        F.col("conv_id").alias("_conv_id"), F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
+    return repairs.join(whole, F.col("conv_id").eqNullSafe(F.col("_conv_id"))).drop("_conv_id")
