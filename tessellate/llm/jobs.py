@@ -19,7 +19,7 @@ from tessellate.llm.repeated_passages import remove_repeated_passages
 from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
 from tessellate.llm.source_mixing import mix_sources
 from tessellate.llm.storage import save
-from tessellate.llm.token_alignment import align_tokens, tokenizer_files
+from tessellate.llm.token_alignment import align_tokens, encode_texts, tokenizer_files
 from tessellate.llm.turn_repair import repair_turns, repaired_conversations
 from tessellate.llm.vector_duplicates import near_duplicate_vectors
 from tessellate.sources.tables import table_path
@@ -95,9 +95,8 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer lie against each other in each document."""
-    found = align_tokens(_table(spark, root, "documents").select("doc_id", "text"), *tokenizer_files())
-    return found.select("doc_id", F.size("first").cast("long").alias("n_a"), F.size("second").cast("long").alias("n_b"),
-                        "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    encoded = save(encode_texts(_table(spark, root, "documents"), *tokenizer_files()), "token_alignment")
+    return align_tokens(encoded, *tokenizer_files()).withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"})
 
 
 def repaired_turns(turns: DataFrame) -> DataFrame:

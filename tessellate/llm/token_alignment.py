@@ -104,12 +104,12 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nd
     for name in ("first", "second"):
         ids = batch[name]
         offsets = ids.offsets.to_numpy().astype(np.int64)
-        columns.append((offsets, ids.values.to_numpy(zero_copy_only=False).astype(np.int64)))
+        columns.append((offsets, ids.values.to_numpy(zero_copy_only=False)))
     (a, first), (b, second) = columns
     at = 0
     while at < len(batch):
-        to = max(at + 1, int(np.searchsorted(a, a[at] + SLICE_BYTES // 4, side="right")) - 1)
-        yield at, to, first[a[at] : a[to]], second[b[at] : b[to]], a[at : to + 1] - a[at], b[at : to + 1] - b[at]
+        to = max(at + 1, int(np.searchsorted(a, a[at] + SLICE_BYTES // 8, side="right")) - 1)
+        yield at, to, first[a[at] : a[to]].astype(np.int64), second[b[at] : b[to]].astype(np.int64), a[at : to + 1] - a[at], b[at : to + 1] - b[at]
         at = to
 
 
@@ -131,24 +131,19 @@ def _write_groups(pair: TokenizerPair, first: np.ndarray, second: np.ndarray) ->
     return out[np.arange(8) <= digits[:, None]], np.append(place[: len(first)], begins[-1])
 
 
-def align_tokens(texts: DataFrame, ranks_path: str, pieces_path: str, id_column: str = "doc_id", column: str = "text") -> DataFrame:
-    """Tokens of each text under both tokenizers, and how usual their links are in the corpus.
+def encode_texts(texts: DataFrame, ranks_path: str, pieces_path: str, id_column: str = "doc_id", column: str = "text") -> DataFrame:
+    """Token ids of each text under both tokenizers: the id, ``first`` and ``second``, one row per input row.
 
-    Returns one row per input row: the id, ``first`` and ``second`` (token ids), ``n_groups``,
-    ``n_links``, ``n_best`` (links whose pair of ids is the most frequent one of its second id, ties
-    included), ``count_sum`` (occurrences of each link's pair in the corpus, summed) and
-    ``groups_sha256`` (a digest of the groups; empty without tokens).  Null and empty texts, and those
-    whose bytes a tokenizer changes, have no tokens.  Repeated rows and ids count as often as they
-    occur.  The paths must be readable on every machine.
+    Null and empty texts, and those whose bytes a tokenizer changes, have no tokens.  The paths
+    must be readable on every machine.
     """
-    spark = texts.sparkSession
     kind = texts.schema[id_column].dataType.simpleString()
     own = texts.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{column}`").cast("string").alias("text"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_tokenizers(ranks_path, pieces_path)
         for batch in batches:
-            at, sizes = 0, np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+            at, sizes = 0, np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
             while at < len(batch):
                 to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
                 some = list(pair.encode(batch["text"][at:to].to_pylist()))
@@ -157,7 +152,21 @@ def align_tokens(texts: DataFrame, ranks_path: str, pieces_path: str, id_column:
                     "second": pa.array([b for _, b in some], pa.list_(pa.int32()))})
                 at = to
 
-    encoded = save(own.mapInArrow(encode, f"id {kind}, first array<int>, second array<int>"), "token_alignment")
+    return own.mapInArrow(encode, f"id {kind}, first array<int>, second array<int>").withColumnRenamed("id", id_column)
+
+
+def align_tokens(encoded: DataFrame, ranks_path: str, pieces_path: str, id_column: str = "doc_id") -> DataFrame:
+    """How the tokens of each text of ``encode_texts`` lie against each other, and how usual that is.
+
+    Returns one row per input row: the id, ``n_first`` and ``n_second`` (tokens), ``n_groups``,
+    ``n_links``, ``n_best`` (links whose pair of ids is the most frequent one of its second id, ties
+    included), ``count_sum`` (occurrences of each link's pair in the corpus, summed) and
+    ``groups_sha256`` (a digest of the groups; empty without tokens).  Repeated rows and ids count as
+    often as they occur.  ``encoded`` is read twice, so it should be a stored table.
+    """
+    spark = encoded.sparkSession
+    kind = encoded.schema[id_column].dataType.simpleString()
+    encoded = encoded.select(F.col(f"`{id_column}`").alias("id"), "first", "second")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = load_tokenizers(ranks_path, pieces_path)
@@ -199,14 +208,14 @@ def align_tokens(texts: DataFrame, ranks_path: str, pieces_path: str, id_column:
                 written, begins = _write_groups(pair, first, second)
                 data = written.tobytes()
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch["id"][at:to], "first": batch["first"][at:to], "second": batch["second"][at:to],
+                    "id": batch["id"][at:to], "n_first": np.diff(a), "n_second": np.diff(b),
                     "n_groups": np.bincount(text[links.last], minlength=k), "n_links": np.diff(cuts),
                     "n_best": np.bincount(text[found & (n == best[links.second])], minlength=k), "count_sum": np.diff(sums[cuts]),
                     "groups_sha256": [hashlib.sha256(data[begins[i] + 1 : begins[j]]).hexdigest() if j > i else ""
                                       for i, j in zip(a[:-1].tolist(), a[1:].tolist(), strict=True)],
                     "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, cuts).astype(np.int32)), pa.array(links.keys[rare]))})
 
-    described = encoded.mapInArrow(describe, f"id {kind}, first array<int>, second array<int>, n_groups long, n_links long, "
+    described = encoded.mapInArrow(describe, f"id {kind}, n_first long, n_second long, n_groups long, n_links long, "
                                              "n_best long, count_sum long, groups_sha256 string, rare array<long>")
     if pairs.count() <= FREQUENT_PAIRS:
         return described.drop("rare").withColumnRenamed("id", id_column)
@@ -216,7 +225,7 @@ def align_tokens(texts: DataFrame, ranks_path: str, pieces_path: str, id_column:
     rare = rare.join(pairs, "pair").join(F.broadcast(bests), F.col("pair") % n_second == F.col("second_id")).groupBy("row").agg(
         F.sum(F.col("n") * F.col("links")).alias("more"), F.sum(F.when(F.col("n") == F.col("best"), F.col("links")).otherwise(0)).alias("more_best"))
     return described.join(rare, "row", "left").select(
-        F.col("id").alias(id_column), "first", "second", "n_groups", "n_links",
+        F.col("id").alias(id_column), "n_first", "n_second", "n_groups", "n_links",
         (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
         (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups_sha256")
 

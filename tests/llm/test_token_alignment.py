@@ -7,7 +7,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from tessellate.llm import token_alignment
-from tessellate.llm.token_alignment import align_tokens, tokenizer_files
+from tessellate.llm.token_alignment import align_tokens, encode_texts, tokenizer_files
 
 # Made-up texts: odd spacing, control strings, other scripts, a piece marker, characters without a piece.
 TEXTS = ["The cat sat.", "", None, "  two  spaces\n\nand\ttabs ", "<|endoftext|> </s> <s>", "naïve café Straße", "日本語のテキスト 🎉🎉",
@@ -65,14 +65,14 @@ def test_equals_comparing_all_tokens(spark, monkeypatch, frequent):
         monkeypatch.setattr(token_alignment, "FREQUENT_PAIRS", frequent)
         monkeypatch.setattr(token_alignment, "HELD_PAIRS", 10)
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_links int").repartition(3)
-    got = align_tokens(df, *tokenizer_files()).selectExpr(
-        "doc_id", "size(first)", "size(second)", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256").collect()
+    got = align_tokens(encode_texts(df, *tokenizer_files()), *tokenizer_files()).collect()
     assert [tuple(r)[1:] for r in sorted(got)] == expected(TEXTS)
-    assert got[0] is not None and sum(r["n_links"] > 0 for r in got) == len(TEXTS) - 3
+    assert sum(r["n_links"] > 0 for r in got) == len(TEXTS) - 3
 
 
 def test_ids_may_be_null_repeated_or_absent(spark):
     rows = [(None, "same text"), (4, "same text"), (4, "same text"), (5, None)]
-    got = align_tokens(spark.createDataFrame(rows, "doc_id long, text string"), *tokenizer_files())
+    files = tokenizer_files()
+    got = align_tokens(encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), *files), *files)
     assert len({tuple(r)[1:] for r in got.where("n_links > 0").select("doc_id", "n_groups", "count_sum").collect()}) == 1
-    assert got.count() == 4 and align_tokens(spark.createDataFrame([], "doc_id long, text string"), *tokenizer_files()).count() == 0
+    assert got.count() == 4 and align_tokens(encode_texts(spark.createDataFrame([], "doc_id long, text string"), *files), *files).count() == 0
