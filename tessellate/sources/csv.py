@@ -1,4 +1,4 @@
-"""CSV exports: fixed-schema scans, header-line removal and the CSV sink."""
+"""CSV exports: scans with fixed or inferred types, header-line removal and the CSV sink."""
 
 from __future__ import annotations
 
@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read CSV exports with a fixed schema, skipping each file's header line."""
-    return spark.read.schema(schema).csv(path, header=header, quote='"', escape='"', mode="PERMISSIVE")
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read all CSV files under ``path``, plain or with every field quoted, with a fixed schema.
 
-
-def csv_scan_quoted(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read exports whose every field is wrapped in double quotes."""
-    return csv_scan(spark, path, schema, header=True)
+    Lines equal to the header drop out wherever they stand, so files may be joined or cut
+    between records.  Text is kept as it is, with blanks, quotes and line breaks; an empty field
+    is null, quoted or not, and so is a value that does not fit its column's type.  As a record
+    may span lines, each file is read by one task.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+    raw = spark.read.schema(text).csv(path, header=False, quote='"', escape='"', multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    return drop_header_rows(raw).select(*[F.nullif(F.col(f"`{f.name}`"), F.lit("")).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -110,21 +110,3 @@ def satisfaction_schema(spark: SparkSession, root: str) -> T.StructType:
         raise ValueError("satisfaction export does not have the expected columns")
     by_name = {f.name: f for f in stored.fields}
     return T.StructType([by_name[n] for n in expected])
-
-
-def read_export(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read one raw export (Parquet, or CSV with a header) with a fixed schema.
-
-    CSV exports are read as text first so header lines repeated inside the data
-    can be recognised and dropped, then each column is cast to its type (a value
-    that does not fit becomes null).
-    """
-    from tessellate.sources.csv import drop_header_rows
-    from pyspark.sql import functions as F
-
-    if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.schema(text_schema).csv(path, header=True, quote='"', escape='"')
-    clean = drop_header_rows(raw)
-    return clean.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
