@@ -40,6 +40,8 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.tokens, self.lengths = tokens, np.array([len(t) for t in tokens], np.int64)
+        #: How ids are packed.
+        self.kind = np.dtype("<u2" if len(tokens) <= 1 << 16 else "<u4")
         digits = [str(i).encode() for i in range(len(tokens))]
         self.digits = np.array([len(d) for d in digits])
         self.written = np.frombuffer(b"".join(b"\0" + d.ljust(7, b"\0") for d in digits), np.uint8).reshape(-1, 8)
@@ -98,13 +100,13 @@ class Links:
         self.keys = self.first * len(pair.second.tokens) + self.second
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def _slices(pair: TokenizerPair, batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Rows ``from:to`` of a batch of encoded texts, the tokens of both sides and where each text's begin."""
     columns = []
-    for name in ("first", "second"):
-        ids = batch[name]
-        offsets = ids.offsets.to_numpy().astype(np.int64)
-        columns.append((offsets, ids.values.to_numpy(zero_copy_only=False)))
+    for name, kind in (("first", pair.first.kind), ("second", pair.second.kind)):
+        ids = batch[name].cast(pa.large_binary())
+        offsets = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset : ids.offset + len(ids) + 1] // kind.itemsize
+        columns.append((offsets, np.frombuffer(ids.buffers()[2] or b"", kind, offsets[-1])))
     (a, first), (b, second) = columns
     at = 0
     while at < len(batch):
@@ -134,7 +136,7 @@ def _write_groups(pair: TokenizerPair, first: np.ndarray, second: np.ndarray) ->
 def encode_texts(texts: DataFrame, ranks_path: str, pieces_path: str, id_column: str = "doc_id", column: str = "text") -> DataFrame:
     """Token ids of each text under both tokenizers: the id, ``first`` and ``second``, one row per input row.
 
-    Null and empty texts, and those whose bytes a tokenizer changes, have no tokens.  The paths
+    Ids are packed as little-endian numbers of two bytes, or four where a vocabulary needs them.  Null and empty texts, and those whose bytes a tokenizer changes, have no tokens.  The paths
     must be readable on every machine.
     """
     kind = texts.schema[id_column].dataType.simpleString()
@@ -146,13 +148,14 @@ def encode_texts(texts: DataFrame, ranks_path: str, pieces_path: str, id_column:
             at, sizes = 0, np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
             while at < len(batch):
                 to = max(at + 1, int(np.searchsorted(sizes, (sizes[at - 1] if at else 0) + SLICE_BYTES, side="right")))
-                some = list(pair.encode(batch["text"][at:to].to_pylist()))
+                some = [(np.array(a, pair.first.kind).tobytes(), np.array(b, pair.second.kind).tobytes())
+                        for a, b in pair.encode(batch["text"][at:to].to_pylist())]
                 yield pa.RecordBatch.from_pydict({
-                    "id": batch["id"][at:to], "first": pa.array([a for a, _ in some], pa.list_(pa.int32())),
-                    "second": pa.array([b for _, b in some], pa.list_(pa.int32()))})
+                    "id": batch["id"][at:to], "first": pa.array([a for a, _ in some], pa.binary()),
+                    "second": pa.array([b for _, b in some], pa.binary())})
                 at = to
 
-    return own.mapInArrow(encode, f"id {kind}, first array<int>, second array<int>").withColumnRenamed("id", id_column)
+    return own.mapInArrow(encode, f"id {kind}, first binary, second binary").withColumnRenamed("id", id_column)
 
 
 def align_tokens(encoded: DataFrame, ranks_path: str, pieces_path: str, id_column: str = "doc_id") -> DataFrame:
@@ -173,7 +176,7 @@ def align_tokens(encoded: DataFrame, ranks_path: str, pieces_path: str, id_colum
         regular = np.zeros(len(pair.same), np.int64)
         held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for _, _, first, second, _, _ in _slices(batch):
+            for _, _, first, second, _, _ in _slices(pair, batch):
                 links = Links(pair, first, second)
                 regular += np.bincount(links.first[links.regular], minlength=len(regular))
                 held.append(np.unique(links.keys[~links.regular], return_counts=True))
@@ -196,7 +199,7 @@ def align_tokens(encoded: DataFrame, ranks_path: str, pieces_path: str, id_colum
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, (keys, counts, best) = load_tokenizers(ranks_path, pieces_path), known.value
         for batch in batches:
-            for at, to, first, second, a, b in _slices(batch):
+            for at, to, first, second, a, b in _slices(pair, batch):
                 links, k = Links(pair, first, second), to - at
                 text = np.searchsorted(np.concatenate(([0], np.cumsum(pair.first.lengths[first])))[a[1:]], links.ends)
                 place = np.minimum(np.searchsorted(keys, links.keys), max(len(keys) - 1, 0))

@@ -76,3 +76,9 @@ def test_ids_may_be_null_repeated_or_absent(spark):
     got = align_tokens(encode_texts(spark.createDataFrame(rows, "doc_id long, text string"), *files), *files)
     assert len({tuple(r)[1:] for r in got.where("n_links > 0").select("doc_id", "n_groups", "count_sum").collect()}) == 1
     assert got.count() == 4 and align_tokens(encode_texts(spark.createDataFrame([], "doc_id long, text string"), *files), *files).count() == 0
+
+
+def test_packed_ids_read_back(spark):
+    files = tokenizer_files()
+    row = encode_texts(spark.createDataFrame([(1, "The cat sat.")], "doc_id long, text string"), *files).first()
+    assert [i for i, _ in token_bytes()("The cat sat.")[0]] == list(memoryview(bytes(row["first"])).cast("H"))
