@@ -17,9 +17,11 @@ from tessellate.functions.dates import (
     trip_date,
 )
 from tessellate.functions.literals import geo_point, is_decimal_literal, numeric_literal, whole_number
+from tessellate.functions.statistics import correlation, slope
 
 __all__ = [
     "CITY_ZIPS", "bucket", "city_to_zip", "region_state_code", "weather_event_code", "zip_to_city",
     "date_parts", "normalise_date", "parse_feed_time", "parse_status_time", "parse_trip_time",
     "trip_date", "geo_point", "is_decimal_literal", "numeric_literal", "whole_number",
+    "correlation", "slope",
 ]

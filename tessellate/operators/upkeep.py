@@ -11,14 +11,17 @@ from tessellate.functions import parse_trip_time
 def upsert_exports(stored: DataFrame, exports: DataFrame) -> DataFrame:
     """Upsert trip exports into a stored trip table by ``trip_id``.
 
-    For each trip the row of the greatest ``export_file`` wins (export names sort
-    in time order); exact repeats collapse.  The merge is a per-key ``max_by`` -
-    one hash aggregation, with partial aggregation before the shuffle - so it is
-    order-independent and idempotent: applying an export twice, or the exports in
-    any order, gives the same table.
+    Applying an export twice, or the exports in any order, gives the same table.
     """
-    cols = stored.columns
-    rows = stored.unionByName(exports.select(*cols))
+    return latest_trips(stored.unionByName(exports.select(*stored.columns)))
+
+
+def latest_trips(rows: DataFrame) -> DataFrame:
+    """One row per trip: that of the greatest ``export_file`` (export names sort in time order).
+
+    A ``max_by`` per trip, aggregated before the shuffle too; exact repeats collapse.
+    """
+    cols = rows.columns
     latest = rows.groupBy("trip_id").agg(
         F.max_by(F.struct(*[c for c in cols if c != "trip_id"]),
                  F.struct("export_file", *[c for c in cols if c not in ("trip_id", "export_file")])

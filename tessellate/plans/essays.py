@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.operators import passages
 from tessellate.operators import text as X
 from tessellate.plans.common import load, output_dir, write_parquet_and_reload
 from tessellate.plans.common import typed as _typed
@@ -325,3 +326,43 @@ SELECT v.suspect_id, v.source_id, v.verdict,
 FROM v LEFT JOIN ns ON ns.doc_id = v.suspect_id
 LEFT JOIN agg ON agg.suspect_id = v.suspect_id AND agg.source_id = v.source_id
 """
+
+
+def copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every passage of a suspect essay that also stands in a source of its assignment."""
+    return passages.copied_passages(_essays(spark, root))
+
+
+def essay_copied_share(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each suspect essay is put together from source essays of any assignment."""
+    return passages.copied_share(_essays(spark, root))
+
+
+_COPIED_WORDS_SQL = """
+WITH d AS (SELECT DISTINCT ON (doc_id) doc_id, assignment_id, role,
+                  regexp_extract_all(lower(coalesce(text, '')), '[\\p{{L}}\\p{{N}}_]+') AS words FROM essays),
+g AS (SELECT doc_id, assignment_id, role, words[i:i + 4] AS run, i AS pos
+      FROM (SELECT *, unnest(range(1, len(words) - 3)) AS i FROM d)),
+m AS (SELECT a.doc_id AS suspect_id, b.doc_id AS source_id, a.pos, min(b.pos) AS source_pos
+      FROM g a JOIN g b ON a.run = b.run {same} WHERE a.role = 'suspect' AND b.role = 'source' GROUP BY 1, 2, 3)
+"""
+
+COPIED_PASSAGES_SQL = _COPIED_WORDS_SQL.format(same="AND a.assignment_id = b.assignment_id") + """,
+n AS (SELECT *, coalesce(pos > lag(pos) OVER w + 5, true) AS new FROM m WINDOW w AS (PARTITION BY suspect_id, source_id ORDER BY pos)),
+s AS (SELECT *, sum(new::INT) OVER (PARTITION BY suspect_id, source_id ORDER BY pos) AS k FROM n),
+p AS (SELECT suspect_id, source_id, min(pos) AS start_pos, max(pos) + 5 - min(pos) AS n_words, arg_min(source_pos, pos) AS source_pos
+      FROM s GROUP BY suspect_id, source_id, k)
+SELECT suspect_id, source_id, start_pos, n_words, array_to_string(words[start_pos:start_pos + n_words - 1], ' ') AS passage, source_pos
+FROM p JOIN d ON suspect_id = doc_id
+"""
+
+ESSAY_COPIED_SHARE_SQL = _COPIED_WORDS_SQL.format(same="") + """,
+w AS (SELECT DISTINCT suspect_id, source_id, unnest(range(pos, pos + 5)) AS word FROM m),
+e AS (SELECT suspect_id, source_id, count(*) AS n FROM w GROUP BY 1, 2),
+b AS (SELECT DISTINCT ON (suspect_id) suspect_id, source_id, n FROM e ORDER BY suspect_id, n DESC, source_id),
+t AS (SELECT suspect_id, count(DISTINCT word) AS n FROM w GROUP BY 1)
+SELECT doc_id AS suspect_id, len(words) AS n_words, coalesce(t.n, 0) AS n_copied,
+       CASE WHEN len(words) > 0 THEN 100.0 * coalesce(t.n, 0) / len(words) END AS pct_copied,
+       b.source_id AS main_source, coalesce(b.n, 0) AS main_words
+FROM d LEFT JOIN t ON doc_id = t.suspect_id LEFT JOIN b ON doc_id = b.suspect_id WHERE role = 'suspect'
+"""
