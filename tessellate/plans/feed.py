@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessellate.plans.common import output_dir
+from tessellate.operators.docks import status_typed
+from tessellate.plans.common import load, output_dir
 from tessellate.plans.common import typed as _typed
+from tessellate.plans.mobility import STATUS_TYPED_SQL
 from tessellate.sources.tables import FEED_MESSAGES, FEED_POLLS, STATION_STATUS, TRIPS
 from tessellate.streaming import feed as FD
 from tessellate.streaming import landing as LD
@@ -147,6 +149,22 @@ def latest_station_state(spark: SparkSession, root: str, out: str | None = None)
     return table.read().select(*FD.STATE_COLUMNS)
 
 
+def live_station_vs_usual(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each station's live stock beside its mean stock at that hour of the day in the past.
+
+    The live side is the table that :func:`latest_station_state` keeps current; called again with
+    the same ``out`` it goes on from its checkpoint.  The past is averaged per station and hour first.
+    """
+    live = latest_station_state(spark, root, out).select("station_id", "last_comm_ts", "available_bikes")
+    past = status_typed(load(spark, root, "station_status"))
+    usual = past.groupBy(F.col("station_id").alias("_station"), F.hour("ts").alias("_hour")).agg(
+        F.count("*").alias("n_readings"), F.avg("bikes_available").alias("usual_bikes"))
+    same_hour = (F.col("station_id") == F.col("_station")) & (F.hour("last_comm_ts") == F.col("_hour"))
+    return live.join(usual, same_hour, "left").select(
+        "station_id", "last_comm_ts", "available_bikes", F.coalesce("n_readings", F.lit(0)).alias("n_readings"), "usual_bikes",
+        (F.col("available_bikes") - F.col("usual_bikes")).alias("difference"))
+
+
 def snapshot_table(spark: SparkSession, out: str) -> ServingTable:
     """The serving table that :func:`snapshot_sink` maintains under ``out``; ``.reset()`` empties it."""
     return ServingTable(spark, f"{out}/table", StructType.fromDDL(STATE_DDL))
@@ -244,6 +262,13 @@ FROM (SELECT d.*, m."timestamp",
 WHERE rn = 1
 """
 
+LIVE_STATION_VS_USUAL_SQL = f"""
+SELECT l.station_id, l.last_comm_ts, l.available_bikes, count(s.ts) AS n_readings, avg(s.bikes_available) AS usual_bikes,
+       l.available_bikes - avg(s.bikes_available) AS difference
+FROM ({LATEST_STATION_STATE_SQL}) l
+LEFT JOIN ({STATUS_TYPED_SQL}) s ON l.station_id = s.station_id AND hour(l.last_comm_ts) = hour(s.ts) GROUP BY 1, 2, 3
+"""
+
 SNAPSHOT_SINK_SQL = LATEST_STATION_STATE_SQL
 
 COUNT_WINDOW_SNAPSHOT_SQL = f"""

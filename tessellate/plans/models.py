@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessellate.operators import models as M
+from tessellate.operators.drivers import column_separation
 from tessellate.plans.common import load, output_dir
 from tessellate.plans.mobility import docks_weather_table
 from tessellate.session import reliable_checkpoint
@@ -326,3 +327,19 @@ FROM t WHERE humidity IS NOT NULL""")
 
 
 DEMAND_FEATURES_SQL = _demand_features_sql()
+
+
+def satisfaction_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which survey columns tell unsatisfied customers from satisfied ones, and in which direction."""
+    found = column_separation(load(spark, root, "satisfaction"), SATISFACTION_FEATURES)
+    return found.withColumnsRenamed({"n_positive": "n_unsatisfied", "n_negative": "n_satisfied"})
+
+
+SATISFACTION_DRIVERS_SQL = """
+WITH c AS (UNPIVOT (SELECT target, COLUMNS('var_.*')::DOUBLE + 0.0 FROM satisfaction) ON COLUMNS('var_.*') INTO NAME name VALUE value),
+n AS (SELECT name, value, count(*) FILTER (target = 1) AS high, count(*) FILTER (target = 0) AS low FROM c WHERE NOT isnan(value) GROUP BY 1, 2),
+b AS (SELECT *, high * (sum(low) OVER (PARTITION BY name ORDER BY value) - low / 2) AS larger FROM n)
+SELECT name, CAST(sum(high) AS BIGINT) AS n_unsatisfied, CAST(sum(low) AS BIGINT) AS n_satisfied,
+       sum(larger) / nullif(sum(high)::DOUBLE * sum(low), 0) AS separation
+FROM b GROUP BY 1
+"""

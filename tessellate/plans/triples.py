@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessellate.operators import indicators
 from tessellate.operators import triples as T
 from tessellate.plans.common import load, output_dir
 from tessellate.plans.common import typed as _typed
@@ -172,3 +173,42 @@ FROM (SELECT DISTINCT * FROM triples
       WHERE predicate IN ('data_value', 'yearstart', 'DataValue', 'YearStart', 'Rank'))
 GROUP BY 1, 2
 """
+
+
+def indicator_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How the indicators of different health datasets move together across locations."""
+    return indicators.indicator_correlation(_triples(spark, root))
+
+
+def indicator_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Where each health indicator rises or falls over the years."""
+    return indicators.indicator_trends(_triples(spark, root))
+
+
+_VALUES_SQL = """
+SELECT 0 AS pos, 'youth' AS dataset, topicdesc AS indicator, locationdesc AS location, {youth_year} AS year, data_value AS v
+FROM ({youth})
+UNION ALL
+SELECT 1, 'chronic', "Question" || ' | ' || "DataValueType", "LocationDesc", {chronic_year}, "DataValue" FROM ({chronic})
+"""
+_YOUTH, _CHRONIC = ["topicdesc", "data_value", "locationdesc"], ["Question", "DataValueType", "DataValue", "LocationDesc"]
+_EQUAL_SQL = "max({c}) - min({c}) <= 1e-9 * greatest(abs(max({c})), abs(min({c})))"
+
+INDICATOR_CORRELATION_SQL = f"""
+WITH v AS ({_VALUES_SQL.format(youth_year="''", chronic_year="''", youth=_binding_sql(T.YOUTH, _YOUTH), chronic=_binding_sql(T.CHRONIC, _CHRONIC))}
+           UNION ALL SELECT 2, 'healthrank', 'Rank', "State_Name", '', "Rank" FROM ({_binding_sql(T.HEALTH_RANK, ['State_Name', 'Rank'])})),
+m AS (SELECT pos, dataset, indicator, location, avg(trim(v)::DOUBLE) AS mean FROM v WHERE {_NUMERIC_SQL.format(c='v')} GROUP BY 1, 2, 3, 4)
+SELECT a.dataset AS dataset_a, a.indicator AS indicator_a, b.dataset AS dataset_b, b.indicator AS indicator_b, count(*) AS n_locations,
+       CASE WHEN NOT ({_EQUAL_SQL.format(c='a.mean')} OR {_EQUAL_SQL.format(c='b.mean')}) THEN corr(a.mean, b.mean) END AS correlation
+FROM m a JOIN m b ON a.location = b.location AND a.pos < b.pos GROUP BY 1, 2, 3, 4 HAVING count(*) >= 3
+"""
+
+INDICATOR_TRENDS_SQL = f"""
+WITH v AS ({_VALUES_SQL.format(youth_year='yearstart', chronic_year='"YearStart"', youth=_binding_sql(T.YOUTH, [*_YOUTH, 'yearstart']),
+                               chronic=_binding_sql(T.CHRONIC, [*_CHRONIC, 'YearStart']))}),
+m AS (SELECT dataset, indicator, location, trim(year)::INT AS year, avg(trim(v)::DOUBLE) AS mean FROM v
+      WHERE {_NUMERIC_SQL.format(c='v')} AND regexp_full_match(trim(year), '[0-9]{{4}}') GROUP BY 1, 2, 3, 4)
+SELECT dataset, indicator, location, min(year) AS first_year, max(year) AS last_year, count(*) AS n_years,
+       CASE WHEN {_EQUAL_SQL.format(c='mean')} THEN 0 ELSE regr_slope(mean, year) END AS change_per_year
+FROM m GROUP BY 1, 2, 3 HAVING count(*) >= 2
+"""

@@ -51,13 +51,14 @@ def bean_message(bean: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether a text is one JSON object and nothing else.
+    """Whether a text is one JSON object and nothing else; names may repeat.
 
     The parser stops at the end of the first value.  Whatever followed it inside a list
     could not also follow it inside an object, so a text that parses in both is one value.
     """
-    in_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"message":'), text, F.lit("}")))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    in_list = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"message":'), text, F.lit("}")), "message string", strict)["message"]
     return F.coalesce(F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{")) & in_list.isNotNull() & in_object.isNotNull(), F.lit(False))
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
@@ -131,3 +132,40 @@ def test_cross_validation_folds(spark, sf001):
     assert sum(sizes) == n_train
     assert max(sizes) - min(sizes) <= 3 * np.sqrt(n_train / 10)
     assert np.mean([r.accuracy for r in folds]) >= np.mean([r.baseline for r in folds]) - 1
+
+
+DEMAND_JOBS = {"demand_forest_job": ["forest"], "demand_boosting_job": ["boosting"], "demand_tree_bayes_job": ["tree", "bayes"]}
+SURVEY_JOBS = {"satisfaction_neural_net": ["neural_net"], "satisfaction_boosting": ["boosting"], "satisfaction_forest": ["forest"],
+               "satisfaction_models_job": ["neural_net", "boosting", "forest"]}
+
+
+def written_accuracy(spark, out, name, label):
+    from tessellate.sources.storage import exists
+
+    assert exists(spark, f"{out}/model_{name}")
+    rows = spark.read.parquet(f"{out}/predictions_{name}").collect()
+    return len(rows), 100 * sum(r[label] == r["prediction"] for r in rows) / len(rows)
+
+
+@pytest.mark.parametrize("job", DEMAND_JOBS)
+def test_demand_models_reach_their_bound(spark, sf001, tmp_path, job):
+    from tessellate.plans import models as jobs
+
+    preset = {"demand_forest_job": "forest", "demand_boosting_job": "boosting"}.get(job, "tree_bayes")
+    n = jobs.demand_features(spark, sf001).where(F.col("preset") == preset).count()
+    rows = getattr(jobs, job)(spark, sf001, str(tmp_path)).collect()
+    assert sorted(r[0] for r in rows) == sorted(DEMAND_JOBS[job])
+    for r in rows:
+        assert written_accuracy(spark, tmp_path, r[0], "label") == (r.n_test, pytest.approx(r.accuracy))
+        assert r.n_train + r.n_test == n and r.accuracy >= r.baseline - 5
+
+
+@pytest.mark.parametrize("job", SURVEY_JOBS)
+def test_survey_models_reach_their_bound(spark, sf001, tmp_path, job):
+    from tessellate.plans import models as jobs
+
+    rows = getattr(jobs, job)(spark, sf001, str(tmp_path)).collect()
+    assert [r.model for r in rows] == SURVEY_JOBS[job] and len({r.n_test for r in rows}) == 1
+    for r in rows:
+        assert written_accuracy(spark, tmp_path, r.model, "target") == (r.n_test, pytest.approx(r.accuracy))
+        assert r.accuracy >= r.baseline - 1 and r.auc > 0.55

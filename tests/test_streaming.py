@@ -56,7 +56,7 @@ def test_count_window_epochs(spark):
 def test_only_whole_json_objects_decode(spark):
     # Made-up message texts, most of them broken on purpose: (text, decoded, station id).
     cases = [('{"id": 5, "availableBikes": "x"}', True, 5), ('\n {"id": 5}\n', True, 5), ("{}", True, None),
-             ('{"id": 5, "extra": {"a": [1, null]}}', True, 5), ("{'id': 5}", False, None), ('{"id": 5} trailing', False, None),
+             ('{"id": 5, "extra": {"a": [1, null]}}', True, 5), ('{"id": 5, "city": "a", "city": "b"}', True, 5), ("{'id': 5}", False, None), ('{"id": 5} trailing', False, None),
              ('{"id": 5}, {"id": 6}', False, None), ('{"id": 5}], [1', False, None), ('{"id": 5}, "x": 1', False, None),
              ('{"id": NaN}', False, None), ('{"id": 5', False, None), ("[1]", False, None), ("5", False, None), ("", False, None)]
     folder = tempfile.mkdtemp()
@@ -189,3 +189,14 @@ def test_stream_reads_a_folder_of_part_files(spark, sf001, tmp_path, job):
     folder, single = (getattr(feed, job)(spark, str(root)) for root in (tmp_path, sf001))
     assert folder.count() == single.count() > 0
     assert folder.exceptAll(single).count() == 0
+
+
+def test_live_stock_beside_the_usual(spark):
+    folder, out = tempfile.mkdtemp(), tempfile.mkdtemp()
+    rows = [(0, 0, {"id": 5, "availableBikes": 2, "lastCommunicationTime": "2021-03-09 08:10:00"}), (0, 1, {"id": 6, "availableBikes": 3})]
+    land(folder, "feed_messages", messages(rows), 1)
+    readings = [(5, 6, 1, "2021/03/01 08:00:00"), (5, 9, 1, "2021/03/02 08:59:00"), (5, 1, 1, "2021/03/01 09:00:00"), (6, 1, 1, "NA")]
+    spark.createDataFrame(readings, "station_id long, bikes_available long, docks_available long, time string").write.parquet(f"{folder}/station_status.parquet")
+    for _ in range(2):  # a restart on the same checkpoint changes nothing
+        got = {r.station_id: (r.n_readings, r.usual_bikes, r.difference) for r in feed.live_station_vs_usual(spark, folder, out).collect()}
+        assert got == {5: (2, 7.5, -5.5), 6: (0, None, None)}
