@@ -18,11 +18,10 @@ from pyspark.sql.window import Window
 from tessellate.llm.storage import save
 from tessellate.session import job_dir
 
-#: Blocks over all shards, and the parts that an oversized block can be cut into.  The driver
-#: holds one small row for each part, whatever the number of documents.
+#: Blocks over all shards, and the parts that a block too large for its shard is cut into at least.
 BLOCKS, PARTS = 4096, 16
-#: Rows of one written file at most, about.
-FILE_ROWS = 1_000_000
+#: Bytes of a part and of a written file at most, about.  The driver holds one small row for each part.
+FILE_BYTES = 1 << 28
 
 
 def hashed_layout(text: Column, shards: int) -> Column:
@@ -91,37 +90,36 @@ def reshard(docs: DataFrame, current: Column, old_shards: int, new_shards: int,
     and repeated rows are placed like others; columns named like the added ones are replaced.
     """
     added = ("old_shard", "shard", "slot", "size", "rewritten")
-    row_hash = F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{column}`"), F.lit(3))
+    spark = docs.sparkSession
     rows = docs.withColumn("old_shard", current).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in added], "old_shard",
         (F.coalesce(F.octet_length(F.col(f"`{column}`")), F.lit(0)) + 1).cast("long").alias("size"),
         F.pmod(F.xxhash64(F.col(f"`{column}`"), F.lit(2)), F.lit(BLOCKS // old_shards)).cast("int").alias("_block"),
-        F.pmod(row_hash, F.lit(PARTS)).cast("int").alias("_part"), row_hash.alias("_row"))
+        F.xxhash64(F.col(f"`{id_column}`"), F.col(f"`{column}`"), F.lit(3)).alias("_row"))
+    sizes = {(r[0], r[1]): r[2] for r in rows.groupBy("old_shard", "_block").agg(F.sum("size")).collect()}
+    total = sum(sizes.values())
+    heavy = {k for k, size in sizes.items() if 2 * size * new_shards > total}
+    cut = [(*k, max(-(-size // FILE_BYTES), PARTS if k in heavy else 1)) for k, size in sizes.items()]
+    cut = spark.createDataFrame(cut, "old_shard int, _block int, _parts int")
+    rows = rows.join(F.broadcast(cut), ["old_shard", "_block"]).withColumn("_part", F.pmod("_row", "_parts").cast("int")).drop("_parts")
     unit = ["old_shard", "_block", "_part"]
     parts = [tuple(r) for r in rows.groupBy(*unit).agg(F.sum("size"), F.count("*")).collect()]
-    total = sum(p[3] for p in parts)
     capacity = [total // new_shards + (k < total % new_shards) for k in range(new_shards)]
-    supply = [sum(p[3] for p in parts if p[0] == i) for i in range(old_shards)]
+    supply = [sum(size for (old, _), size in sizes.items() if old == i) for i in range(old_shards)]
     flow = least_cost_flow(supply, capacity, [[int(i != j) for j in range(new_shards)] for i in range(old_shards)])
-    blocks: dict[tuple, list] = {}
-    for p in parts:
-        blocks.setdefault(p[:2], []).append(p)
-    units = []
-    for (old, block), own in blocks.items():
-        size = sum(p[3] for p in own)
-        units += own if 2 * size * new_shards > total else [(old, block, -1, size, 0)]
-    place = _follow(flow, units)
+    place = _follow(flow, [p for p in parts if p[:2] in heavy] + [(*k, -1, size, 0) for k, size in sizes.items() if k not in heavy])
     changed = {k for (old, _, _), new in place.items() if old != new for k in (old, new)}
-    used, plan = [0] * new_shards, []
-    for old, block, part, _, n in sorted(parts):
+    used, written, plan = [0] * new_shards, [0] * new_shards, []
+    for old, block, part, size, n in sorted(parts):
         new = place.get((old, block, part), place.get((old, block, -1)))
-        plan.append((old, block, part, new, used[new], new in changed))
+        plan.append((old, block, part, new, used[new], written[new] // FILE_BYTES, new in changed))
         used[new] += n
-    spark = docs.sparkSession
-    plan = spark.createDataFrame(plan, "old_shard int, _block int, _part int, shard int, _before long, rewritten boolean")
-    order = Window.partitionBy(*unit).orderBy("_row", F.col(f"`{id_column}`"))
-    return rows.join(F.broadcast(plan), unit).withColumn("slot", F.col("_before") + F.row_number().over(order) - 1).drop(
-        "_block", "_part", "_row", "_before")
+        written[new] += size
+    plan = spark.createDataFrame(plan, "old_shard int, _block int, _part int, shard int, _before long, _file long, rewritten boolean")
+    # Texts are shuffled once, by shard and file; slots are counted where the rows then lie.
+    order = Window.partitionBy("shard", "_file", *unit).orderBy("_row", F.col(f"`{id_column}`"))
+    return rows.join(F.broadcast(plan), unit).repartition("shard", "_file").withColumn(
+        "slot", F.col("_before") + F.row_number().over(order) - 1).drop("_block", "_part", "_row", "_before", "_file")
 
 
 def rewrite_shards(placed: DataFrame, path: str | None = None, stored: bool = False) -> DataFrame:
@@ -133,9 +131,8 @@ def rewrite_shards(placed: DataFrame, path: str | None = None, stored: bool = Fa
     """
     spark = placed.sparkSession
     path = path or job_dir(spark, "resharding")
-    rows = placed.where("rewritten") if stored else placed
-    rows = rows.withColumn("_file", F.floor(F.col("slot") / FILE_ROWS))
-    rows.repartition("shard", "_file").drop("_file").write.partitionBy("shard").parquet(path)
+    # Rows already lie by shard and file.
+    (placed.where("rewritten") if stored else placed).write.partitionBy("shard").parquet(path)
     fields = [f for f in placed.schema.fields if f.name != "shard"]
     schema = type(placed.schema)([*fields, placed.schema["shard"]])
     written = spark.read.schema(schema).parquet(path)
