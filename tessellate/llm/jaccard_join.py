@@ -54,8 +54,9 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
                         percent: int = 75) -> DataFrame:
     """Group texts linked, directly or through others, by shingle sets with Jaccard >= percent/100.
 
-    Returns one row per input row: the id, ``text_key`` (a hash of the text), ``n_shingles``
-    and ``component_id``, the smallest id of its group.  A-Z count as a-z.  Null, empty and
+    Returns one row per input row: the id, ``text_key`` (a hash of the text), ``n_shingles``,
+    ``group_key`` (the same for all texts of a group and no others, null without shingles) and
+    ``component_id``, the smallest id of its group.  A-Z count as a-z.  Null, empty and
     blank texts have no shingles and form groups of their own; a null id is never the
     smallest unless the group has no other.
     """
@@ -106,7 +107,7 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
     least = docs.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return docs.join(least, "component", "left").select(
         F.col("id").alias(id_column), "text_key", F.col("n").alias("n_shingles"),
-        F.coalesce("least", "id").alias("component_id"))
+        F.col("component").alias("group_key"), F.coalesce("least", "id").alias("component_id"))
 
 
 def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:

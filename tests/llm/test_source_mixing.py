@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from tessellate.llm.source_mixing import mix_sources, source_targets
+from tessellate.llm.source_mixing import mix_sources, mixed_copies, source_targets, take_mix
 
 
 def test_targets_stop_at_twice_the_size():
@@ -30,3 +30,25 @@ def test_sources_come_near_their_targets(spark):
 
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+    assert take_mix(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def test_long_documents_carry_more_of_a_change(spark):
+    # Source a shrinks to a half, b grows; equal documents differ in nothing but their id.
+    rows = [(i, " ".join(["w"] * (10 if i % 2 else 40)), "a" if i < 4000 else "b") for i in range(5000)]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights=(1, 3))
+    rate = {(r["source_size"], r["size"]): r["rate"] for r in got.groupBy("source_size", "size").avg("copies").withColumnRenamed("avg(copies)", "rate").collect()}
+    big, small = 100000, 25000
+    # Rates of one source are powers of each other, as their logarithms grow with the size.
+    assert rate[small, 10] == rate[small, 40] == 2
+    assert rate[big, 40] == pytest.approx(rate[big, 10] ** 4, rel=0.02) and rate[big, 10] != pytest.approx(1, abs=0.01)
+
+
+def test_repeated_rows_share_their_copies(spark):
+    rows = [(1, "a b c", "x", 9)] * 7 + [(None, "d e f", "x", 8)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int").repartition(3)
+    units = mixed_copies(df)
+    assert sum(r["copies"] for r in units.collect()) == 12
+    mix = take_mix(df).collect()
+    assert mix[0].asDict().keys() == {"doc_id", "text", "source", "copies"} and len(mix) == 12
+    assert all(n <= 2 * rows.count(row) for row, n in Counter(map(tuple, mix)).items())
