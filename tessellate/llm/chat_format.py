@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: The JSON reader takes strings of any length that a row can hold.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a layout keeps its turns: in one field per role, or in a list of messages."""
@@ -33,10 +37,10 @@ class Layout:
             return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
         if not self.messages:
-            parsed = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.fields))
+            parsed = F.from_json(record, ", ".join(f"`{field}` string" for _, field in self.fields), ANY_LENGTH)
             return F.array(*[turn(F.lit(role), parsed[field]) for role, field in self.fields])
         items, role, text = self.messages
-        parsed = F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>")[items]
+        parsed = F.from_json(record, f"`{items}` array<struct<`{role}`:string,`{text}`:string>>", ANY_LENGTH)[items]
 
         def canonical(name: Column) -> Column:
             for own, common in self.roles:
@@ -57,10 +61,10 @@ LAYOUTS = (
 def fingerprint(record: Column) -> Column:
     """Hash of the sorted distinct paths of a JSON object's fields and of the objects in its lists."""
     top = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
-    values = F.from_json(record, "map<string,string>")
+    values = F.from_json(record, "map<string,string>", ANY_LENGTH)
 
     def inner(field: Column) -> Column:
-        keys = F.transform(F.from_json(values[field], "array<string>"), F.json_object_keys)
+        keys = F.transform(F.from_json(values[field], "array<string>", ANY_LENGTH), F.json_object_keys)
         keys = F.array_distinct(F.flatten(F.filter(keys, lambda k: k.isNotNull())))
         # A text may begin like a list; only a real list has a first element.
         quoted = F.when(F.regexp_like(field, F.lit("['?]")), F.concat(F.lit("$."), field)).otherwise(F.concat(F.lit("$['"), field, F.lit("']")))

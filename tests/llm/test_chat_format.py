@@ -1,5 +1,7 @@
 import json
 
+from pyspark.sql import functions as F
+
 from tessellate.llm.chat_format import format_chats, read_back
 
 
@@ -30,3 +32,11 @@ def test_texts_that_begin_like_a_list(spark):
     got = {r["id"]: [t["text"] for t in r["turns"] or []] for r in format_chats(df).collect()}
     for i, r in enumerate(records):
         assert got[i] == ([m["content"] for m in r["messages"]] if "messages" in r else list(r.values()))
+
+
+def test_very_long_text_survives(spark):
+    long = F.repeat(F.lit("ab "), (F.col("id") + 7_000_000).cast("int"))
+    for record in (F.struct(F.lit("x").alias("prompt"), long.alias("response")),
+                   F.struct(F.array(F.struct(F.lit("user").alias("role"), long.alias("content"))).alias("messages"))):
+        df = format_chats(spark.range(1).select(F.to_json(record).alias("record")))
+        assert df.select(F.char_length(F.get(read_back(F.col("formatted")), F.size("turns") - 1)["text"])).first()[0] == 21_000_000
