@@ -15,7 +15,7 @@ from tessellate.llm.cotraining import score_quality
 from tessellate.llm.decontamination import find_benchmark_passages
 from tessellate.llm.jaccard_join import similar_text_groups
 from tessellate.llm.resharding import hashed_layout, reshard, rewrite_shards
-from tessellate.llm.source_mixing import mix_sources
+from tessellate.llm.source_mixing import take_mix
 from tessellate.llm.storage import save
 from tessellate.sources.tables import table_path
 
@@ -29,16 +29,19 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
+    """The document with the smallest id of each group of similar texts, and all texts without words.
+
+    Null and repeated ids are told apart by their texts; rows repeated whole are copies too.
+    """
     groups = similar_text_groups(docs).where("n_shingles > 0")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    kept = groups.groupBy("component_id").agg(F.min(order).alias("k")).select("k.doc_id", "k.text_key")
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["text_key"] == kept["text_key"])
-    # Rows repeated whole are copies too; texts without words are no one's duplicates.
-    unique = keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_key"])
-    blank = keyed.where(F.coalesce(~F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(True)))
-    return unique.union(blank).select(docs.columns)
+    kept = groups.groupBy("group_key").agg(F.min(order).alias("k")).select(F.col("k.doc_id").alias("_id"), F.col("k.text_key").alias("_text"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    keyed = docs.select(row, F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_key"),
+                        F.coalesce(F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False)).alias("worded"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text"))
+    unique = keyed.join(kept, same, "left_semi").dropDuplicates(["id", "text_key"])
+    return unique.where("worded").union(keyed.where("not worded")).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mix_sources(docs).groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text", "source"))
-    # Rows repeated whole share their copies evenly, rounded up.
-    taken = keyed.join(copies.where("copies > 0"), "row_key").withColumn("copies", F.ceil(F.col("copies") / F.col("rows")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    return take_mix(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
