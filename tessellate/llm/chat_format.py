@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: The JSON reader takes strings of any length that a row can hold.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: Characters from which on other JSON functions may give up.
+LONG = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,10 @@ def fingerprint(record: Column) -> Column:
         # A text may begin like a list; only a real list has a first element.
         quoted = F.when(F.regexp_like(field, F.lit("['?]")), F.concat(F.lit("$."), field)).otherwise(F.concat(F.lit("$['"), field, F.lit("']")))
         first = F.call_function("get_json_object", record, F.concat(quoted, F.lit("[0]")))
-        return F.when(values[field].startswith("[{") & first.isNotNull(), F.transform(keys, lambda k: F.concat(field, F.lit("[]."), k))).otherwise(
+        # That function gives up on long elements; there the raw text tells, as quotes inside texts are escaped.
+        raw = F.regexp_like(record, F.concat(F.lit('"\\Q'), field, F.lit('\\E"\\s*:\\s*\\[')))
+        real = F.when(F.char_length(values[field]) < LONG, first.isNotNull()).otherwise(raw)
+        return F.when(values[field].startswith("[{") & real, F.transform(keys, lambda k: F.concat(field, F.lit("[]."), k))).otherwise(
             F.array().cast("array<string>"))
 
     paths = F.array_sort(F.array_distinct(F.concat(top, F.flatten(F.transform(top, inner)))))
