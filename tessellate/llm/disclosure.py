@@ -37,24 +37,45 @@ WORD = r"[0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ\x80-\x{
 NEAR = 60
 #: Candidate terms sent to every task at a time; more are joined by shuffle.
 MAX_BROADCAST_TERMS = 200_000
+#: Matches whose offsets are summed up in one list.
+CHUNK = 128
 SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
 
 
 def located(text: Column, pattern: str, kind: int, among: Column | None = None) -> Column:
-    """All matches of a pattern, or those that are ``among`` some words, with their code-point offsets."""
-    state = F.struct(F.lit(0).alias("to"), F.array().cast(SPANS).alias("spans"))
+    """All matches of a pattern, or those that are ``among`` some words, with their code-point offsets.
+
+    Offsets are running sums over the matches.  Each sum adds to a list, which copies it, so matches
+    are dealt into short chunks: first the chunks' own lengths are summed, then the matches in each.
+    """
+    none = F.array().cast(SPANS)
     found = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                        lambda gap, match: F.struct(F.char_length(gap).alias("gap"), match.alias("match")))
 
+    def length(x: Column) -> Column:
+        return x["gap"] + F.coalesce(F.char_length(x["match"]), F.lit(0))
+
+    def cut(matches: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(matches), F.lit(CHUNK)), lambda i: F.slice(matches, i, CHUNK))
+
+    def offsets(chunks: Column) -> Column:
+        return F.aggregate(chunks, F.array(F.lit(0)), lambda s, c: F.concat(s, F.array(
+        F.element_at(s, -1) + F.aggregate(c, F.lit(0), lambda n, x: n + length(x)))))
+
     def step(s: Column, x: Column) -> Column:
         start = s["to"] + x["gap"]
-        stop = start + F.coalesce(F.char_length(x["match"]), F.lit(0))
+        stop = s["to"] + length(x)
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop"), x["match"].alias("value"))
         skip = x["match"].isNull() if among is None else ~F.coalesce(F.array_contains(among, F.lower(x["match"])), F.lit(False))
         return F.struct(stop.alias("to"), F.when(skip, s["spans"]).otherwise(
             F.concat(s["spans"], F.array(span))).cast(SPANS).alias("spans"))
 
-    return F.aggregate(found, state, step, lambda s: s["spans"])
+    def spans(chunks: Column) -> Column:
+        return F.flatten(F.zip_with(chunks, F.slice(offsets(chunks), F.lit(1), F.size(chunks)), lambda c, start: F.aggregate(
+            c, F.struct(start.alias("to"), none.alias("spans")), step, lambda s: s["spans"])))
+
+    # Inside a function of a list's elements, the text is not searched again for each use.
+    return F.get(F.transform(F.transform(F.array(found), cut), spans), F.lit(0))
 
 
 def personal_spans(text: Column) -> Column:
