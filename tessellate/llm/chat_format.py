@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: The JSON reader takes strings of any length that a row can hold.
 ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
-#: Characters from which on other JSON functions may give up.
+#: Bytes of a record from which on other JSON functions may give up.
 LONG = 10_000_000
 
 
@@ -73,7 +73,7 @@ def fingerprint(record: Column) -> Column:
         first = F.call_function("get_json_object", record, F.concat(quoted, F.lit("[0]")))
         # That function gives up on long elements; there the raw text tells, as quotes inside texts are escaped.
         raw = F.regexp_like(record, F.concat(F.lit('"\\Q'), field, F.lit('\\E"\\s*:\\s*\\[')))
-        real = F.when(F.char_length(values[field]) < LONG, first.isNotNull()).otherwise(raw)
+        real = F.when(F.octet_length(record) < LONG, first.isNotNull()).otherwise(raw)
         return F.when(values[field].startswith("[{") & real, F.transform(keys, lambda k: F.concat(field, F.lit("[]."), k))).otherwise(
             F.array().cast("array<string>"))
 
