@@ -27,6 +27,8 @@ TAUGHT_WEIGHT, MOST_FOR_A_WORD = 0.3, 50.0
 REJECT = 0.3
 #: Documents that must hold a word before the text view uses it.
 LEAST_DOCUMENTS = 8
+_SIGN = np.array([32 < b < 127 and not chr(b).isalnum() for b in range(256)])
+_DIGIT, _LINE = (np.isin(np.arange(256), list(some)) for some in (b"0123456789", b"\n"))
 
 
 def _views(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -36,13 +38,9 @@ def _views(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         text = np.repeat(np.arange(k), n)
         pairs = np.unique(text * BUCKETS + (part.hashes % np.uint64(BUCKETS)).astype(np.int64))
         kinds = np.bincount(pairs // BUCKETS, minlength=k)
-        size = np.array([max(1, len(t.as_buffer())) if t.is_valid else 1 for t in part.texts])
-        of = np.searchsorted(part.ends, np.arange(len(part.data)), side="right")
-        of = text[np.minimum(of, len(text) - 1)] if len(text) else np.zeros(len(part.data), int)
-        data = part.data
-        sign = np.bincount(of, ((data > 32) & (data < 48)) | ((data > 57) & (data < 65)) | ((data > 90) & (data < 97)) | ((data > 122) & (data < 127)), k) if k else size
-        digit = np.bincount(of, (data > 47) & (data < 58), k)
-        line = np.bincount(of, data == 10, k)
+        own = np.frombuffer(part.texts.buffers()[1], np.int64)[part.texts.offset : part.texts.offset + k + 1]
+        own, size = own - own[0], np.maximum(np.diff(own), 1)
+        sign, digit, line = (np.diff(np.concatenate(([0], np.cumsum(kind[part.data])))[own]) for kind in (_SIGN, _DIGIT, _LINE))
         letters = np.bincount(text, part.ends - part.starts, k)
         numbers = np.stack([np.log1p(n), kinds / np.maximum(n, 1), letters / np.maximum(n, 1) / 10, sign / size * 10,
                             digit / size * 10, np.log1p(line), line / np.maximum(n, 1) * 10], 1)
