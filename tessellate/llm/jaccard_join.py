@@ -9,9 +9,9 @@ lies within the radius of it is linked.  Regions that still hold several unlinke
 are joined into wider ones around a new pivot each.  By the triangle inequality, linked sets
 lie in the same or in adjacent rings around it, and only those are compared, in blocks.
 
-Texts with equal sets are one point.  A count-min sketch supplies the rarity order; sets
-whose whole boundary consists of shingles that occur nowhere else have no neighbour
-and are not shuffled at all.
+Texts with equal sets are one point.  A sketch of repeated shingles supplies the rarity
+order; sets whose whole boundary consists of shingles that occur nowhere else have no
+neighbour and are not shuffled at all, and only sets that share a region are compared whole.
 """
 
 from __future__ import annotations
@@ -25,12 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessellate.llm.components import connected_components
-from tessellate.llm.sketch import build_sketch, cell_count, levels
+from tessellate.llm.sketch import build_sketch, levels
 from tessellate.llm.storage import save
 from tessellate.llm.words import TextWords, mix, text_slices
 
 #: Sets of a ring that are compared in one task with those of another; larger rings take more tasks.
 BLOCK_SETS = 256
+#: Level of shingles that the sketch does not count; they come last in the rarity order.
+NOT_COUNTED = 16
+#: Texts to compare that are sent to all tasks, at most; more are joined by a shuffle.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def _shingle_sets(words: TextWords, size: int) -> Iterator[np.ndarray]:
@@ -66,48 +70,71 @@ def similar_text_groups(texts: DataFrame, id_column: str = "doc_id", column: str
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for words in text_slices(batch["text"], fold_case=True):
-            sets = list(_shingle_sets(words, shingle))
-            yield np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+            for own_set in _shingle_sets(words, shingle):
+                yield own_set[_counted(own_set)]
 
-    sketch = spark.sparkContext.broadcast(build_sketch(own.select("text"), keys, cell_count(own, "text")))
+    sketch = spark.sparkContext.broadcast(build_sketch(own.select("text"), keys))
 
     def boundaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in text_slices(batch["text"], fold_case=True):
-                sizes, set_keys, own, near, places, members = [], [], [], [], [], []
+                sizes, set_keys, own, near, places = [], [], [], [], []
                 for own_set in _shingle_sets(words, shingle):
-                    n = len(own_set)
-                    level = levels(sketch.value, own_set)
+                    n, counted = len(own_set), _counted(own_set)
+                    level = np.where(counted, levels(sketch.value, own_set), NOT_COUNTED)
                     #: a linked set can miss at most n - ceil(n * percent / 100) shingles
                     reach = n + (-n * percent // 100) + 1 if n else 0
                     order = np.argsort(level, kind="stable")[:reach]
                     at = np.flatnonzero(level[order] > 1)
                     sizes.append(n)
-                    own.append(int((level < 2).sum()) / max(n, 1))
-                    set_keys.append(int(mix(np.array([own_set.sum() + np.uint64(n), np.bitwise_xor.reduce(own_set)]))
-                                        .sum().view(np.int64)) if n else None)
+                    own.append(int((level < 2).sum()) / max(int(counted.sum()), 1))
+                    set_keys.append(_set_key(own_set))
                     near.append(own_set[order[at]].view(np.int64))
                     places.append(at.astype(np.int32))
-                    members.append(own_set.view(np.int64) if len(at) else own_set[:0].view(np.int64))
                 rows = slice(words.first, words.first + len(words.texts))
                 yield pa.RecordBatch.from_pydict({
                     "id": batch["id"][rows], "text_key": batch["text_key"][rows], "n": pa.array(sizes, pa.int64()),
                     "set_key": pa.array(set_keys, pa.int64()), "own": pa.array(own, pa.float64()), "near": _lists(near, pa.int64()),
-                    "places": _lists(places, pa.int32()), "members": _lists(members, pa.int64())})
+                    "places": _lists(places, pa.int32())})
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in text_slices(batch["text"], fold_case=True):
+                sets = list(_shingle_sets(words, shingle))
+                yield pa.RecordBatch.from_pydict({
+                    "set_key": pa.array(map(_set_key, sets), pa.int64()), "n": pa.array(map(len, sets), pa.int64()),
+                    "members": _lists([s.view(np.int64) for s in sets], pa.int64())})
 
     kind = own.schema["id"].dataType.simpleString()
     found = save(own.mapInArrow(boundaries, f"id {kind}, text_key long, n long, set_key long, own double, near array<long>, "
-                                            "places array<int>, members array<long>"), "jaccard_join")
+                                            "places array<int>"), "jaccard_join")
     docs = found.select("id", "text_key", "n", "set_key")
-    sets = save(found.where("size(near) > 0").groupBy("set_key").agg(
-        *[F.first(c).alias(c) for c in ("n", "own", "near", "places", "members")]), "jaccard_join")
-    labels = connected_components(_links(sets, percent)).withColumnRenamed("node", "set_key")
+    regions = _regions(found)
+    # Only sets that share a region with another are needed whole; their texts are read once more.
+    wanted = save(found.join(regions.select("set_key").distinct(), "set_key", "left_semi").groupBy("set_key").agg(
+        F.min("text_key").alias("text_key")).select("text_key"), "jaccard_join")
+    few = F.broadcast(wanted) if wanted.count() <= MAX_BROADCAST_ROWS else wanted
+    sets = save(own.select("text_key", "text").join(few, "text_key", "left_semi").select("text").mapInArrow(
+        members, "set_key long, n long, members array<long>").groupBy("set_key").agg(
+        *[F.first(c).alias(c) for c in ("n", "members")]), "jaccard_join")
+    labels = connected_components(_links(sets, regions, percent)).withColumnRenamed("node", "set_key")
     docs = docs.join(labels, "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
     least = docs.where("component is not null").groupBy("component").agg(F.min("id").alias("least"))
     return docs.join(least, "component", "left").select(
         F.col("id").alias(id_column), "text_key", F.col("n").alias("n_shingles"),
-        F.col("component").alias("group_key"), F.coalesce("least", "id").alias("component_id"))
+        F.coalesce("least", "id").alias("component_id"), F.col("component").alias("group_key"))
+
+
+def _counted(shingles: np.ndarray) -> np.ndarray:
+    """Which shingles the sketch counts: half of them, enough to fill nearly every set's boundary."""
+    return shingles & np.uint64(1) == 0
+
+
+def _set_key(shingles: np.ndarray) -> int | None:
+    if not len(shingles):
+        return None
+    return int(mix(np.array([shingles.sum() + np.uint64(len(shingles)), np.bitwise_xor.reduce(shingles)])).sum().view(np.int64))
 
 
 def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
@@ -115,13 +142,19 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays), kind))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect exactly the sets which links within the radius connect."""
-    near = sets.select("set_key", "n", "own", F.explode(F.arrays_zip("near", "places")).alias("t")).select(
+def _regions(found: DataFrame) -> DataFrame:
+    """Sets that have a boundary shingle in common with another set, by shingle, with the pivot of each."""
+    near = found.where("size(near) > 0").groupBy("set_key").agg(
+        *[F.first(c).alias(c) for c in ("n", "own", "near", "places")]).select(
+        "set_key", "n", "own", F.explode(F.arrays_zip("near", "places")).alias("t")).select(
         F.col("t.near").alias("region"), "set_key", "n", "own", F.col("t.places").alias("place"))
     shared = near.groupBy("region").agg(
         F.count("*").alias("k"), F.min_by("set_key", F.struct("own", "set_key")).alias("pivot")).where("k > 1").drop("k")
-    members = save(near.join(shared, "region"), "jaccard_join")
+    return save(near.join(shared, "region"), "jaccard_join")
+
+
+def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links that connect exactly the sets which links within the radius connect."""
     pivots = members.where("set_key = pivot").select("region", F.col("n").alias("n2"), F.col("place").alias("place2"))
     pairs = members.where("set_key != pivot").join(pivots, "region").where(_possible(percent)).select(
         F.col("set_key").alias("a"), F.col("pivot").alias("b"))

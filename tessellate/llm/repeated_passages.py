@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessellate.llm.sketch import build_sketch, cell_count, levels
+from tessellate.llm.sketch import build_sketch, levels
 from tessellate.llm.storage import save
 from tessellate.llm.words import TextWords, mix, text_slices
 
@@ -52,7 +52,7 @@ def remove_repeated_passages(texts: DataFrame, column: str = "text", window: int
         for words in text_slices(batch["text"]):
             yield words.windows((window + 1) // 2)[1]
 
-    sketch = spark.sparkContext.broadcast(build_sketch(own.select("text"), pieces, cell_count(own, "text")))
+    sketch = spark.sparkContext.broadcast(build_sketch(own.select("text"), pieces))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
