@@ -194,3 +194,22 @@ def test_sequence_similarity_matches_difflib(spark):
     got = {r.suspect_id: r.similarity for r in X.sequence_similarity(pairs, df).collect()}
     assert got[1] == pytest.approx(100 * difflib.SequenceMatcher(None, a, b).ratio())
     assert got[3] is None
+
+
+def invented_sentences(spark):
+    # Invented essays: two suspects against one source, with copies, synonyms and repeated words.
+    texts = ["car road a b. auto lane. z z z z. fox jumps. x", "motorcar road. a b c. auto. fox car", "auto lane a. car road. b c d. fox. motorcar x. y"]
+    df = essays(spark, [(1, 1, "suspect", texts[0]), (2, 1, "suspect", texts[1]), (3, 1, "source", texts[2])])
+    lex = spark.createDataFrame([("car", "car", ["s1"]), ("auto", "auto", ["s1", "s2"]), ("motorcar", "motorcar", ["s1"]),
+                                 ("road", "road", ["s2"]), ("lane", "lane", ["s2"])], "form string, lemma string, synsets array<string>")
+    pairs = spark.createDataFrame([(1, 3), (2, 3)], "suspect_id long, source_id long")
+    return (pairs, *X.sentence_words(X.split_sentences(df), lex), lex)
+
+
+def test_synonym_counts_need_no_join_of_sentence_pairs(spark, monkeypatch):
+    monkeypatch.setattr(X, "TASK_PAIRS", 4)
+    pairs, words, synsets, lex = invented_sentences(spark)
+    full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, synsets))
+    got = X.scored_sentence_pairs(pairs, words, lex)
+    assert sorted(map(tuple, X.sentence_similarity(got).collect())) == sorted(map(tuple, X.sentence_similarity(full).collect()))
+    assert max(r.n_pairs for r in got.collect()) > 0
