@@ -213,3 +213,10 @@ def test_synonym_counts_need_no_join_of_sentence_pairs(spark, monkeypatch):
     got = X.scored_sentence_pairs(pairs, words, lex)
     assert sorted(map(tuple, X.sentence_similarity(got).collect())) == sorted(map(tuple, X.sentence_similarity(full).collect()))
     assert max(r.n_pairs for r in got.collect()) > 0
+
+
+def test_tasks_get_an_even_share_of_the_pairs_of_one_source(spark, monkeypatch):
+    monkeypatch.setattr(X, "TASK_PAIRS", 4)
+    pairs, words, _, _ = invented_sentences(spark)
+    sizes = [n for n in X.sentence_pairs(pairs, words).rdd.glom().map(len).collect() if n]
+    assert sum(sizes) == 54 and len(sizes) > 3 and max(sizes) < 27
