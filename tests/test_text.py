@@ -220,3 +220,13 @@ def test_tasks_get_an_even_share_of_the_pairs_of_one_source(spark, monkeypatch):
     pairs, words, _, _ = invented_sentences(spark)
     sizes = [n for n in X.sentence_pairs(pairs, words).rdd.glom().map(len).collect() if n]
     assert sum(sizes) == 54 and len(sizes) > 3 and max(sizes) < 27
+
+
+def test_first_matches_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(X, "TASK_PAIRS", 4)
+    pairs, words, synsets, lex = invented_sentences(spark)
+    full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, synsets))
+    expected = X.first_sentence_match(X.sentence_similarity(full)).collect()
+    got = X.first_matches_by_probing(pairs, words, lex)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
+    assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
