@@ -230,3 +230,15 @@ def test_first_matches_are_not_sorted(spark, monkeypatch):
     got = X.first_matches_by_probing(pairs, words, lex)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
     assert "SortAggregate" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_report_counts_matches_of_each_pair(spark, monkeypatch):
+    monkeypatch.setattr(X, "TASK_PAIRS", 4)
+    pairs, words, _, lex = invented_sentences(spark)
+    matches = X.first_matches_by_probing(pairs, words, lex)
+    verdicts = pairs.selectExpr("suspect_id", "source_id", "'inconclusive' AS verdict")
+    report = {r.suspect_id: r for r in X.plagiarism_report(verdicts, words.select("doc_id", "pos"), matches).collect()}
+    for suspect, n in ((1, 5), (2, 4)):
+        own = [m.score for m in matches.collect() if m.suspect_id == suspect]
+        assert (report[suspect].n_sentences, report[suspect].n_matched) == (n, len(own)) and own
+        assert abs(report[suspect].similarity - sum(own) / n) < 1e-9
