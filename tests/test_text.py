@@ -244,3 +244,15 @@ def test_report_counts_matches_of_each_pair(spark, monkeypatch):
         own = [m.score for m in matches.collect() if m.suspect_id == suspect]
         assert (report[suspect].n_sentences, report[suspect].n_matched) == (n, len(own)) and own
         assert abs(report[suspect].similarity - sum(own) / n) < 1e-9
+
+
+def test_sentences_are_sent_as_bare_words(spark, monkeypatch):
+    monkeypatch.setattr(X, "PROBED_PAIRS", 4)
+    monkeypatch.setattr(X, "WORD_CELLS", 12)
+    pairs, words, synsets, lex = invented_sentences(spark)
+    full = X.with_synonyms(X.sentence_pairs(pairs, words), X.synonym_pair_counts(pairs, words, synsets))
+    expected = X.first_sentence_match(X.sentence_similarity(full)).collect()
+    got = X.first_matches_by_probing(pairs, words, lex)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected)) and expected
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "gives" not in plan and "takes" not in plan
