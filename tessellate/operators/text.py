@@ -245,7 +245,8 @@ def _containment_search(shingle_rows: DataFrame, sizes: list[int], threshold: fl
 
 def essay_pairs(essays: DataFrame) -> DataFrame:
     """Every (suspect, source) pair of one assignment, both texts present."""
-    docs = unique_docs(essays).where(F.col("text").isNotNull())
+    # Texts stay where they are: only whether there is one is needed.
+    docs = unique_docs(essays.select("doc_id", "assignment_id", "role", F.col("text").isNotNull().alias("_has"))).where("_has")
     sus = docs.where(F.col("role") == "suspect").select("assignment_id", F.col("doc_id").alias("suspect_id"))
     src = docs.where(F.col("role") == "source").select("assignment_id", F.col("doc_id").alias("source_id"))
     return sus.join(src, "assignment_id")

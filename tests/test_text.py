@@ -256,3 +256,10 @@ def test_sentences_are_sent_as_bare_words(spark, monkeypatch):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected)) and expected
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "gives" not in plan and "takes" not in plan
+
+
+def test_essay_pairs_leave_texts_where_they_are(spark):
+    df = essays(spark, [(1, 7, "source", "a b"), (2, 7, "suspect", "a"), (2, 7, "suspect", "a"), (3, 7, "suspect", None)])
+    pairs = X.essay_pairs(df)
+    assert [(r.suspect_id, r.source_id) for r in pairs.collect()] == [(2, 1)]
+    assert "first(text" not in pairs._jdf.queryExecution().optimizedPlan().toString()
