@@ -6,13 +6,14 @@ Pairs are scored by n-gram containment (the overlap coefficient,
 inside the pairs whose n-gram scores are inconclusive.
 
 Everything runs as Spark joins and aggregations over exploded rows; the only
-Python on executors is the character-level sequence matcher and the search for
-the first similar sentence.
+Python on executors is the character-level sequence matcher and the comparison
+of a source's sentences with those of its suspects.
 """
 
 from __future__ import annotations
 
 import difflib
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.group import GroupedData
 
 from tessellate.session import reliable_checkpoint
 
@@ -38,6 +40,8 @@ SENTENCE_THRESHOLD = 60.0
 TASK_PAIRS = 250_000
 #: Sentence pairs, and suspect sentences, that are searched for first matches at a time, at most.
 PROBED_PAIRS, PROBED_SENTENCES = 4_000_000, 20_000
+#: Sentence pairs whose words are returned at a time, about.
+BATCH_PAIRS = 8192
 #: Cells of a table of sentences by words.
 WORD_CELLS = 1 << 22
 #: Synonym pairs that are sent to all tasks, at most; more are joined by a shuffle.
@@ -568,18 +572,11 @@ def scored_sentence_pairs(pairs: DataFrame, words: DataFrame, lexicon: DataFrame
     return rows.withColumn("n_pairs", F.size(F.array_intersect("gives", "takes")).cast("bigint")).drop("gives", "takes")
 
 
-def first_matches_by_probing(pairs: DataFrame, words: DataFrame, lexicon: DataFrame,
-                             threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
-    """Per suspect sentence of each essay pair, the first source sentence scoring above ``threshold``.
+def _sentences_that_meet(pairs: DataFrame, words: DataFrame) -> GroupedData:
+    """Sentences grouped by source: all of the source's own with some of its suspects' sentences.
 
-    Each sentence is sent once to the sentences it meets, as its bare words; synonyms are looked up
-    there, and only matches leave the task.
+    Groups hold at most about ``PROBED_PAIRS`` sentence pairs, and every pair is in one of them.
     """
-    partners = reliable_checkpoint(synonym_partners(lexicon))
-    if partners.count() > MAX_BROADCAST_ROWS:
-        return first_sentence_match(sentence_similarity(scored_sentence_pairs(pairs, words, lexicon)), threshold)
-    synonyms = pairs.sparkSession.sparkContext.broadcast(partners.toArrow())
-
     pairs = pairs.select("suspect_id", "source_id")
     counts = words.groupBy("doc_id").agg(F.count(F.lit(1)).alias("_n"))
     load = reliable_checkpoint(
@@ -587,12 +584,76 @@ def first_matches_by_probing(pairs: DataFrame, words: DataFrame, lexicon: DataFr
         .join(counts.select(F.col("doc_id").alias("source_id"), F.col("_n").alias("_t")), "source_id")
         .groupBy("source_id").agg(F.sum(F.col("_s") * F.col("_t")).alias("_load"), F.sum("_s").alias("_s")))
     parts = load.select("source_id", F.ceil(F.greatest(F.col("_load") / PROBED_PAIRS, F.col("_s") / PROBED_SENTENCES)).cast("int").alias("_parts"))
-    tasks = int((load.agg(F.sum("_load")).first()[0] or 0) // PROBED_PAIRS) + pairs.sparkSession.sparkContext.defaultParallelism
+    tasks = int((load.agg(F.sum("_load")).first()[0] or 0) // TASK_PAIRS) + 1
     places = pairs.join(parts, "source_id").select(F.col("suspect_id").alias("doc_id"), "source_id", "_parts", F.lit(True).alias("suspect")) \
         .union(parts.select("source_id", "source_id", "_parts", F.lit(False)))
     part = F.expr("explode(if(suspect, array(cast(pmod(xxhash64(doc_id, pos), _parts) as int)), sequence(0, _parts - 1)))")
     rows = words.join(places, "doc_id").select("source_id", part.alias("_part"), "suspect", "doc_id", "pos", "n_tokens", "words")
-    found = rows.repartition(tasks, "source_id", "_part").groupBy("source_id", "_part").applyInArrow(
+    return rows.repartition(tasks, "source_id", "_part").groupBy("source_id", "_part")
+
+
+def compare_word_sets(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The rows of :func:`token_set_compare` for every sentence pair of the given essay pairs.
+
+    Words are compared as numbers where the sentences meet, a whole source at a time.
+    """
+    return _sentences_that_meet(pairs, words).applyInArrow(
+        _compare_sentences, "suspect_id long, source_id long, suspect_pos int, source_pos int, "
+                            "shared array<string>, suspect_only array<string>, source_only array<string>")
+
+
+def _compare_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    lists = rows["words"].combine_chunks()
+    coded = lists.flatten().dictionary_encode()
+    word, sizes = coded.indices.to_numpy(), lists.value_lengths().to_numpy()
+    cuts, suspect = np.concatenate(([0], np.cumsum(sizes))), rows["suspect"].to_numpy()
+    left, source = np.flatnonzero(suspect), np.flatnonzero(~suspect)
+    doc_id, pos, source_id = (rows[c].to_numpy() for c in ("doc_id", "pos", "source_id"))
+    own = np.zeros(len(coded.dictionary), bool)
+    block = max(1, min(BATCH_PAIRS, WORD_CELLS // max(len(own), 1)))
+
+    def lists_of(parts: list[np.ndarray], lengths: list[np.ndarray]) -> pa.ListArray:
+        offsets = np.concatenate(([0], np.cumsum(np.concatenate(lengths)))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, coded.dictionary.take(pa.array(np.concatenate(parts))))
+
+    for b in range(0, len(source), block):
+        some = source[b : b + block]
+        theirs = np.concatenate([word[cuts[j] : cuts[j + 1]] for j in some])
+        held = np.zeros((len(some), len(own)), bool)
+        held[np.repeat(np.arange(len(some)), sizes[some]), theirs] = True
+        step = max(1, BATCH_PAIRS // len(some))
+        for a in range(0, len(left), step):
+            found = [([], []) for _ in range(3)]
+            for i in left[a : a + step]:
+                mine = word[cuts[i] : cuts[i + 1]]
+                both = held[:, mine]
+                n, all_mine = both.sum(1), np.broadcast_to(mine, both.shape)
+                own[mine] = True
+                parts = ((all_mine[both], n), (all_mine[~both], len(mine) - n), (theirs[~own[theirs]], sizes[some] - n))
+                own[mine] = False
+                for (codes, lengths), (c, k) in zip(found, parts, strict=True):
+                    codes.append(c)
+                    lengths.append(k)
+            i, j = np.repeat(left[a : a + step], len(some)), np.tile(some, len(left[a : a + step]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc_id[i]), pa.array(source_id[i]), pa.array(pos[i]), pa.array(pos[j]), *(lists_of(*f) for f in found)],
+                ["suspect_id", "source_id", "suspect_pos", "source_pos", "shared", "suspect_only", "source_only"])
+
+
+def first_matches_by_probing(pairs: DataFrame, words: DataFrame, lexicon: DataFrame,
+                             threshold: float = SENTENCE_THRESHOLD) -> DataFrame:
+    """Per suspect sentence of each essay pair, the first source sentence scoring above ``threshold``.
+
+    Each sentence is sent once to the sentences it meets, as its bare words; synonyms are looked up
+    there, and only matches leave the task.
+    """
+    partners = reliable_checkpoint(synonym_partners(lexicon))
+    if partners.count() > MAX_BROADCAST_ROWS:
+        return first_sentence_match(sentence_similarity(scored_sentence_pairs(pairs, words, lexicon)), threshold)
+    synonyms = pairs.sparkSession.sparkContext.broadcast(partners.toArrow())
+
+    found = _sentences_that_meet(pairs, words).applyInArrow(
         _probe(synonyms, threshold), "suspect_id long, source_id long, suspect_pos int, source_pos int, score double")
     return first_sentence_match(found, threshold)
 

@@ -263,3 +263,13 @@ def test_essay_pairs_leave_texts_where_they_are(spark):
     pairs = X.essay_pairs(df)
     assert [(r.suspect_id, r.source_id) for r in pairs.collect()] == [(2, 1)]
     assert "first(text" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_word_sets_are_compared_by_source(spark, monkeypatch):
+    monkeypatch.setattr(X, "PROBED_PAIRS", 6)
+    monkeypatch.setattr(X, "BATCH_PAIRS", 5)
+    pairs, words, _, _ = invented_sentences(spark)
+    expected = X.token_set_compare(X.sentence_pairs(pairs, words))
+    got = X.compare_word_sets(pairs, words)
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect())) and got.count() == 54
+    assert "array_except" not in got._jdf.queryExecution().optimizedPlan().toString()
