@@ -5,9 +5,11 @@ distance 1, where document pivots cannot tell them apart, so the space is first
 by one-shingle pivots: a set belongs to the regions of its rarest shingles, and is
 replicated to as many of them as a set within the radius could miss.  Inside a
 region the set with the smallest share of shingles of its own is the pivot; whatever
-lies within the radius of it is linked.  Regions that still hold several unlinked groups
-are joined into wider ones around a new pivot each.  By the triangle inequality, linked sets
-lie in the same or in adjacent rings around it, and only those are compared, in blocks.
+lies within the radius of it is linked.  Regions that still hold several unlinked groups are
+searched in full, those of one pivot together as its cell.  Cells are not joined further:
+in a large corpus, chance would chain most sets together.  By the triangle inequality, linked
+sets lie in the same or in adjacent rings around the pivot; in large cells only those are
+compared, in blocks.
 
 Texts with equal sets are one point.  A sketch of repeated shingles supplies the rarity
 order; sets whose whole boundary consists of shingles that occur nowhere else have no
@@ -30,6 +32,7 @@ from tessellate.llm.storage import save
 from tessellate.llm.words import TextWords, mix, text_slices
 
 #: Sets of a ring that are compared in one task with those of another; larger rings take more tasks.
+#: Cells of fewer sets share a task.
 BLOCK_SETS = 256
 #: Level of shingles that the sketch does not count; they come last in the rarity order.
 NOT_COUNTED = 16
@@ -161,34 +164,39 @@ def _links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     close = F.expr(f"100 * common >= {percent} * (na + nb - common)")
     groups = connected_components(_compare(sets, pairs).where(close).select("a", "b"))
 
-    # Regions whose sets are not all linked by now are joined into wider ones around one pivot each.
+    # Regions whose sets are not all linked by now are searched in full, all regions of one pivot together.
     open_ = _with_group(members, groups)
     mixed = open_.groupBy("region").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2")
-    open_ = open_.join(mixed, "region", "left_semi").select("set_key", "pivot", "own", "group").distinct()
-    wide = connected_components(open_.select(F.col("set_key").alias("a"), F.col("pivot").alias("b"))).withColumnRenamed("node", "set_key")
-    open_ = open_.groupBy("set_key").agg(F.first("own").alias("own"), F.first("group").alias("group")).join(wide, "set_key", "left").withColumn(
-        "region", F.coalesce("component", "set_key")).drop("component")
-    centres = open_.groupBy("region").agg(
-        F.min_by(F.struct(F.col("set_key").alias("pivot"), F.col("group").alias("pivot_group")), F.struct("own", "set_key")).alias("c"))
-    open_ = save(open_.join(centres.select("region", "c.*"), "region"), "jaccard_join")
-    measured = _compare(sets, open_.where("set_key != pivot").select(F.col("set_key").alias("a"), F.col("pivot").alias("b")))
-    # Only links between different groups are new, so groups that stay as they are take no further rounds.
-    joined = open_.where("group != pivot_group").join(measured.where(close).select(F.col("a").alias("set_key")), "set_key", "left_semi")
-    groups = connected_components(groups.union(joined.select("group", "pivot_group")).toDF("a", "b"))
-    away = measured.select(F.col("a").alias("set_key"), (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("away"))
-
+    cells = save(open_.join(mixed, "region", "left_semi").select(F.col("pivot").alias("cell"), "set_key", "group").distinct(), "jaccard_join")
+    large = cells.groupBy("cell").count().where(F.col("count") > BLOCK_SETS).select("cell")
+    small = cells.join(large, "cell", "left_anti")
+    tiles = _shared_tiles(small).union(_ring_tiles(sets, cells.join(large, "cell", "left_semi"), percent))
+    tiles = tiles.join(sets.select("set_key", "n", "members"), "set_key")
+    return groups.toDF("a", "b").union(tiles.groupBy("cell", "x", "y").applyInPandas(_link_groups(percent), "a long, b long"))
+
+
+def _shared_tiles(cells: DataFrame) -> DataFrame:
+    """Small cells, several to a tile of about BLOCK_SETS sets."""
+    tile = F.pmod(F.xxhash64("cell"), F.lit(cells.count() // BLOCK_SETS + 1))
+    none = F.struct(F.lit(0).alias("ring"), F.lit(0).alias("block"))
+    return cells.select(tile.alias("cell"), "set_key", "group").distinct().select("cell", none.alias("x"), none.alias("y"), "set_key", "group")
+
+
+def _ring_tiles(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """Large cells in rings around their pivots, each block of a ring with those of the same and the adjacent rings."""
+    measured = _compare(sets, cells.where("set_key != cell").select(F.col("set_key").alias("a"), F.col("cell").alias("b")))
+    away = measured.select(F.col("a").alias("set_key"), F.col("b").alias("cell"),
+                           (1 - F.col("common") / (F.col("na") + F.col("nb") - F.col("common"))).alias("away"))
     # Linked sets differ by the radius at most in their distance to the pivot: they lie in one ring or the next.
     ring = F.floor(F.coalesce("away", F.lit(0.0)) / (1 - percent / 100 + 1e-9)).cast("int")
-    ringed = save(_with_group(open_.drop("group"), groups).join(away, "set_key", "left").select("region", "set_key", "group", ring.alias("ring")), "jaccard_join")
-    blocks = ringed.groupBy("region", "ring").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    here = ringed.join(blocks, ["region", "ring"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)")).drop("blocks")
-    other = blocks.select("region", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"), F.col("ring").alias("ring2"), "blocks")
-    tiles = here.join(other, ["region", "ring"]).select(
-        "region", "set_key", "group", F.struct("ring", "block").alias("x"),
+    ringed = save(cells.join(away, ["cell", "set_key"], "left").select("cell", "set_key", "group", ring.alias("ring")), "jaccard_join")
+    blocks = ringed.groupBy("cell", "ring").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    here = ringed.join(blocks, ["cell", "ring"]).withColumn("block", F.expr("cast(pmod(xxhash64(set_key), blocks) as int)")).drop("blocks")
+    other = blocks.select("cell", F.explode(F.expr("sequence(ring - 1, ring + 1)")).alias("ring"), F.col("ring").alias("ring2"), "blocks")
+    tiles = here.join(other, ["cell", "ring"]).select(
+        "cell", "set_key", "group", F.struct("ring", "block").alias("x"),
         F.explode(F.expr("transform(sequence(0, blocks - 1), j -> named_struct('ring', ring2, 'block', j))")).alias("y"))
-    tiles = tiles.select("region", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "set_key", "group").join(
-        sets.select("set_key", "n", "members"), "set_key")
-    return groups.toDF("a", "b").union(tiles.groupBy("region", "x", "y").applyInPandas(_link_groups(percent), "a long, b long"))
+    return tiles.select("cell", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "set_key", "group")
 
 
 def _with_group(members: DataFrame, groups: DataFrame) -> DataFrame:

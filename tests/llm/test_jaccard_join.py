@@ -54,6 +54,28 @@ def test_matches_all_pairs(spark, monkeypatch, block):
     assert sorted((r[0], r[2], r[3]) for r in got.collect()) == plain_groups(rows)
 
 
+def test_work_on_chained_texts_grows_with_their_number(spark, monkeypatch):
+    # Invented words.  Each text shares half of its words with the next one, and none are linked.
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 4)
+    compared, link_groups = spark.sparkContext.accumulator(0), jaccard_join._link_groups
+
+    def counted(percent):
+        link = link_groups(percent)
+
+        def count(tile):
+            compared.add(len(tile))
+            return link(tile)
+
+        return count
+
+    monkeypatch.setattr(jaccard_join, "_link_groups", counted)
+    parts = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(151)]
+    rows = [(i, f"{parts[i]} {parts[i + 1]}") for i in range(150)]
+    got = similar_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in got)
+    assert 150 <= compared.value < 10 * 150
+
+
 def test_empty_table(spark):
     assert similar_text_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
